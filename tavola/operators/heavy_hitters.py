@@ -1,0 +1,53 @@
+"""Approximate most frequent values without shuffling every distinct value.
+
+Each partition counts its own values (vectorised with pandas inside the task)
+and keeps only values whose local count exceeds ``error`` times the
+partition's rows. Summing the kept local counts underestimates a value's true
+count by at most ``error * N`` (the dropped counts are each at most
+``error * n_p``, and the n_p add up to N). The candidate table holds at most
+``1 / error`` rows per partition, so the final shuffle is tiny whatever the
+number of distinct values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _local_counts(col: str, error: float):
+    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: pd.Series | None = None
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = batch[col].value_counts(dropna=True)
+            totals = counts if totals is None else totals.add(counts, fill_value=0)
+        if totals is None or rows == 0:
+            return
+        kept = totals[totals > error * rows]
+        yield pd.DataFrame({col: kept.index.astype("int64"), "local_count": kept.values.astype("int64")})
+
+    return count_partition
+
+
+def approx_top_values(df: DataFrame, col: str, k: int, *, error: float = 0.0005) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of a bigint column with approximate counts.
+
+    Each returned count is at most the true count and at least the true count
+    minus ``error * N``.
+    """
+    schema = T.StructType(
+        [T.StructField(col, T.LongType()), T.StructField("local_count", T.LongType())]
+    )
+    candidates = df.select(col).mapInPandas(_local_counts(col, error), schema)
+    return (
+        candidates.groupBy(col)
+        .agg(F.sum("local_count").alias("approx_count"))
+        .orderBy(F.desc("approx_count"), F.asc(col))
+        .limit(k)
+    )

@@ -1,0 +1,43 @@
+"""Merging batches into a keyed table of the table store.
+
+Without a table format that supports MERGE, a merge writes a new version of the
+table: the stored rows whose key is absent from the batch, plus the batch's
+rows (or a combination of old and new values). The version is committed
+atomically, so a merge that stops leaves the previous version, and merging the
+same batch again yields the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from tavola.sources.tables import TableStore
+
+
+def merge_replace(
+    store: TableStore, name: str, batch: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Insert new keys; a batch row replaces the stored row with the same key."""
+    if store.exists(name):
+        current = store.read(name)
+        kept = current.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.unionByName(batch)
+    else:
+        merged = batch
+    return store.write(name, merged)
+
+
+def merge_combine(
+    store: TableStore,
+    name: str,
+    batch: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Combine stored and batch rows with ``combine`` (for example the earliest date per key)."""
+    if store.exists(name):
+        merged = combine(store.read(name).unionByName(batch))
+    else:
+        merged = combine(batch)
+    return store.write(name, merged)
