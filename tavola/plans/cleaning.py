@@ -75,13 +75,15 @@ items AS (
     FROM customer_orders
 )"""
 
-CLEAN_ORDER_ITEMS_SQL = f"""
-WITH {ITEMS_CTE_SQL}
-SELECT CAST(row_number() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
-            exclusions NULLS FIRST, extras NULLS FIRST, order_time NULLS FIRST) AS BIGINT) AS id,
-       order_id, customer_id, pizza_id, exclusions, extras, order_time
-FROM items
-"""
+ITEMS_WITH_IDS_CTE_SQL = """
+items_id AS (
+    SELECT CAST(row_number() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+                exclusions NULLS FIRST, extras NULLS FIRST, order_time NULLS FIRST) AS BIGINT) AS id,
+           order_id, customer_id, pizza_id, exclusions, extras, order_time
+    FROM items
+)"""
+
+CLEAN_ORDER_ITEMS_SQL = f"WITH {ITEMS_CTE_SQL}, {ITEMS_WITH_IDS_CTE_SQL} SELECT * FROM items_id"
 
 
 # --- trips ---------------------------------------------------------------------------------

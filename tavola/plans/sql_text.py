@@ -34,3 +34,10 @@ def whole_minutes_sql(start: str, end: str) -> str:
 
 def hundredths_sql(col: str) -> str:
     return f"CAST({col} * 100 AS BIGINT)"
+
+
+def id_list_sql(col: str) -> str:
+    """Whole-number tokens of a comma list as a list of integers (NULL stays NULL)."""
+    tokens = f"list_transform(string_split({col}, ','), lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g'))"
+    numeric = f"list_filter({tokens}, lambda t: regexp_full_match(t, '[0-9]+'))"
+    return f"list_filter(list_transform({numeric}, lambda t: TRY_CAST(t AS INTEGER)), lambda x: x IS NOT NULL)"
