@@ -45,3 +45,21 @@ def week_number(day: Column, origin: str) -> Column:
 def week_start_monday(ts: Column) -> Column:
     """The Monday on or before the date of ``ts``."""
     return F.date_trunc("week", ts).cast("date")
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """A zone-free timestamp as the instant with the same UTC wall clock.
+
+    Event-time operators (watermarks, windows) need instants; reading the
+    wall clock as UTC keeps hour windows equal to wall-clock hours whatever
+    the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts))
+
+
+def utc_as_wall_clock(ts: Column) -> Column:
+    """Inverse of ``wall_clock_as_utc``: an instant as its zone-free UTC wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))

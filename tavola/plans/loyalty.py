@@ -34,7 +34,7 @@ def _is_bonus(name: Column) -> Column:
     return F.lower(strip_space(name)) == BONUS_PRODUCT
 
 
-def _points_rate(name: Column) -> Column:
+def points_rate(name: Column) -> Column:
     return F.when(_is_bonus(name), BONUS_POINTS_PER_UNIT).otherwise(POINTS_PER_UNIT)
 
 
@@ -249,7 +249,7 @@ def loyalty_points(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return (
         sales.join(menu, "product_id")
         .groupBy("customer_id")
-        .agg(F.sum(F.col("price") * _points_rate(F.col("product_name"))).cast("bigint").alias("points"))
+        .agg(F.sum(F.col("price") * points_rate(F.col("product_name"))).cast("bigint").alias("points"))
     )
 
 
@@ -321,7 +321,7 @@ def member_points_running_total(sales: DataFrame, menu: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_date")
         .agg(
             F.coalesce(
-                F.sum(F.col("price") * _points_rate(F.col("product_name"))), F.lit(0)
+                F.sum(F.col("price") * points_rate(F.col("product_name"))), F.lit(0)
             ).cast("bigint").alias("day_points")
         )
     )
@@ -420,7 +420,7 @@ def customer_360(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataF
         .groupBy("customer_id", "order_date")
         .agg(
             F.sum("price").alias("spent"),
-            F.sum(F.col("price") * _points_rate(F.col("product_name"))).alias("points"),
+            F.sum(F.col("price") * points_rate(F.col("product_name"))).alias("points"),
         )
     )
     with_join = daily.join(members, "customer_id", "left")
