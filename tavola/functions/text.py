@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Leading and trailing white space, as Java regular expressions see it.
 _EDGE_SPACE = r"^\s+|\s+$"
-# The text spellings that mean "no value", compared trimmed and lower-cased.
-BLANK_SPELLINGS = ("", "null")
 
 
 def _col(c: Column | str) -> Column:
@@ -27,23 +25,27 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+# One anchored pattern per check: a blank spelling is optional white space,
+# optionally the word null (any case), then optional white space.
+_BLANK = r"(?i)^\s*(null)?\s*$"
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or ``null`` text (trimmed, case ignored)."""
     c = _col(c)
-    return c.isNull() | F.lower(strip_space(c)).isin(*BLANK_SPELLINGS)
+    return c.isNull() | c.rlike(_BLANK)
 
 
 def blank_to_null(c: Column | str) -> Column:
     """NULL for the three blank spellings; any other value unchanged."""
     c = _col(c)
-    return F.when(~F.lower(strip_space(c)).isin(*BLANK_SPELLINGS), c)
+    return F.when(~c.rlike(_BLANK), c)
 
 
 def blank_to_null_trimmed(c: Column | str) -> Column:
     """NULL for the three blank spellings; otherwise the trimmed text."""
     c = _col(c)
-    t = strip_space(c)
-    return F.when(~F.lower(t).isin(*BLANK_SPELLINGS), t)
+    return F.when(~c.rlike(_BLANK), strip_space(c))
 
 
 def list_tokens(c: Column | str) -> Column:
@@ -78,9 +80,8 @@ def parse_km(c: Column | str) -> Column:
 
     Blank spellings and text that is not a number with an optional ``km`` give NULL.
     """
-    t = F.lower(strip_space(blank_to_null(c)))
-    number = F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)\s*(km)?$", 1)
-    return F.when(number != "", number).try_cast("decimal(9,2)")
+    number = F.regexp_extract(_col(c), r"(?i)^\s*([0-9]+(?:\.[0-9]+)?)\s*(?:km)?\s*$", 1)
+    return number.try_cast("decimal(9,2)")
 
 
 def parse_minutes(c: Column | str) -> Column:
@@ -89,14 +90,13 @@ def parse_minutes(c: Column | str) -> Column:
     The leading whole number counts, whatever unit word follows it. Blank
     spellings and other text give NULL.
     """
-    t = F.lower(strip_space(blank_to_null(c)))
-    number = F.regexp_extract(t, r"^([0-9]+)\s*[a-z]*$", 1)
-    return F.when(number != "", number).try_cast("int")
+    number = F.regexp_extract(_col(c), r"(?i)^\s*([0-9]+)\s*[a-z]*\s*$", 1)
+    return number.try_cast("int")
 
 
 def parse_local_timestamp(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` as timestamp_ntz; blanks and other text give NULL."""
-    t = strip_space(blank_to_null(c))
-    return F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), t
-    ).try_cast("timestamp_ntz")
+    stamp = F.regexp_extract(
+        _col(c), r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\s*$", 1
+    )
+    return stamp.try_cast("timestamp_ntz")

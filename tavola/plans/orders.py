@@ -308,10 +308,18 @@ def approx_distinct_customers_per_day(
     rows = customer_orders.where(F.col("order_time").isNotNull()).select(
         F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
     )
-    estimate = rows.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"),
+    # Two separate aggregations: combining a distinct count with the sketch in one
+    # aggregate would carry a sketch buffer per (day, order) group.
+    exact_orders = (
+        rows.select("order_date", "order_id")
+        .distinct()
+        .groupBy("order_date")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    sketched = rows.groupBy("order_date").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("estimate")
     )
+    estimate = exact_orders.join(sketched, "order_date")
     small_days = estimate.where(F.col("estimate") < EXACT_BELOW).select("order_date")
     exact_small = (
         rows.join(small_days, "order_date", "left_semi")
