@@ -299,11 +299,14 @@ EXACT_BELOW = 200  # days whose estimate is below this are counted exactly
 
 
 def approx_distinct_customers_per_day(
-    customer_orders: DataFrame, *, rsd: float = 0.01
+    customer_orders: DataFrame, *, lg_config_k: int = 12, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
     """Per day: exact distinct orders and an HLL estimate of distinct customers.
 
-    Days whose estimate is small are recounted exactly over just their rows.
+    The HLL sketch with 2^12 buckets has a relative standard error of about
+    1.6%; sketches merge across partitions, so only one small sketch per day
+    and task crosses the shuffle. Days whose estimate is small are recounted
+    exactly over just their rows.
     """
     rows = customer_orders.where(F.col("order_time").isNotNull()).select(
         F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
@@ -317,10 +320,10 @@ def approx_distinct_customers_per_day(
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     sketched = rows.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("estimate")
     )
     estimate = exact_orders.join(sketched, "order_date")
-    small_days = estimate.where(F.col("estimate") < EXACT_BELOW).select("order_date")
+    small_days = estimate.where(F.col("estimate") < exact_below).select("order_date")
     exact_small = (
         rows.join(small_days, "order_date", "left_semi")
         .select("order_date", "customer_id")

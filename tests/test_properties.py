@@ -58,6 +58,20 @@ def test_approx_distinct_customers_per_day(spark, sf001):
     assert within5 >= 0.95 * len(exact)
 
 
+def test_customer_sketch_alone_meets_the_error_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    feed = Feeds(spark, folder).customer_orders
+    got = {r[0]: r[2] for r in orders.approx_distinct_customers_per_day(feed, exact_below=0).collect()}
+    _, exact = duckdb_rows(
+        folder,
+        "SELECT CAST(order_time AS DATE), count(DISTINCT customer_id) "
+        "FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1",
+    )
+    errors = [abs(got[day] - n) / n for day, n in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
 def test_approx_top_customers(spark, sf001):
     k = 20
     got = orders.run_approx_top_customers(spark, sf001).collect()
@@ -116,15 +130,15 @@ def test_sampled_order_audit(spark, sf001):
 
 
 def test_sample_is_uniform(spark):
-    # Made-up trips: one courier with 40 delivered orders, sampled under 400 seeds.
-    rows = [(i, 1, None, None, None, None) for i in range(40)]
+    # Made-up trips: 400 couriers with 40 delivered orders each; every courier
+    # draws 4, so each order position should be drawn about 40 times.
+    rows = [(c * 1000 + i, c, None, None, None, None) for c in range(400) for i in range(40)]
     trips = spark.createDataFrame(rows, schemas.TRIPS)
-    hits = Counter()
-    for seed in range(400):
-        hits.update(r.order_id for r in couriers.sampled_order_audit(trips, k=4, seed=seed).collect())
+    picked = couriers.sampled_order_audit(trips, k=4, seed=3).collect()
+    hits = Counter(r.order_id % 1000 for r in picked)
     expected = 400 * 4 / 40
+    assert len(picked) == 1600 and len(hits) == 40
     assert all(abs(c - expected) < 5 * np.sqrt(expected) for c in hits.values())
-    assert len(hits) == 40
 
 
 def test_spend_segments_assign_nearest_centre(spark, sf001):
