@@ -1,4 +1,4 @@
-"""The case study's published answers, reproduced on its own small tables."""
+"""Every report on the worked example, against answers worked out by hand."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tavola.plans import cleaning, couriers, ingredients, loyalty, orders, pricing
-from tests.case_study import delivery_tables, loyalty_tables
+from tests.worked_example import delivery_tables, loyalty_tables
 
 
 def as_dict(df, key, value):

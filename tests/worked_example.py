@@ -1,10 +1,10 @@
-"""The worked case study's small input tables, as DataFrames.
+"""A small worked example of both businesses, as DataFrames.
 
 Loyalty: three customers (A and B join the programme, C never does), three
 products, 15 sales in January and February 2021. Delivery: ten orders in
 January 2020 with four couriers, mixed unit spellings, blank spellings and two
-cancellations. The published answers to the case study's questions are the
-expected values of ``test_case_study.py``.
+cancellations. The rows are small enough to work every report out by hand;
+``test_worked_example.py`` holds those hand-worked answers.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ def delivery_tables(spark: SparkSession) -> dict:
         (9, 2, "null", "null", "null", "Customer Cancellation"),
         (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
     ]
+    # Made-up rating comments for the example.
     ratings = [
         (1, 1, "quick", 5), (1, 2, "hot", 5), (1, 3, None, 4), (2, 4, "late", 2),
         (3, 5, None, 4), (2, 7, None, 5), (2, 8, "great", 5), (1, 10, None, 5),
