@@ -473,3 +473,37 @@ def run_courier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     accepted, _ = validate_ratings(feeds.runner_ratings)
     return courier_scorecard(feeds.runners, _items(spark, folder), _trips(spark, folder), accepted)
+
+
+# --- rating trend --------------------------------------------------------------------------
+
+
+def courier_rating_trend(accepted_ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """Accepted ratings per courier and week of the rated order, with their mean.
+
+    A rating has no time of its own, so it takes the week (starting Monday) of
+    its order's time; ratings of orders without items or without a time are
+    left out.
+    """
+    order_time = items.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    rated = accepted_ratings.join(order_time, "order_id").where(F.col("order_time").isNotNull())
+    return rated.groupBy(
+        "runner_id", F.date_trunc("week", "order_time").cast("date").alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+
+
+COURIER_RATING_TREND_SQL = f"""{DELIVERY_CTES_SQL},
+o AS (SELECT order_id, min(order_time) AS order_time FROM items GROUP BY order_id),
+r AS (SELECT * FROM runner_ratings
+      WHERE runner_id IS NOT NULL AND order_id IS NOT NULL AND rating IS NOT NULL
+        AND rating <= 5 AND (comments IS NULL OR length(comments) <= 200))
+SELECT r.runner_id, CAST(date_trunc('week', o.order_time) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS ratings, avg(r.rating) AS avg_rating
+FROM r JOIN o USING (order_id) WHERE o.order_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def run_courier_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _ = validate_ratings(Feeds(spark, folder).runner_ratings)
+    return courier_rating_trend(accepted, _items(spark, folder))

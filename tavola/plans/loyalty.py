@@ -504,6 +504,67 @@ GROUP BY 1, 2
 """
 
 
+JOIN_WINDOW_DAYS = 30
+
+
+def member_join_effect(
+    sales: DataFrame, menu: DataFrame, members: DataFrame, days: int = JOIN_WINDOW_DAYS
+) -> DataFrame:
+    """Each member's visits, spend and spend per visit in the ``days`` before and after joining.
+
+    Before covers join_date - days to the day before joining, after covers the
+    join date and the following days - 1 days; a visit is a day with a purchase.
+    Members without a purchase in either window have no row.
+    """
+    daily = (
+        sales.join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("price").alias("spent"))
+        .join(members, "customer_id")
+    )
+    offset = F.datediff("order_date", "join_date")
+    before = (offset >= -days) & (offset < 0)
+    after = (offset >= 0) & (offset < days)
+    per_member = (
+        daily.where(before | after)
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(before).cast("bigint").alias("visits_before"),
+            F.sum(F.when(before, F.col("spent"))).cast("bigint").alias("spent_before"),
+            F.count_if(after).cast("bigint").alias("visits_after"),
+            F.sum(F.when(after, F.col("spent"))).cast("bigint").alias("spent_after"),
+        )
+    )
+    return per_member.select(
+        "*",
+        F.try_divide("spent_before", "visits_before").alias("spend_per_visit_before"),
+        F.try_divide("spent_after", "visits_after").alias("spend_per_visit_after"),
+    )
+
+
+MEMBER_JOIN_EFFECT_SQL = f"""
+WITH daily AS (
+    SELECT s.customer_id, s.order_date, sum(m.price) AS spent, mb.join_date
+    FROM diner_sales s LEFT JOIN diner_menu m USING (product_id)
+    JOIN diner_members mb USING (customer_id)
+    GROUP BY s.customer_id, s.order_date, mb.join_date
+), w AS (
+    SELECT *, order_date - join_date AS off FROM daily
+    WHERE order_date - join_date >= -{JOIN_WINDOW_DAYS} AND order_date - join_date < {JOIN_WINDOW_DAYS}
+), agg AS (
+    SELECT customer_id,
+           CAST(count(*) FILTER (WHERE off < 0) AS BIGINT) AS visits_before,
+           CAST(sum(spent) FILTER (WHERE off < 0) AS BIGINT) AS spent_before,
+           CAST(count(*) FILTER (WHERE off >= 0) AS BIGINT) AS visits_after,
+           CAST(sum(spent) FILTER (WHERE off >= 0) AS BIGINT) AS spent_after
+    FROM w GROUP BY customer_id
+)
+SELECT *, spent_before / NULLIF(visits_before, 0) AS spend_per_visit_before,
+       spent_after / NULLIF(visits_after, 0) AS spend_per_visit_after
+FROM agg
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -579,6 +640,10 @@ def run_member_points_running_total(spark: SparkSession, folder: str) -> DataFra
     return member_points_running_total(sales, menu)
 
 
+def run_member_join_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return member_join_effect(*_loyalty_inputs(spark, folder))
+
+
 def run_product_pairs_same_day(spark: SparkSession, folder: str) -> DataFrame:
     sales, menu, _ = _loyalty_inputs(spark, folder)
     return product_pairs_same_day(sales, menu)
