@@ -40,6 +40,9 @@ def latest_trip_per_order(records: DataFrame) -> DataFrame:
 
 def merge_trips(store: TableStore, table: str, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge raw dispatch batches into ``table`` by order id; returns the merged table."""
+    batches = list(batches)
+    if batches and not store.exists(table):
+        store.create_like(table, latest_trip_per_order(batches[0]))
     result = None
     for batch in batches:
         result = merge_replace(store, table, latest_trip_per_order(batch), ["order_id"])

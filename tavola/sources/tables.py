@@ -72,8 +72,14 @@ class TableStore:
         self._fs = _Fs(spark)
 
     def _new_version(self, name: str) -> str:
-        stamp = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{name}/{stamp}"
+        """A version folder whose stamp sorts after every existing version of ``name``."""
+        stamps = [
+            int(v[1:16])
+            for v in self._fs.list_dirs(f"{self.root}/{name}")
+            if v.startswith("v") and v[1:16].isdigit()
+        ]
+        millis = max([int(time.time() * 1000)] + [m + 1 for m in stamps])
+        return f"{self.root}/{name}/v{millis:015d}-{uuid.uuid4().hex[:8]}"
 
     def committed_versions(self, name: str) -> list[str]:
         base = f"{self.root}/{name}"
@@ -110,6 +116,11 @@ class TableStore:
             self._fs.touch(f"{path}/{COMMIT_MARKER}")
         return written
 
+    def create_like(self, name: str, like: DataFrame) -> DataFrame:
+        """Create ``name`` as an empty table with the columns and types of ``like``."""
+        empty = self.spark.createDataFrame([], like.schema)
+        return self.write(name, empty)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the committed table."""
         path = self.write_all({name: df})[name]
