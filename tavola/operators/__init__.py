@@ -2,18 +2,17 @@
 
 from tavola.operators.dense_ids import with_dense_ids
 from tavola.operators.heavy_hitters import approx_top_values
-from tavola.operators.merge import merge_combine, merge_replace
+from tavola.operators.changelog import ChangeLog
 from tavola.operators.ranking import alphabetical, join_sorted, keep_ties_first, top_one
 from tavola.operators.validation import first_broken_rule, split_by_rules
 
 __all__ = [
+    "ChangeLog",
     "alphabetical",
     "approx_top_values",
     "first_broken_rule",
     "join_sorted",
     "keep_ties_first",
-    "merge_combine",
-    "merge_replace",
     "split_by_rules",
     "top_one",
     "with_dense_ids",

@@ -1,0 +1,105 @@
+"""Keyed tables kept as an append-only log of batches.
+
+Each batch of rows is written once to its own folder ``b<seq>-<token>`` and
+committed with a marker; a table is read as the latest row per key (or another
+combination of a key's rows). Writing a batch costs the size of the batch, not
+of the table, so streaming aggregates and keyed merges stay cheap as the table
+grows. A batch whose sequence number is already committed is skipped, so
+replaying a streaming micro-batch after a failure writes nothing twice, and a
+folder without its marker (a write that stopped) is ignored.
+
+``compact`` writes the current table as a snapshot batch; readers start from
+the newest snapshot and the batches after it. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tavola.sources.tables import COMMIT_MARKER, _Fs
+
+SEQ = "_seq"
+SNAPSHOT_MARKER = "_SNAPSHOT"
+
+
+class ChangeLog:
+    """An append-only, batch-committed log of keyed rows under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._fs = _Fs(spark)
+
+    def _batches(self) -> list[tuple[int, str, bool]]:
+        """Committed batches as (seq, path, is_snapshot), one per seq, in seq order."""
+        seen: dict[int, tuple[int, str, bool]] = {}
+        for name in self._fs.list_dirs(self.root):
+            if not (name.startswith("b") and name[1:16].isdigit()):
+                continue
+            path = f"{self.root}/{name}"
+            if not self._fs.exists(f"{path}/{COMMIT_MARKER}"):
+                continue
+            seq = int(name[1:16])
+            snap = self._fs.exists(f"{path}/{SNAPSHOT_MARKER}")
+            if seq not in seen or (snap and not seen[seq][2]):
+                seen[seq] = (seq, path, snap)
+        return [seen[s] for s in sorted(seen)]
+
+    def last_seq(self) -> int:
+        batches = self._batches()
+        return batches[-1][0] if batches else -1
+
+    def has_batch(self, seq: int) -> bool:
+        return any(s == seq for s, _, _ in self._batches())
+
+    def _write(self, rows: DataFrame, seq: int, snapshot: bool) -> None:
+        path = f"{self.root}/b{seq:015d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self.schema.fieldNames()).withColumn(SEQ, F.lit(seq).cast("bigint")).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        if snapshot:
+            self._fs.touch(f"{path}/{SNAPSHOT_MARKER}")
+        self._fs.touch(f"{path}/{COMMIT_MARKER}")
+
+    def append(self, rows: DataFrame, seq: int | None = None) -> int:
+        """Commit ``rows`` as batch ``seq`` (default: the next number); skip a committed seq."""
+        if seq is None:
+            seq = self.last_seq() + 1
+        elif self.has_batch(seq):
+            return seq
+        self._write(rows, seq, snapshot=False)
+        return seq
+
+    def changes(self) -> DataFrame:
+        """Rows of the newest snapshot and every later batch, with their ``_seq``."""
+        batches = self._batches()
+        start = max([i for i, (_, _, snap) in enumerate(batches) if snap], default=0)
+        paths = [p for _, p, _ in batches[start:]]
+        if not paths:
+            empty = T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
+            return self.spark.createDataFrame([], empty)
+        return self.spark.read.schema(
+            T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
+        ).parquet(*paths)
+
+    def latest(self, keys: Sequence[str]) -> DataFrame:
+        """The row of each key from its latest batch."""
+        values = [c for c in self.schema.fieldNames() if c not in keys]
+        picked = self.changes().groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col(SEQ)).alias("_row")
+        )
+        return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def combined(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All rows since the newest snapshot, reduced by ``combine``."""
+        return combine(self.changes().drop(SEQ))
+
+    def compact(self, table: DataFrame) -> None:
+        """Write ``table`` (the current reading of the log) as a snapshot batch."""
+        self._write(table, self.last_seq() + 1, snapshot=True)

@@ -2,11 +2,11 @@
 
 The dispatch and membership feeds arrive in batches that may overlap or be
 re-sent. Each batch is cleaned with the batch job's rules, reduced to one row
-per key, and merged into a table of the table store: a new key is inserted,
-an existing key is replaced (trips) or keeps its earliest join date (members).
-Merging the same batch twice, or rerunning a merge that stopped, leaves the
-same table, because a merge is a pure function of the stored table and the
-batch, committed atomically.
+per key and appended to a keyed change log (``tavola.operators.changelog``),
+so a merge costs the size of the batch, not of the table. The table is read as
+the latest row per order id (trips) or the earliest join date per customer
+(members). Merging the same batch twice leaves the same table; a merge that
+stopped before its commit marker is ignored.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators.merge import merge_combine, merge_replace
+from tavola.operators.changelog import ChangeLog
 from tavola.plans.cleaning import CLEAN_TRIPS_SQL
+from tavola.sources import schemas
 from tavola.sources.feeds import Feeds
-from tavola.sources.tables import TableStore, checkpoint_root
+from tavola.sources.tables import checkpoint_root
 from tavola.streaming.jobs import clean_trip_columns
 
 BATCHES = 3
@@ -38,32 +39,35 @@ def latest_trip_per_order(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_trips(store: TableStore, table: str, batches: Iterable[DataFrame]) -> DataFrame:
-    """Merge raw dispatch batches into ``table`` by order id; returns the merged table."""
-    batches = list(batches)
-    if batches and not store.exists(table):
-        store.create_like(table, latest_trip_per_order(batches[0]))
-    result = None
+def trips_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, root, schemas.TRIPS)
+
+
+def members_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, root, schemas.DINER_MEMBERS)
+
+
+def merge_trips(log: ChangeLog, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge raw dispatch batches by order id; returns the table (latest record per order)."""
     for batch in batches:
-        result = merge_replace(store, table, latest_trip_per_order(batch), ["order_id"])
-    return result if result is not None else store.read(table)
+        log.append(latest_trip_per_order(batch))
+    return log.latest(["order_id"])
 
 
 def _earliest_join(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
 
 
-def merge_members(store: TableStore, table: str, batches: Iterable[DataFrame]) -> DataFrame:
-    """Merge membership batches into ``table``, keeping each customer's earliest join date."""
-    result = None
+def merge_members(log: ChangeLog, batches: Iterable[DataFrame]) -> DataFrame:
+    """Merge membership batches; returns the table (earliest join date per customer)."""
     for batch in batches:
-        result = merge_combine(store, table, _earliest_join(batch), _earliest_join)
-    return result if result is not None else store.read(table)
+        log.append(_earliest_join(batch))
+    return log.combined(_earliest_join)
 
 
-def _store(spark: SparkSession, job: str, folder: str) -> TableStore:
+def _log_root(spark: SparkSession, job: str, folder: str) -> str:
     digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return TableStore(spark, f"{checkpoint_root(spark)}/tavola/merges/{job}-{digest}")
+    return f"{checkpoint_root(spark)}/tavola/merges/{job}-{digest}"
 
 
 def _batches(df: DataFrame, n: int = BATCHES, seed: int = SPLIT_SEED) -> list[DataFrame]:
@@ -73,12 +77,12 @@ def _batches(df: DataFrame, n: int = BATCHES, seed: int = SPLIT_SEED) -> list[Da
 
 def run_upsert_latest_trips(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feeds(spark, folder).runner_orders
-    return merge_trips(_store(spark, "trips", folder), "trips", _batches(feed))
+    return merge_trips(trips_log(spark, _log_root(spark, "trips", folder)), _batches(feed))
 
 
 def run_upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feeds(spark, folder).diner_members
-    return merge_members(_store(spark, "members", folder), "members", _batches(feed))
+    return merge_members(members_log(spark, _log_root(spark, "members", folder)), _batches(feed))
 
 
 UPSERT_LATEST_TRIPS_SQL = CLEAN_TRIPS_SQL

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tavola.operators.changelog import ChangeLog
 from tavola.operators.dense_ids import with_dense_ids
 from tavola.plans import cleaning, couriers, loyalty, merges, models, orders, pricing
 from tavola.sources import SchemaMismatch, TableStore, schemas
@@ -202,6 +203,13 @@ def test_ingest_fails_on_schema_mismatch_and_keeps_tables(spark, sf0001):
     assert store.current("diner_sales") == before
 
 
+def test_create_like_makes_an_empty_table_with_the_same_columns(spark, sf0001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
+    like = Feeds(spark, sf0001).runner_orders
+    table = store.create_like("dispatch", like)
+    assert table.count() == 0 and table.schema == like.schema
+
+
 def test_uncommitted_versions_are_invisible(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
     store.write("t", spark.range(3))
@@ -211,16 +219,35 @@ def test_uncommitted_versions_are_invisible(spark):
 
 
 def test_merges_are_idempotent(spark, sf0001):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
+    root = tempfile.mkdtemp(prefix="tavola-log-")
     feed = Feeds(spark, sf0001).runner_orders
     first, second = feed.randomSplit([1.0, 1.0], 3)
-    merges.merge_trips(store, "trips", [first, second, first, second])
-    once = sorted(map(tuple, store.read("trips").collect()))
+    trips = merges.merge_trips(merges.trips_log(spark, root + "/trips"), [first, second, first, second])
     expected = sorted(map(tuple, cleaning.clean_trips(feed).collect()))
-    assert once == expected
+    assert sorted(map(tuple, trips.collect())) == expected
     members = Feeds(spark, sf0001).diner_members
-    merges.merge_members(store, "members", [members, members])
-    assert store.read("members").count() == members.select("customer_id").distinct().count()
+    table = merges.merge_members(merges.members_log(spark, root + "/members"), [members, members])
+    assert table.count() == members.select("customer_id").distinct().count()
+
+
+def test_change_log_replays_and_compaction(spark):
+    # Made-up keyed rows written as three batches.
+    schema = schemas.DINER_MEMBERS
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="tavola-log-"), schema)
+    d = dt.date
+    log.append(spark.createDataFrame([("a", d(2024, 1, 1)), ("b", d(2024, 1, 2))], schema), seq=0)
+    log.append(spark.createDataFrame([("a", d(2024, 3, 1))], schema), seq=1)
+    log.append(spark.createDataFrame([("a", d(2030, 1, 1))], schema), seq=1)  # replay: skipped
+    # A batch folder without its commit marker, as left by a write that stopped.
+    spark.createDataFrame([("z", d(2024, 1, 1), 7)], "customer_id string, join_date date, _seq long") \
+        .write.parquet(f"{log.root}/b000000000000002-partial")
+    latest = {r[0]: r[1] for r in log.latest(["customer_id"]).collect()}
+    assert latest == {"a": d(2024, 3, 1), "b": d(2024, 1, 2)}
+    log.compact(log.latest(["customer_id"]))
+    log.append(spark.createDataFrame([("c", d(2024, 5, 5))], schema))
+    after = {r[0]: r[1] for r in log.latest(["customer_id"]).collect()}
+    assert after == {**latest, "c": d(2024, 5, 5)}
+    assert log.changes().count() == 3
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
