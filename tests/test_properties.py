@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tavola.jobs import all_jobs
 from tavola.operators.changelog import ChangeLog
 from tavola.operators.dense_ids import with_dense_ids
 from tavola.plans import cleaning, couriers, loyalty, merges, models, orders, pricing
@@ -317,19 +318,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        loyalty.run_ranked_purchase_ledger,
-        loyalty.run_product_pairs_same_day,
-        orders.run_customer_order_sessions,
-        pricing.run_net_revenue_as_published,
-        pricing.run_daily_operations_report,
-        couriers.run_courier_scorecard,
-    ],
-)
-def test_plans_have_no_pairwise_joins_or_row_udfs(spark, sf0001, job):
-    plan = _plan(job(spark, sf0001))
+# Jobs that write tables or train models when called; their plans are covered by
+# the reports they are built from.
+_WRITING = {
+    "clean_order_items", "clean_trips", "validated_ratings", "validated_ratings_strict",
+    "extend_catalogue", "ingest_loyalty_tables", "ingest_delivery_feeds",
+    "decoded_order_items", "delivery_summary", "refresh_delivery_marts",
+    "customer_spend_segments", "cancellation_risk_model", "upsert_latest_trips",
+    "upsert_members", "stream_clean_order_items", "stream_hourly_item_volume",
+    "stream_courier_delivered_counts", "stream_loyalty_points", "stream_validated_ratings",
+}
+_READ_ONLY = sorted(set(all_jobs()) - _WRITING)
+
+
+@pytest.mark.parametrize("name", _READ_ONLY)
+def test_plans_have_no_pairwise_joins_or_row_udfs(spark, sf0001, name):
+    plan = _plan(all_jobs()[name](spark, sf0001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan
 
