@@ -228,11 +228,19 @@ FROM customer_orders GROUP BY customer_id
 def customer_order_sessions(items: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each customer's orders grouped into sessions split by gaps of more than ``gap_minutes``.
 
-    Windows run per (customer, day) and over per-(customer, day) summaries, never
-    over all orders of one customer, so a very busy account is spread over many
-    tasks. An order opens a session when the previous order (the same day, or the
-    last order of an earlier day) is more than the gap before it; an order's
-    session is the latest opening at or before its time.
+    An order opens a session when the previous order is more than the gap
+    before it; an order's session starts at the latest opening at or before it.
+    Windows never run over all orders of one customer, so a very busy account
+    is spread over many tasks:
+
+    1. within each (customer, day), a window finds the openings that follow an
+       earlier order of the same day;
+    2. one row per (customer, day) (first and last time, latest such opening) is
+       aggregated on the same partitioning;
+    3. a window over those day rows decides whether each day's first order opens
+       a session (gap from the previous day's last order) and carries the latest
+       opening of earlier days forward;
+    4. the day rows are joined back and orders are grouped by session start.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     orders = (
@@ -241,30 +249,37 @@ def customer_order_sessions(items: DataFrame, gap_minutes: int = SESSION_GAP_MIN
         .agg(F.count(F.lit(1)).alias("pizzas"))
         .withColumn("day", F.to_date("order_time"))
     )
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    days = (
-        orders.groupBy("customer_id", "day")
-        .agg(F.max("order_time").alias("day_last"))
-        .withColumn("prev_day_last", F.lag("day_last").over(by_day))
-        .drop("day_last")
-    )
     in_day = Window.partitionBy("customer_id", "day").orderBy("order_time")
-    flagged = orders.join(days, ["customer_id", "day"]).withColumn(
-        "prev_time", F.coalesce(F.lag("order_time").over(in_day), F.col("prev_day_last"))
-    )
-    opens = F.col("prev_time").isNull() | (F.col("order_time") > F.col("prev_time") + gap)
-    flagged = flagged.withColumn("open_time", F.when(opens, F.col("order_time")))
+    prev = F.lag("order_time").over(in_day)
+    inner_open = F.when(prev.isNotNull() & (F.col("order_time") > prev + gap), F.col("order_time"))
     upto_now = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("open_in_day", F.max("open_time").over(upto_now))
+    marked = orders.withColumn("inner_open", inner_open).withColumn(
+        "inner_open_so_far", F.max("inner_open").over(upto_now)
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        flagged.groupBy("customer_id", "day")
-        .agg(F.max("open_time").alias("day_open"))
+    days = (
+        marked.groupBy("customer_id", "day")
+        .agg(
+            F.min("order_time").alias("first_t"),
+            F.max("order_time").alias("last_t"),
+            F.max("inner_open").alias("last_inner_open"),
+        )
+        .withColumn("prev_last", F.lag("last_t").over(by_day))
+        .withColumn(
+            "first_open",
+            F.when(
+                F.col("prev_last").isNull() | (F.col("first_t") > F.col("prev_last") + gap),
+                F.col("first_t"),
+            ),
+        )
+        .withColumn("day_open", F.coalesce("last_inner_open", "first_open"))
         .withColumn("carried_open", F.max("day_open").over(earlier_days))
-        .select("customer_id", "day", "carried_open")
+        .select("customer_id", "day", "first_open", "carried_open")
     )
-    sessions = flagged.join(carried, ["customer_id", "day"]).withColumn(
-        "session_start", F.coalesce("open_in_day", "carried_open")
+    sessions = marked.join(days, ["customer_id", "day"]).withColumn(
+        "session_start",
+        F.coalesce(F.greatest("inner_open_so_far", "first_open"), F.col("carried_open")),
     )
     return sessions.groupBy("customer_id", "session_start").agg(
         F.max("order_time").alias("session_end"),
