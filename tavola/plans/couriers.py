@@ -335,18 +335,29 @@ def sampled_order_audit(
 def courier_scorecard(
     runners: DataFrame, items: DataFrame, trips: DataFrame, accepted_ratings: DataFrame
 ) -> DataFrame:
-    """One row per courier in ``runners`` or in the trips, joining the courier reports."""
-    ids = runners.select("runner_id", "registration_date").join(
-        trips.select("runner_id").distinct(), "runner_id", "full"
+    """One row per courier in ``runners`` or in the trips, with deliveries, success, waits, pace and ratings.
+
+    All trip measures come from one aggregation over trips joined to their
+    orders (so the dispatch feed is read and shuffled once); they equal
+    courier_delivered_orders, courier_success_rate, courier_pickup_minutes and
+    courier_avg_pace.
+    """
+    is_delivered = F.col("cancellation").isNull()
+    wait = whole_minutes(F.col("order_time"), F.col("pickup_time"))
+    ratio = F.col("duration") / F.when(F.col("distance") != 0, F.col("distance").cast("double"))
+    per_trip = trips.join(order_sizes(items).select("order_id", "order_time"), "order_id", "left")
+    trip_measures = per_trip.groupBy("runner_id").agg(
+        F.count_distinct(F.when(is_delivered, F.col("order_id"))).alias("orders_delivered"),
+        round_ratio(F.count_if(is_delivered) * 100, F.count(F.lit(1))).alias("delivery_percentage"),
+        round_ratio(F.sum(wait), F.count(wait)).alias("avg_pickup_minutes"),
+        F.bround(F.avg(F.when(is_delivered, ratio)), 2).alias("avg_pace"),
     )
     ratings = accepted_ratings.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")
     )
     joined = (
-        ids.join(courier_delivered_counts(trips), "runner_id", "left")
-        .join(courier_success_rate(trips), "runner_id", "left")
-        .join(courier_pickup_minutes(items, trips), "runner_id", "left")
-        .join(courier_avg_pace(trips), "runner_id", "left")
+        runners.select("runner_id", "registration_date")
+        .join(trip_measures, "runner_id", "full")
         .join(ratings, "runner_id", "left")
     )
     return joined.select(

@@ -317,12 +317,17 @@ def _delivered_combo_counts(
     return known.groupBy(*extra_keys, *COMBO).agg(F.count(F.lit(1)).alias("items"))
 
 
+def _combinations(items: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct combinations of items of known pizzas (a small table, read from items alone)."""
+    return items.join(names.select("pizza_id"), "pizza_id", "left_semi").select(*COMBO).distinct()
+
+
 def ingredient_usage(
     items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, trips: DataFrame
 ) -> DataFrame:
     """Net topping use over delivered items, each item giving distinct (topping, ±1) pairs."""
     counts = _delivered_combo_counts(items, names, trips)
-    pairs = combination_pairs(counts.select(*COMBO), recipes, toppings)
+    pairs = combination_pairs(_combinations(items, names), recipes, toppings)
     return (
         _null_safe_join(counts, pairs, COMBO)
         .groupBy("topping_name")
@@ -347,7 +352,7 @@ def ingredient_usage_multiset(
 ) -> DataFrame:
     """Topping use over delivered items, summing each item's positive nets (doubled counts 2)."""
     counts = _delivered_combo_counts(items, names, trips)
-    nets = combination_nets(counts.select(*COMBO), recipes, toppings).where(F.col("net") > 0)
+    nets = combination_nets(_combinations(items, names), recipes, toppings).where(F.col("net") > 0)
     return (
         _null_safe_join(counts, nets, COMBO)
         .groupBy("topping_name")
@@ -371,7 +376,7 @@ def weekly_ingredient_demand(
     counts = _delivered_combo_counts(
         timed, names, trips, [week_start_monday(F.col("order_time")).alias("week_start")]
     )
-    nets = combination_nets(counts.select(*COMBO).distinct(), recipes, toppings).where(
+    nets = combination_nets(_combinations(timed, names), recipes, toppings).where(
         F.col("net") > 0
     )
     return (
