@@ -72,11 +72,17 @@ def decode_lists(texts: DataFrame, toppings: DataFrame) -> DataFrame:
     )
 
 
-def decoded_order_items(items: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Items with pizza and topping ids replaced by names; items of unknown pizzas are dropped."""
+def decoded_order_items(
+    items: DataFrame, names: DataFrame, toppings: DataFrame, lists_from: DataFrame | None = None
+) -> DataFrame:
+    """Items with pizza and topping ids replaced by names; items of unknown pizzas are dropped.
+
+    The distinct list texts are read from ``lists_from`` (default ``items``); pass
+    the cleaned rows without ids so the id numbering is not computed twice.
+    """
+    source = items if lists_from is None else lists_from
     texts = (
-        items.select(F.col("exclusions").alias("text"))
-        .union(items.select(F.col("extras").alias("text")))
+        source.select(F.explode(F.array("exclusions", "extras")).alias("text"))
         .where(F.col("text").isNotNull())
         .distinct()
     )
@@ -216,6 +222,11 @@ MOST_COMMON_EXCLUSION_SQL = _most_common_sql("exclusions", "most_common_exclusio
 # --- per-combination topping arithmetic ----------------------------------------------------
 
 
+def _combinations(items: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct combinations of items of known pizzas (a small table, read from items alone)."""
+    return items.join(names.select("pizza_id"), "pizza_id", "left_semi").select(*COMBO).distinct()
+
+
 def combination_nets(combos: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Net count of each known topping per combination: recipe +1, extra +1, exclusion -1.
 
@@ -259,11 +270,19 @@ def _ingredient_label(net: Column, name: Column) -> Column:
 
 
 def item_ingredient_lists(
-    items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame
+    items: DataFrame,
+    names: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    combos_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Each item's remaining toppings, alphabetical, with ``2x`` before doubled ones."""
+    """Each item's remaining toppings, alphabetical, with ``2x`` before doubled ones.
+
+    The distinct combinations are read from ``combos_from`` (default ``items``);
+    pass the cleaned rows without ids so the id numbering is not computed twice.
+    """
     named = items.join(names, "pizza_id")
-    combos = named.select(*COMBO).distinct()
+    combos = _combinations(items if combos_from is None else combos_from, names)
     nets = combination_nets(combos, recipes, toppings).where(F.col("net") > 0)
     name = F.col("topping_name")
     lists = nets.groupBy(*COMBO).agg(
@@ -317,11 +336,6 @@ def _delivered_combo_counts(
     return known.groupBy(*extra_keys, *COMBO).agg(F.count(F.lit(1)).alias("items"))
 
 
-def _combinations(items: DataFrame, names: DataFrame) -> DataFrame:
-    """Distinct combinations of items of known pizzas (a small table, read from items alone)."""
-    return items.join(names.select("pizza_id"), "pizza_id", "left_semi").select(*COMBO).distinct()
-
-
 def ingredient_usage(
     items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, trips: DataFrame
 ) -> DataFrame:
@@ -421,13 +435,18 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
 def run_decoded_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the items and keep them as the ``decoded_items`` table for later steps."""
     names, _, toppings = _catalogue(spark, folder)
-    decoded = decoded_order_items(_items_with_ids(spark, folder), names, toppings)
+    decoded = decoded_order_items(
+        _items_with_ids(spark, folder), names, toppings, lists_from=_items(spark, folder)
+    )
     return store_for(spark).write("decoded_items", decoded)
 
 
 def run_order_item_labels(spark: SparkSession, folder: str) -> DataFrame:
     names, _, toppings = _catalogue(spark, folder)
-    return order_item_labels(decoded_order_items(_items_with_ids(spark, folder), names, toppings))
+    decoded = decoded_order_items(
+        _items_with_ids(spark, folder), names, toppings, lists_from=_items(spark, folder)
+    )
+    return order_item_labels(decoded)
 
 
 def run_standard_ingredients(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,7 +466,9 @@ def run_most_common_exclusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_item_ingredient_lists(spark: SparkSession, folder: str) -> DataFrame:
     names, recipes, toppings = _catalogue(spark, folder)
-    return item_ingredient_lists(_items_with_ids(spark, folder), names, recipes, toppings)
+    return item_ingredient_lists(
+        _items_with_ids(spark, folder), names, recipes, toppings, combos_from=_items(spark, folder)
+    )
 
 
 def run_ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,10 +77,11 @@ def order_feed_quality(orders: DataFrame, names: DataFrame, toppings: DataFrame)
             F.col("order_time").isNull().alias("time_missing"),
         )
         .agg(F.count(F.lit(1)).alias("n"))
+        # Small (one row per distinct combination) and read by every check below.
+        .checkpoint(eager=True)
     )
     texts = (
-        shapes.select(F.col("exclusions").alias("text"))
-        .union(shapes.select(F.col("extras").alias("text")))
+        shapes.select(F.explode(F.array("exclusions", "extras")).alias("text"))
         .where(F.col("text").isNotNull())
         .distinct()
     )

@@ -326,18 +326,20 @@ def approx_distinct_customers_per_day(
     rows = customer_orders.where(F.col("order_time").isNotNull()).select(
         F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
     )
-    # Two separate aggregations: combining a distinct count with the sketch in one
-    # aggregate would carry a sketch buffer per (day, order) group.
-    exact_orders = (
-        rows.select("order_date", "order_id")
-        .distinct()
-        .groupBy("order_date")
-        .agg(F.count(F.lit(1)).alias("orders"))
+    # One pass: a small sketch per (day, order), then per day the number of
+    # orders and the union of their sketches. The per-day table is tiny and is
+    # read twice below, so it is checkpointed rather than recomputed.
+    per_order = rows.groupBy("order_date", "order_id").agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch")
     )
-    sketched = rows.groupBy("order_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("estimate")
+    estimate = (
+        per_order.groupBy("order_date")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+        )
+        .checkpoint(eager=True)
     )
-    estimate = exact_orders.join(sketched, "order_date")
     small_days = estimate.where(F.col("estimate") < exact_below).select("order_date")
     exact_small = (
         rows.join(small_days, "order_date", "left_semi")
