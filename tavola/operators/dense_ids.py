@@ -2,20 +2,46 @@
 
 ``row_number()`` over an unpartitioned window moves every row to a single
 partition. Instead the rows are cut into ranges of their leading (integral)
-sort key. Each range is counted, a running sum over the small table of range
-counts gives each range's first id, and ids inside a range come from a
-``row_number()`` partitioned by range. The range table has at most
-``max_ranges`` rows, so broadcasting it is safe.
+sort key at approximate quantiles, so each range holds about the same number
+of rows however the key values are spread. Each range is counted, a running
+sum over the small table of range counts gives each range's first id, and ids
+inside a range come from a ``row_number()`` partitioned by range. The range
+table has at most ``max_ranges`` rows, so broadcasting it is safe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_column(
+    df: DataFrame, leading_key: str, rows_per_range: int, max_ranges: int
+) -> DataFrame:
+    """``df`` with ``_range``: -1 for a NULL key, else the key's quantile range (ordered)."""
+    n = df.count()
+    ranges = max(1, min(max_ranges, -(-n // rows_per_range)))
+    if ranges == 1:
+        return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 20 * ranges)
+    cuts = df.agg(
+        F.percentile_approx(leading_key, probabilities, accuracy).alias("cuts")
+    ).first()["cuts"]
+    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
+    keyed = df.withColumn("_key_d", F.col(leading_key).cast("double"))
+    bucketed = Bucketizer(
+        splits=splits, inputCol="_key_d", outputCol="_bucket", handleInvalid="keep"
+    ).transform(keyed)
+    return bucketed.withColumn(
+        "_range",
+        F.when(F.col(leading_key).isNull(), -1).otherwise(F.col("_bucket").cast("int")),
+    ).drop("_key_d", "_bucket")
+
+
 def with_dense_ids(
     df: DataFrame,
     leading_key: str,
@@ -23,33 +49,17 @@ def with_dense_ids(
     *,
     id_col: str = "id",
     rows_per_range: int = 2_000_000,
-    max_ranges: int = 1_000_000,
+    max_ranges: int = 100_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``order_cols``.
 
     ``order_cols`` must start with ``leading_key`` ascending (NULLs first), and
     rows that tie on all of ``order_cols`` must be identical, so that the result
-    does not depend on partitioning.
+    does not depend on partitioning. Converting the key to double for the range
+    cut keeps the ranges in key order, since the conversion never reverses two
+    values.
     """
-    stats = df.agg(
-        F.min(leading_key).alias("lo"),
-        F.max(leading_key).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
-        ranges = 1
-        width = 1
-        lo = 0
-    else:
-        ranges = max(1, min(max_ranges, -(-n // rows_per_range)))
-        width = max(1, -(-(hi - lo + 1) // ranges))
-    key = F.col(leading_key)
-    shifted = key - F.lit(lo)
-    range_col = F.when(key.isNull(), F.lit(-1)).otherwise(
-        ((shifted - shifted % F.lit(width)) / F.lit(width)).cast("bigint")
-    )
-    ranged = df.withColumn("_range", range_col)
+    ranged = _range_column(df, leading_key, rows_per_range, max_ranges)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # The range table is small (at most max_ranges + 1 rows): one task may sum it.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

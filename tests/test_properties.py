@@ -194,6 +194,18 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, sf0001):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_dense_ids_with_gaps_and_nulls_in_the_key(spark):
+    # Made-up keys: two far-apart id blocks, repeated keys and NULL keys.
+    keys = [None, None] + list(range(10)) * 3 + [10**15 + i for i in range(40)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, v long")
+    order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
+    got = with_dense_ids(df, "k", order, rows_per_range=10).collect()
+    expected = sorted(keys, key=lambda k: (k is not None, k if k is not None else 0))
+    by_id = [r.k for r in sorted(got, key=lambda r: r.id)]
+    assert [r.id for r in sorted(got, key=lambda r: r.id)] == list(range(1, len(keys) + 1))
+    assert by_id == expected
+
+
 def test_ingest_fails_on_schema_mismatch_and_keeps_tables(spark, sf0001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
     cleaning.ingest_feeds(spark, sf0001, store, schemas.LOYALTY_FEEDS)
