@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import parse_id_list
 from tavola.functions.times import week_start_monday
-from tavola.operators.ranking import join_sorted, top_one
+from tavola.operators.ranking import alphabetical, join_sorted, top_one
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
     ITEMS_CTE_SQL,
@@ -191,7 +191,7 @@ def most_common_topping(
         .agg(F.sum("n").alias("n"))
     )
     name = F.col("topping_name")
-    return top_one(per_topping, [F.desc("n"), F.lower(name), name]).select(name.alias(out))
+    return top_one(per_topping, [F.desc("n"), *alphabetical(name)]).select(name.alias(out))
 
 
 def most_common_extra(items: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

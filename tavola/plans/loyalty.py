@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import strip_space
-from tavola.operators.ranking import join_sorted, keep_ties_first, top_one
+from tavola.operators.ranking import alphabetical, join_sorted, keep_ties_first, top_one
 from tavola.sources.feeds import Feeds
 
 BONUS_PRODUCT = "sushi"  # the product that earns double points, matched trimmed and case-blind
@@ -126,7 +126,7 @@ def top_selling_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("purchases"))
     )
     name = F.col("product_name")
-    return top_one(per_name, [F.desc("purchases"), F.lower(name), name]).select(
+    return top_one(per_name, [F.desc("purchases"), *alphabetical(name)]).select(
         name.alias("item"), "purchases"
     )
 
