@@ -8,8 +8,10 @@ grows. A batch whose sequence number is already committed is skipped, so
 replaying a streaming micro-batch after a failure writes nothing twice, and a
 folder without its marker (a write that stopped) is ignored.
 
-``compact`` writes the current table as a snapshot batch; readers start from
-the newest snapshot and the batches after it. Nothing is ever deleted.
+Every ``compact_every`` batches the current table is written as a snapshot
+that carries the sequence number of the last batch it covers; readers start
+from the newest snapshot, so a read touches at most about ``compact_every``
+batches plus one snapshot. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,12 +30,28 @@ SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 class ChangeLog:
-    """An append-only, batch-committed log of keyed rows under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """An append-only, batch-committed log of keyed rows under ``root``.
+
+    The table is the latest row per key in ``keys``, or, with ``combine``, the
+    result of ``combine`` over all rows (it must be a per-key reduction that can
+    be applied again to its own output, such as the earliest date per key).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int = 100,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.combine = combine
+        self.compact_every = compact_every
         self._fs = _Fs(spark)
 
     def _batches(self) -> list[tuple[int, str, bool]]:
@@ -68,14 +86,24 @@ class ChangeLog:
         self._fs.touch(f"{path}/{COMMIT_MARKER}")
 
     def append(self, rows: DataFrame, seq: int | None = None) -> int:
-        """Commit ``rows`` as batch ``seq`` (default: the next number); skip a committed seq."""
+        """Commit ``rows`` as batch ``seq`` (default: the next number); skip a committed seq.
+
+        Writes a snapshot when ``compact_every`` batches have followed the last one.
+        """
         if seq is None:
             seq = self.last_seq() + 1
         elif self.has_batch(seq):
             return seq
         self._write(rows, seq, snapshot=False)
+        if self._since_snapshot() >= self.compact_every:
+            self.compact()
         return seq
 
+    def _since_snapshot(self) -> int:
+        batches = self._batches()
+        last_snap = max([i for i, (_, _, snap) in enumerate(batches) if snap], default=-1)
+        return len(batches) - 1 - last_snap
+
     def changes(self) -> DataFrame:
         """Rows of the newest snapshot and every later batch, with their ``_seq``."""
         batches = self._batches()
@@ -88,18 +116,18 @@ class ChangeLog:
             T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
         ).parquet(*paths)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The row of each key from its latest batch."""
-        values = [c for c in self.schema.fieldNames() if c not in keys]
-        picked = self.changes().groupBy(*keys).agg(
+    def read(self) -> DataFrame:
+        """The table: the latest row per key, or ``combine`` over the rows."""
+        if self.combine is not None:
+            return self.combine(self.changes().drop(SEQ))
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        picked = self.changes().groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(SEQ)).alias("_row")
         )
-        return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def combined(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """All rows since the newest snapshot, reduced by ``combine``."""
-        return combine(self.changes().drop(SEQ))
+        return picked.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def compact(self, table: DataFrame) -> None:
-        """Write ``table`` (the current reading of the log) as a snapshot batch."""
-        self._write(table, self.last_seq() + 1, snapshot=True)
+    def compact(self) -> None:
+        """Write the current table as a snapshot carrying the last batch's sequence number."""
+        last = self.last_seq()
+        if last >= 0:
+            self._write(self.read(), last, snapshot=True)

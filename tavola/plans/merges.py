@@ -39,30 +39,32 @@ def latest_trip_per_order(records: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_join(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
+
+
 def trips_log(spark: SparkSession, root: str) -> ChangeLog:
-    return ChangeLog(spark, root, schemas.TRIPS)
+    """Trips by order id; a later record replaces an earlier one."""
+    return ChangeLog(spark, root, schemas.TRIPS, ["order_id"])
 
 
 def members_log(spark: SparkSession, root: str) -> ChangeLog:
-    return ChangeLog(spark, root, schemas.DINER_MEMBERS)
+    """Members by customer id; the earliest join date is kept."""
+    return ChangeLog(spark, root, schemas.DINER_MEMBERS, ["customer_id"], combine=_earliest_join)
 
 
 def merge_trips(log: ChangeLog, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge raw dispatch batches by order id; returns the table (latest record per order)."""
     for batch in batches:
         log.append(latest_trip_per_order(batch))
-    return log.latest(["order_id"])
-
-
-def _earliest_join(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
+    return log.read()
 
 
 def merge_members(log: ChangeLog, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge membership batches; returns the table (earliest join date per customer)."""
     for batch in batches:
         log.append(_earliest_join(batch))
-    return log.combined(_earliest_join)
+    return log.read()
 
 
 def _log_root(spark: SparkSession, job: str, folder: str) -> str:

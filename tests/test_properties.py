@@ -244,9 +244,9 @@ def test_merges_are_idempotent(spark, sf0001):
 
 
 def test_change_log_replays_and_compaction(spark):
-    # Made-up keyed rows written as three batches.
+    # Made-up keyed rows written as batches.
     schema = schemas.DINER_MEMBERS
-    log = ChangeLog(spark, tempfile.mkdtemp(prefix="tavola-log-"), schema)
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="tavola-log-"), schema, ["customer_id"], compact_every=3)
     d = dt.date
     log.append(spark.createDataFrame([("a", d(2024, 1, 1)), ("b", d(2024, 1, 2))], schema), seq=0)
     log.append(spark.createDataFrame([("a", d(2024, 3, 1))], schema), seq=1)
@@ -254,13 +254,14 @@ def test_change_log_replays_and_compaction(spark):
     # A batch folder without its commit marker, as left by a write that stopped.
     spark.createDataFrame([("z", d(2024, 1, 1), 7)], "customer_id string, join_date date, _seq long") \
         .write.parquet(f"{log.root}/b000000000000002-partial")
-    latest = {r[0]: r[1] for r in log.latest(["customer_id"]).collect()}
+    latest = {r[0]: r[1] for r in log.read().collect()}
     assert latest == {"a": d(2024, 3, 1), "b": d(2024, 1, 2)}
-    log.compact(log.latest(["customer_id"]))
-    log.append(spark.createDataFrame([("c", d(2024, 5, 5))], schema))
-    after = {r[0]: r[1] for r in log.latest(["customer_id"]).collect()}
-    assert after == {**latest, "c": d(2024, 5, 5)}
-    assert log.changes().count() == 3
+    log.append(spark.createDataFrame([("c", d(2024, 5, 5))], schema), seq=2)  # third batch: snapshot
+    assert log.has_batch(2) and log.changes().count() == 3
+    log.append(spark.createDataFrame([("b", d(2024, 6, 6))], schema), seq=3)
+    after = {r[0]: r[1] for r in log.read().collect()}
+    assert after == {"a": d(2024, 3, 1), "b": d(2024, 6, 6), "c": d(2024, 5, 5)}
+    assert log.changes().count() == 4
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
@@ -278,6 +279,27 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
     assert third.count() == raw.count()
 
 
+def test_hourly_stream_keeps_state_across_a_restart(spark, sf0001):
+    source = tempfile.mkdtemp(prefix="tavola-feed-")
+    raw = spark.read.parquet(os.path.join(sf0001, "customer_orders.parquet"))
+    cut = raw.agg(F.percentile_approx("order_time", 0.5)).first()[0]
+    early = raw.where(F.col("order_time") < F.lit(cut))
+    later = raw.where((F.col("order_time") >= F.lit(cut)) | F.col("order_time").isNull())
+    early.write.parquet(os.path.join(source, "a"))
+    glob = source + "/*/*.parquet"
+    stream_jobs.stream_hourly_item_volume(spark, glob).collect()
+    later.write.parquet(os.path.join(source, "b"))
+    got = {r.window_start: r.items for r in stream_jobs.stream_hourly_item_volume(spark, glob).collect()}
+    expected = {
+        r[0]: r[1]
+        for r in raw.where(F.col("order_time").isNotNull())
+        .groupBy(F.date_trunc("hour", "order_time").alias("h"))
+        .count()
+        .collect()
+    }
+    assert got == expected
+
+
 # --- sessions and ledger invariants --------------------------------------------------------
 
 
