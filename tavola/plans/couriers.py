@@ -486,6 +486,49 @@ def run_courier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return courier_scorecard(feeds.runners, _items(spark, folder), _trips(spark, folder), accepted)
 
 
+# --- time to door -------------------------------------------------------------------------
+
+
+def daily_time_to_door(items: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per day of order: delivered orders with a known time to door, its mean and its longest.
+
+    Time to door is the whole minutes from order to pickup plus the trip's
+    duration; orders missing either part are left out.
+    """
+    sizes = order_sizes(items).select("order_id", "order_time")
+    door = (
+        delivered(trips)
+        .join(sizes, "order_id")
+        .select(
+            F.to_date("order_time").alias("order_date"),
+            (whole_minutes(F.col("order_time"), F.col("pickup_time")) + F.col("duration")).alias(
+                "minutes"
+            ),
+        )
+        .where(F.col("minutes").isNotNull())
+    )
+    return door.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("minutes").alias("avg_minutes"),
+        F.max("minutes").cast("bigint").alias("max_minutes"),
+    )
+
+
+DAILY_TIME_TO_DOOR_SQL = f"""{DELIVERY_CTES_SQL},
+o AS (SELECT order_id, min(order_time) AS order_time FROM items GROUP BY order_id),
+d AS (SELECT CAST(o.order_time AS DATE) AS order_date,
+             {whole_minutes_sql('o.order_time', 't.pickup_time')} + t.duration AS minutes
+      FROM trips t JOIN o USING (order_id) WHERE t.cancellation IS NULL)
+SELECT order_date, CAST(count(*) AS BIGINT) AS orders, avg(minutes) AS avg_minutes,
+       CAST(max(minutes) AS BIGINT) AS max_minutes
+FROM d WHERE minutes IS NOT NULL GROUP BY order_date
+"""
+
+
+def run_daily_time_to_door(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_time_to_door(_items(spark, folder), _trips(spark, folder))
+
+
 # --- rating trend --------------------------------------------------------------------------
 
 

@@ -454,23 +454,20 @@ LEFT JOIN before USING (customer_id)
 """
 
 
-def product_pairs_same_day(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Baskets (customer, day) in which each pair of different menu products was bought together.
-
-    Baskets are first reduced to their sorted set of products and counted per
-    distinct set, so the pairs are expanded once per basket shape rather than
-    once per basket. A basket holds at most the menu's products, which bounds
-    the pairs of one shape.
-    """
+def basket_shapes(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Baskets (customer, day) reduced to their sorted set of menu products, counted per set."""
     baskets = (
         sales.join(menu.select("product_id"), "product_id", "left_semi")
         .groupBy("customer_id", "order_date")
         .agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
-        .where(F.size("basket") >= 2)
     )
-    shapes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("baskets"))
+    return baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+def _pairs_of_shapes(shapes: DataFrame) -> DataFrame:
+    """(product_a, product_b, baskets) summed over shapes; a < b within each sorted shape."""
     n = F.size("basket")
-    pairs = shapes.select(
+    pairs = shapes.where(n >= 2).select(
         F.explode(
             F.flatten(
                 F.transform(
@@ -492,6 +489,17 @@ def product_pairs_same_day(sales: DataFrame, menu: DataFrame) -> DataFrame:
     ).agg(F.sum("baskets").cast("bigint").alias("baskets"))
 
 
+def product_pairs_same_day(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Baskets (customer, day) in which each pair of different menu products was bought together.
+
+    Baskets are first reduced to their sorted set of products and counted per
+    distinct set, so the pairs are expanded once per basket shape rather than
+    once per basket. A basket holds at most the menu's products, which bounds
+    the pairs of one shape.
+    """
+    return _pairs_of_shapes(basket_shapes(sales, menu))
+
+
 PRODUCT_PAIRS_SAME_DAY_SQL = """
 WITH b AS (
     SELECT DISTINCT s.customer_id, s.order_date, s.product_id
@@ -565,6 +573,55 @@ FROM agg
 """
 
 
+def menu_item_affinity_lift(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """How much more often two menu products share a basket than chance would give.
+
+    A basket is a (customer, day) with at least one menu purchase. For each pair
+    seen together: baskets with both, support (their share of all baskets) and
+    lift (baskets with both times all baskets, over baskets with each). All
+    counts come from the table of basket shapes, which is small (one row per
+    distinct product set) and is checkpointed once; its total is a window over
+    that small table.
+    """
+    shapes = basket_shapes(sales, menu).checkpoint(eager=True)
+    with_total = shapes.withColumn("total", F.sum("baskets").over(Window.partitionBy()))
+    per_product = (
+        with_total.select(F.explode("basket").alias("product_id"), "baskets", "total")
+        .groupBy("product_id")
+        .agg(F.sum("baskets").alias("with_product"), F.max("total").alias("total"))
+    )
+    a = per_product.select(
+        F.col("product_id").alias("product_a"), F.col("with_product").alias("with_a"), "total"
+    )
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("with_product").alias("with_b"))
+    joined = _pairs_of_shapes(shapes).join(a, "product_a").join(b, "product_b")
+    return joined.select(
+        "product_a",
+        "product_b",
+        "baskets",
+        (F.col("baskets") / F.col("total")).alias("support"),
+        (F.col("baskets") * F.col("total") / (F.col("with_a") * F.col("with_b"))).alias("lift"),
+    )
+
+
+MENU_ITEM_AFFINITY_LIFT_SQL = f"""
+WITH b AS (
+    SELECT DISTINCT s.customer_id, s.order_date, s.product_id
+    FROM diner_sales s JOIN diner_menu m USING (product_id)
+), n AS (
+    SELECT count(*) AS total FROM (SELECT DISTINCT customer_id, order_date FROM b)
+), p AS (
+    SELECT product_id, count(*) AS c FROM b GROUP BY product_id
+), pairs AS ({PRODUCT_PAIRS_SAME_DAY_SQL})
+SELECT pairs.product_a, pairs.product_b, pairs.baskets,
+       pairs.baskets / n.total AS support,
+       pairs.baskets * n.total / (pa.c * pb.c) AS lift
+FROM pairs CROSS JOIN n
+JOIN p pa ON pa.product_id = pairs.product_a
+JOIN p pb ON pb.product_id = pairs.product_b
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -644,6 +701,11 @@ def run_member_join_effect(spark: SparkSession, folder: str) -> DataFrame:
     return member_join_effect(*_loyalty_inputs(spark, folder))
 
 
+def run_menu_item_affinity_lift(spark: SparkSession, folder: str) -> DataFrame:
+    sales, menu, _ = _loyalty_inputs(spark, folder)
+    return menu_item_affinity_lift(sales, menu)
+
+
 def run_product_pairs_same_day(spark: SparkSession, folder: str) -> DataFrame:
     sales, menu, _ = _loyalty_inputs(spark, folder)
     return product_pairs_same_day(sales, menu)
