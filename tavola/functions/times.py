@@ -50,6 +50,16 @@ def week_start_monday(ts: Column) -> Column:
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds of a zone-free timestamp since 1970-01-01 00:00:00."""
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ts)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The zone-free timestamp ``seconds`` after 1970-01-01 00:00:00."""
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
+
+
 def wall_clock_as_utc(ts: Column) -> Column:
     """A zone-free timestamp as the instant with the same UTC wall clock.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.numbers import round_ratio, to_hundredths
-from tavola.functions.times import week_number, whole_minutes
+from tavola.functions.times import epoch_seconds, from_epoch_seconds, week_number, whole_minutes
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
     clean_items,
@@ -529,6 +529,66 @@ def run_daily_time_to_door(spark: SparkSession, folder: str) -> DataFrame:
     return daily_time_to_door(_items(spark, folder), _trips(spark, folder))
 
 
+# --- hourly load ---------------------------------------------------------------------------
+
+
+def courier_hourly_load(trips: DataFrame) -> DataFrame:
+    """Per courier and clock hour: delivery trips on the road and their minutes in that hour.
+
+    A delivered trip with a pickup time and a duration is on the road from
+    pickup to pickup plus duration. Each trip is expanded into the few clock
+    hours it overlaps (an interval join against hour buckets, done inside the
+    row), then counted per (courier, hour); hours with no overlap have no row.
+    """
+    on_road = delivered(trips).where(
+        F.col("pickup_time").isNotNull() & F.col("duration").isNotNull()
+    ).select(
+        "runner_id",
+        epoch_seconds(F.col("pickup_time")).alias("s"),
+        (epoch_seconds(F.col("pickup_time")) + F.col("duration") * 60).alias("e"),
+    )
+    hour = F.col("hour")
+    overlap = F.least(F.col("e"), (hour + 1) * 3600) - F.greatest(F.col("s"), hour * 3600)
+    per_hour = (
+        on_road.withColumn(
+            "hour",
+            F.explode(
+                F.sequence(
+                    ((F.col("s") - F.col("s") % 3600) / 3600).cast("bigint"),
+                    ((F.col("e") - F.col("e") % 3600) / 3600).cast("bigint"),
+                )
+            ),
+        )
+        .withColumn("overlap", overlap)
+        .where(F.col("overlap") > 0)
+    )
+    return per_hour.groupBy("runner_id", "hour").agg(
+        F.count(F.lit(1)).alias("trips"), (F.sum("overlap") / 60.0).alias("busy_minutes")
+    ).select(
+        "runner_id",
+        from_epoch_seconds(F.col("hour") * 3600).alias("hour_start"),
+        "trips",
+        "busy_minutes",
+    )
+
+
+COURIER_HOURLY_LOAD_SQL = f"""{DELIVERY_CTES_SQL},
+t AS (SELECT runner_id, epoch_us(pickup_time) // 1000000 AS s,
+             epoch_us(pickup_time) // 1000000 + duration * 60 AS e
+      FROM trips
+      WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND duration IS NOT NULL),
+h AS (SELECT runner_id, s, e, unnest(range(s // 3600, e // 3600 + 1)) AS hr FROM t),
+o AS (SELECT runner_id, hr, least(e, (hr + 1) * 3600) - greatest(s, hr * 3600) AS overlap FROM h)
+SELECT runner_id, make_timestamp(CAST(hr * 3600 * 1000000 AS BIGINT)) AS hour_start,
+       CAST(count(*) AS BIGINT) AS trips, sum(overlap) / 60.0 AS busy_minutes
+FROM o WHERE overlap > 0 GROUP BY runner_id, hr
+"""
+
+
+def run_courier_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    return courier_hourly_load(_trips(spark, folder))
+
+
 # --- rating trend --------------------------------------------------------------------------
 
 

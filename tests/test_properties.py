@@ -300,6 +300,21 @@ def test_hourly_stream_keeps_state_across_a_restart(spark, sf0001):
     assert got == expected
 
 
+def test_hourly_load_splits_trips_at_hour_boundaries(spark):
+    # Made-up trips: across an hour, ending exactly on the hour, zero minutes, cancelled.
+    t = dt.datetime
+    rows = [
+        (1, 7, t(2024, 1, 1, 10, 50), None, 20, None),
+        (2, 7, t(2024, 1, 1, 11, 30), None, 30, None),
+        (3, 7, t(2024, 1, 1, 11, 0), None, 0, None),
+        (4, 7, t(2024, 1, 1, 11, 0), None, 15, "Customer Cancelled"),
+        (5, 8, None, None, 15, None),
+    ]
+    trips = spark.createDataFrame(rows, schemas.TRIPS)
+    got = sorted(tuple(r) for r in couriers.courier_hourly_load(trips).collect())
+    assert got == [(7, t(2024, 1, 1, 10), 1, 10.0), (7, t(2024, 1, 1, 11), 2, 40.0)]
+
+
 # --- sessions and ledger invariants --------------------------------------------------------
 
 
