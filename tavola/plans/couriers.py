@@ -589,6 +589,56 @@ def run_courier_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     return courier_hourly_load(_trips(spark, folder))
 
 
+# --- idle gaps -----------------------------------------------------------------------------
+
+
+def courier_idle_gaps(trips: DataFrame) -> DataFrame:
+    """Per courier: gaps between the end of one delivery and the next pickup on the same day.
+
+    Delivered trips with a pickup time and a duration are taken in pickup order
+    (order id breaks ties) within each (courier, day); a gap is the next pickup
+    minus the previous trip's end (pickup plus duration). Negative gaps are
+    pickups made before the previous delivery ended. Windows run per (courier,
+    day), so no task holds all trips of a courier.
+    """
+    timed = delivered(trips).where(
+        F.col("pickup_time").isNotNull() & F.col("duration").isNotNull()
+    ).select(
+        "runner_id",
+        "order_id",
+        F.to_date("pickup_time").alias("day"),
+        epoch_seconds(F.col("pickup_time")).alias("s"),
+        (epoch_seconds(F.col("pickup_time")) + F.col("duration") * 60).alias("e"),
+    )
+    in_day = Window.partitionBy("runner_id", "day").orderBy("s", "order_id")
+    gaps = timed.withColumn("gap", F.col("s") - F.lag("e").over(in_day)).where(
+        F.col("gap").isNotNull()
+    )
+    return gaps.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        (F.avg("gap") / 60.0).alias("avg_idle_minutes"),
+        F.count_if(F.col("gap") < 0).cast("bigint").alias("overlapping"),
+    )
+
+
+COURIER_IDLE_GAPS_SQL = f"""{DELIVERY_CTES_SQL},
+t AS (SELECT runner_id, order_id, CAST(pickup_time AS DATE) AS day,
+             epoch_us(pickup_time) // 1000000 AS s,
+             epoch_us(pickup_time) // 1000000 + duration * 60 AS e
+      FROM trips
+      WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND duration IS NOT NULL),
+g AS (SELECT runner_id, s - lag(e) OVER (PARTITION BY runner_id, day ORDER BY s, order_id) AS gap
+      FROM t)
+SELECT runner_id, CAST(count(*) AS BIGINT) AS gaps, avg(gap) / 60.0 AS avg_idle_minutes,
+       CAST(count(*) FILTER (WHERE gap < 0) AS BIGINT) AS overlapping
+FROM g WHERE gap IS NOT NULL GROUP BY runner_id
+"""
+
+
+def run_courier_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return courier_idle_gaps(_trips(spark, folder))
+
+
 # --- rating trend --------------------------------------------------------------------------
 
 
