@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import (
     is_blank,
-    list_tokens,
     parse_id_list,
     parse_km,
     parse_local_timestamp,
     parse_minutes,
+    unparsed_list_tokens,
 )
 from tavola.plans.cleaning import (
     VALIDATED_RATINGS_SQL,
@@ -48,11 +48,8 @@ def _blank_text(c: Column) -> Column:
 
 
 def _unparsed_list(c: Column) -> Column:
-    return (
-        c.isNotNull()
-        & ~is_blank(c)
-        & (F.size(F.filter(list_tokens(c), lambda t: ~t.rlike(r"^[0-9]+$"))) > 0)
-    )
+    """Non-blank list text with at least one token that is not a whole number."""
+    return c.isNotNull() & ~is_blank(c) & (unparsed_list_tokens(c) > 0)
 
 
 def _to_rows(table: str, counts: DataFrame) -> DataFrame:
