@@ -1,6 +1,6 @@
 """Keyed tables kept as an append-only log of batches.
 
-Each batch of rows is written once to its own folder ``b<seq>-<token>`` and
+Each batch of rows is written once to its own folder ``b<seq>-b-<token>`` and
 committed with a marker; a table is read as the latest row per key (or another
 combination of a key's rows). Writing a batch costs the size of the batch, not
 of the table, so streaming aggregates and keyed merges stay cheap as the table
@@ -9,8 +9,9 @@ replaying a streaming micro-batch after a failure writes nothing twice, and a
 folder without its marker (a write that stopped) is ignored.
 
 Every ``compact_every`` batches the current table is written as a snapshot
-that carries the sequence number of the last batch it covers; readers start
-from the newest snapshot, so a read touches at most about ``compact_every``
+(``b<seq>-s-<token>``) that carries the sequence number of the last batch it
+covers. Readers walk the folders newest first and stop at the newest committed
+snapshot, so a read or an append touches at most about ``compact_every``
 batches plus one snapshot. Nothing is ever deleted.
 """
 
@@ -26,7 +27,6 @@ from pyspark.sql import types as T
 from tavola.sources.tables import COMMIT_MARKER, _Fs
 
 SEQ = "_seq"
-SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 class ChangeLog:
@@ -54,35 +54,49 @@ class ChangeLog:
         self.compact_every = compact_every
         self._fs = _Fs(spark)
 
-    def _batches(self) -> list[tuple[int, str, bool]]:
-        """Committed batches as (seq, path, is_snapshot), one per seq, in seq order."""
-        seen: dict[int, tuple[int, str, bool]] = {}
+    def _folders(self) -> list[tuple[int, bool, str]]:
+        """(seq, is_snapshot, path) of every batch folder, newest first (no marker checks)."""
+        found = []
         for name in self._fs.list_dirs(self.root):
-            if not (name.startswith("b") and name[1:16].isdigit()):
+            if name.startswith("b") and name[1:16].isdigit():
+                found.append((int(name[1:16]), name[16:18] == "-s", f"{self.root}/{name}"))
+        return sorted(found, key=lambda f: (f[0], f[1]), reverse=True)
+
+    def _batches(self) -> list[tuple[int, str, bool]]:
+        """Committed batches from the newest committed snapshot on, one per seq, in seq order.
+
+        Folders are visited newest first and the walk stops at that snapshot, so
+        the cost stays bounded by the compaction interval however long the log is.
+        """
+        live: dict[int, tuple[int, str, bool]] = {}
+        for seq, snap, path in self._folders():
+            if seq in live and not snap:
                 continue
-            path = f"{self.root}/{name}"
             if not self._fs.exists(f"{path}/{COMMIT_MARKER}"):
                 continue
-            seq = int(name[1:16])
-            snap = self._fs.exists(f"{path}/{SNAPSHOT_MARKER}")
-            if seq not in seen or (snap and not seen[seq][2]):
-                seen[seq] = (seq, path, snap)
-        return [seen[s] for s in sorted(seen)]
+            if snap:
+                live[seq] = (seq, path, True)
+                break
+            live[seq] = (seq, path, False)
+        return [live[s] for s in sorted(live)]
 
     def last_seq(self) -> int:
         batches = self._batches()
         return batches[-1][0] if batches else -1
 
     def has_batch(self, seq: int) -> bool:
-        return any(s == seq for s, _, _ in self._batches())
+        """True when batch ``seq`` is committed or already covered by a snapshot."""
+        batches = self._batches()
+        if batches and batches[0][2] and seq <= batches[0][0]:
+            return True
+        return any(s == seq for s, _, _ in batches)
 
     def _write(self, rows: DataFrame, seq: int, snapshot: bool) -> None:
-        path = f"{self.root}/b{seq:015d}-{uuid.uuid4().hex[:8]}"
+        kind = "-s" if snapshot else "-b"
+        path = f"{self.root}/b{seq:015d}{kind}-{uuid.uuid4().hex[:8]}"
         rows.select(*self.schema.fieldNames()).withColumn(SEQ, F.lit(seq).cast("bigint")).write.mode(
             "errorifexists"
         ).parquet(path)
-        if snapshot:
-            self._fs.touch(f"{path}/{SNAPSHOT_MARKER}")
         self._fs.touch(f"{path}/{COMMIT_MARKER}")
 
     def append(self, rows: DataFrame, seq: int | None = None) -> int:
@@ -101,14 +115,11 @@ class ChangeLog:
 
     def _since_snapshot(self) -> int:
         batches = self._batches()
-        last_snap = max([i for i, (_, _, snap) in enumerate(batches) if snap], default=-1)
-        return len(batches) - 1 - last_snap
+        return len(batches) - (1 if batches and batches[0][2] else 0)
 
     def changes(self) -> DataFrame:
         """Rows of the newest snapshot and every later batch, with their ``_seq``."""
-        batches = self._batches()
-        start = max([i for i, (_, _, snap) in enumerate(batches) if snap], default=0)
-        paths = [p for _, p, _ in batches[start:]]
+        paths = [p for _, p, _ in self._batches()]
         if not paths:
             empty = T.StructType(list(self.schema.fields) + [T.StructField(SEQ, T.LongType())])
             return self.spark.createDataFrame([], empty)

@@ -253,7 +253,7 @@ def test_change_log_replays_and_compaction(spark):
     log.append(spark.createDataFrame([("a", d(2030, 1, 1))], schema), seq=1)  # replay: skipped
     # A batch folder without its commit marker, as left by a write that stopped.
     spark.createDataFrame([("z", d(2024, 1, 1), 7)], "customer_id string, join_date date, _seq long") \
-        .write.parquet(f"{log.root}/b000000000000002-partial")
+        .write.parquet(f"{log.root}/b000000000000002-b-partial")
     latest = {r[0]: r[1] for r in log.read().collect()}
     assert latest == {"a": d(2024, 3, 1), "b": d(2024, 1, 2)}
     log.append(spark.createDataFrame([("c", d(2024, 5, 5))], schema), seq=2)  # third batch: snapshot
@@ -262,6 +262,7 @@ def test_change_log_replays_and_compaction(spark):
     after = {r[0]: r[1] for r in log.read().collect()}
     assert after == {"a": d(2024, 3, 1), "b": d(2024, 6, 6), "c": d(2024, 5, 5)}
     assert log.changes().count() == 4
+    assert log.has_batch(0) and not log.has_batch(4)
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
