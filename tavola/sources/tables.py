@@ -81,17 +81,13 @@ class TableStore:
         millis = max([int(time.time() * 1000)] + [m + 1 for m in stamps])
         return f"{self.root}/{name}/v{millis:015d}-{uuid.uuid4().hex[:8]}"
 
-    def committed_versions(self, name: str) -> list[str]:
-        base = f"{self.root}/{name}"
-        return [
-            f"{base}/{v}"
-            for v in self._fs.list_dirs(base)
-            if v.startswith("v") and self._fs.exists(f"{base}/{v}/{COMMIT_MARKER}")
-        ]
-
     def current(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return versions[-1] if versions else None
+        """The newest committed version; versions are checked newest first."""
+        base = f"{self.root}/{name}"
+        for v in reversed(self._fs.list_dirs(base)):
+            if v.startswith("v") and self._fs.exists(f"{base}/{v}/{COMMIT_MARKER}"):
+                return f"{base}/{v}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
