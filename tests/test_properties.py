@@ -223,6 +223,21 @@ def test_create_like_makes_an_empty_table_with_the_same_columns(spark, sf0001):
     assert table.count() == 0 and table.schema == like.schema
 
 
+def test_refresh_rerun_after_a_stop_gives_the_same_tables(spark, sf0001):
+    from tavola.plans import operations
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-marts-"))
+    first = {r.table_name: r.rows for r in operations.refresh_delivery_marts(spark, sf0001, store).collect()}
+    before = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in first}
+    # A version folder left without its commit marker, as by a run stopped mid-write.
+    spark.range(1).write.parquet(f"{store.root}/trips/v999999999999999-stopped")
+    second = {r.table_name: r.rows for r in operations.refresh_delivery_marts(spark, sf0001, store).collect()}
+    assert first == second
+    assert set(first) == {"items", "trips", "ratings", "delivery_summary"}
+    for name, rows in before.items():
+        assert sorted(map(tuple, store.read(name).collect()), key=repr) == rows
+
+
 def test_uncommitted_versions_are_invisible(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
     store.write("t", spark.range(3))
