@@ -30,6 +30,7 @@ from tavola.sources import schemas
 from tavola.sources.feeds import Feeds, check_schema, feed_path
 from tavola.sources.tables import TableStore, store_for
 
+# Rating rules: highest accepted rating, lowest under the strict rules, longest comment.
 MAX_RATING = 5
 MIN_RATING_STRICT = 1
 MAX_COMMENT_CHARS = 200
@@ -49,6 +50,7 @@ def clean_items(customer_orders: DataFrame) -> DataFrame:
     )
 
 
+# Sort order of the dense item ids (NULLs first).
 ITEM_ORDER = ("order_id", "pizza_id", "exclusions", "extras", "order_time")
 
 
@@ -174,6 +176,7 @@ VALIDATED_RATINGS_STRICT_SQL = _ratings_sql(strict=True)
 
 # --- catalogue -----------------------------------------------------------------------------
 
+# Default new pizza for extend_catalogue: id, name and topping list.
 NEW_PIZZA_ID = 6
 NEW_PIZZA_NAME = "House Special"
 NEW_PIZZA_TOPPINGS = "1, 4, 8, 14, 22"

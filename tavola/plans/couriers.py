@@ -27,10 +27,10 @@ from tavola.plans.orders import order_sizes
 from tavola.plans.sql_text import hundredths_sql, round_ratio_sql, whole_minutes_sql
 from tavola.sources.feeds import Feeds
 
-SIGNUP_ORIGIN = "2023-01-02"
-AUDIT_SAMPLE_SIZE = 5
-AUDIT_SEED = 20240101
-QUANTILE_ACCURACY = 10_000
+SIGNUP_ORIGIN = "2023-01-02"  # day 0 of sign-up week 1
+AUDIT_SAMPLE_SIZE = 5  # orders drawn per courier for the audit
+AUDIT_SEED = 20240101  # default seed of the audit draw
+QUANTILE_ACCURACY = 10_000  # percentile_approx accuracy: rank error about 1/10,000 of the waits
 
 
 # --- sign-ups ------------------------------------------------------------------------------

@@ -34,6 +34,7 @@ from tavola.plans.sql_text import id_list_sql
 from tavola.sources.feeds import Feeds
 from tavola.sources.tables import store_for
 
+# An item's ingredients depend only on these columns.
 COMBO = ["pizza_id", "exclusions", "extras"]
 
 

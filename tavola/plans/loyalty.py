@@ -25,9 +25,9 @@ from tavola.operators.ranking import alphabetical, join_sorted, keep_ties_first,
 from tavola.sources.feeds import Feeds
 
 BONUS_PRODUCT = "sushi"  # the product that earns double points, matched trimmed and case-blind
-POINTS_PER_UNIT = 10
-BONUS_POINTS_PER_UNIT = 20
-PROMO_CUTOFF = "2025-02-01"
+POINTS_PER_UNIT = 10  # points per unit of price
+BONUS_POINTS_PER_UNIT = 20  # on the bonus product and inside the join promotion
+PROMO_CUTOFF = "2025-02-01"  # promotion reports count sales strictly before this day
 
 
 def _is_bonus(name: Column) -> Column:
@@ -512,7 +512,7 @@ GROUP BY 1, 2
 """
 
 
-JOIN_WINDOW_DAYS = 30
+JOIN_WINDOW_DAYS = 30  # days compared before and after joining
 
 
 def member_join_effect(

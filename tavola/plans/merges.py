@@ -24,6 +24,7 @@ from tavola.sources.feeds import Feeds
 from tavola.sources.tables import checkpoint_root
 from tavola.streaming.jobs import clean_trip_columns
 
+# The whole feed is merged as this many disjoint batches (seeded split), every row included.
 BATCHES = 3
 SPLIT_SEED = 11
 

@@ -21,8 +21,8 @@ from tavola.operators.heavy_hitters import approx_top_values
 from tavola.plans.cleaning import DELIVERY_CTES_SQL, ITEMS_CTE_SQL, clean_items, clean_trips, delivered
 from tavola.sources.feeds import Feeds
 
-PIVOT_PIZZA_IDS = (1, 2, 3, 4, 5)
-SESSION_GAP_MINUTES = 60
+PIVOT_PIZZA_IDS = (1, 2, 3, 4, 5)  # one count column per pizza id
+SESSION_GAP_MINUTES = 60  # a longer gap between orders starts a new session
 
 
 def delivered_items(items: DataFrame, trips: DataFrame) -> DataFrame:

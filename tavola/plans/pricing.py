@@ -28,7 +28,7 @@ from tavola.sources.feeds import Feeds
 from tavola.sources.tables import store_for
 
 LIST_PRICES = {1: 12, 2: 10, 3: 14, 4: 9}  # price per pizza id; other pizzas are unpriced
-COURIER_PAY_PER_KM = "0.30"
+COURIER_PAY_PER_KM = "0.30"  # courier pay per km travelled, exact decimal
 
 
 def price_of(pizza_id: Column, prices: Mapping[int, int] = LIST_PRICES) -> Column:
