@@ -572,16 +572,19 @@ def courier_hourly_load(trips: DataFrame) -> DataFrame:
     )
 
 
-COURIER_HOURLY_LOAD_SQL = f"""{DELIVERY_CTES_SQL},
+_ON_ROAD_SQL = """
 t AS (SELECT runner_id, epoch_us(pickup_time) // 1000000 AS s,
              epoch_us(pickup_time) // 1000000 + duration * 60 AS e
       FROM trips
       WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND duration IS NOT NULL),
 h AS (SELECT runner_id, s, e, unnest(range(s // 3600, e // 3600 + 1)) AS hr FROM t),
-o AS (SELECT runner_id, hr, least(e, (hr + 1) * 3600) - greatest(s, hr * 3600) AS overlap FROM h)
-SELECT runner_id, make_timestamp(CAST(hr * 3600 * 1000000 AS BIGINT)) AS hour_start,
-       CAST(count(*) AS BIGINT) AS trips, sum(overlap) / 60.0 AS busy_minutes
-FROM o WHERE overlap > 0 GROUP BY runner_id, hr
+o AS (SELECT runner_id, hr, make_timestamp(CAST(hr * 3600 * 1000000 AS BIGINT)) AS hour_start,
+             least(e, (hr + 1) * 3600) - greatest(s, hr * 3600) AS overlap
+      FROM h)"""
+
+COURIER_HOURLY_LOAD_SQL = f"""{DELIVERY_CTES_SQL}, {_ON_ROAD_SQL.strip()}
+SELECT runner_id, hour_start, CAST(count(*) AS BIGINT) AS trips, sum(overlap) / 60.0 AS busy_minutes
+FROM o WHERE overlap > 0 GROUP BY runner_id, hour_start
 """
 
 
@@ -589,6 +592,43 @@ def run_courier_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     return courier_hourly_load(_trips(spark, folder))
 
 
+def courier_shift_coverage(items: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per weekday and hour of day: courier hours on the road against orders placed.
+
+    Courier hours are the busy minutes of courier_hourly_load over 60; orders are
+    distinct orders placed in that weekday and hour (orders without a time are
+    left out). orders_per_courier_hour is NULL where no courier was on the road.
+    """
+    load = courier_hourly_load(trips).groupBy(
+        F.date_format("hour_start", "EEEE").alias("day_of_week"),
+        F.hour("hour_start").alias("hour_of_day"),
+    ).agg((F.sum("busy_minutes") / 60.0).alias("courier_hours"))
+    placed = (
+        items.where(F.col("order_time").isNotNull())
+        .select("order_id", "order_time")
+        .distinct()
+        .groupBy(
+            F.date_format("order_time", "EEEE").alias("day_of_week"),
+            F.hour("order_time").alias("hour_of_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    both = placed.join(load, ["day_of_week", "hour_of_day"], "full")
+    return both.select(
+        "day_of_week",
+        "hour_of_day",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("courier_hours", F.lit(0.0)).alias("courier_hours"),
+        F.try_divide(F.coalesce("orders", F.lit(0)), F.col("courier_hours")).alias(
+            "orders_per_courier_hour"
+        ),
+    )
+
+
+def run_courier_shift_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return courier_shift_coverage(_items(spark, folder), _trips(spark, folder))
+
+
 # --- idle gaps -----------------------------------------------------------------------------
 
 
@@ -671,3 +711,21 @@ GROUP BY 1, 2
 def run_courier_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     accepted, _ = validate_ratings(Feeds(spark, folder).runner_ratings)
     return courier_rating_trend(accepted, _items(spark, folder))
+
+
+
+COURIER_SHIFT_COVERAGE_SQL = f"""{DELIVERY_CTES_SQL}, {_ON_ROAD_SQL.strip()},
+load AS (SELECT dayname(hour_start) AS day_of_week, CAST(hour(hour_start) AS INTEGER) AS hour_of_day,
+                sum(overlap) / 60.0 / 60.0 AS courier_hours
+         FROM o WHERE overlap > 0 GROUP BY 1, 2),
+placed AS (SELECT dayname(order_time) AS day_of_week, CAST(hour(order_time) AS INTEGER) AS hour_of_day,
+                  count(*) AS orders
+           FROM (SELECT DISTINCT order_id, order_time FROM items WHERE order_time IS NOT NULL)
+           GROUP BY 1, 2)
+SELECT coalesce(p.day_of_week, l.day_of_week) AS day_of_week,
+       coalesce(p.hour_of_day, l.hour_of_day) AS hour_of_day,
+       CAST(coalesce(p.orders, 0) AS BIGINT) AS orders,
+       coalesce(l.courier_hours, 0.0) AS courier_hours,
+       coalesce(p.orders, 0) / NULLIF(l.courier_hours, 0) AS orders_per_courier_hour
+FROM placed p FULL JOIN load l ON p.day_of_week = l.day_of_week AND p.hour_of_day = l.hour_of_day
+"""
