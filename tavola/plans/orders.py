@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tavola.functions.times import epoch_seconds
 from tavola.operators.heavy_hitters import approx_top_values
 from tavola.plans.cleaning import DELIVERY_CTES_SQL, ITEMS_CTE_SQL, clean_items, clean_trips, delivered
 from tavola.sources.feeds import Feeds
@@ -308,6 +309,77 @@ FROM g GROUP BY customer_id, sid
 """
 
 
+def customer_reorder_interval(items: DataFrame) -> DataFrame:
+    """Per delivery customer with two or more timed orders: mean and longest days between orders.
+
+    Orders are the distinct (order_id, order_time) pairs with a time. The mean
+    gap between consecutive orders telescopes to (last - first) / (orders - 1),
+    so it needs no ordering; the longest gap is the larger of the longest gap
+    inside a day (a window per customer and day) and the longest gap from one
+    day's last order to the next day's first (a window over per-day rows).
+    """
+    seconds = F.col("order_seconds")
+    orders = (
+        items.where(F.col("order_time").isNotNull())
+        .select("customer_id", "order_id", "order_time")
+        .distinct()
+        .select(
+            "customer_id",
+            F.to_date("order_time").alias("day"),
+            epoch_seconds(F.col("order_time")).alias("order_seconds"),
+        )
+    )
+    in_day = Window.partitionBy("customer_id", "day").orderBy("order_seconds")
+    days = (
+        orders.withColumn("gap", seconds - F.lag(seconds).over(in_day))
+        .groupBy("customer_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(seconds).alias("first_s"),
+            F.max(seconds).alias("last_s"),
+            F.max("gap").alias("inner_gap"),
+        )
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    days = days.withColumn("cross_gap", F.col("first_s") - F.lag("last_s").over(by_day))
+    per_customer = days.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"),
+        F.min("first_s").alias("first_s"),
+        F.max("last_s").alias("last_s"),
+        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("longest"),
+    )
+    return per_customer.where(F.col("orders") >= 2).select(
+        "customer_id",
+        F.col("orders").cast("bigint").alias("orders"),
+        ((F.col("last_s") - F.col("first_s")) / (F.col("orders") - 1) / 86400.0).alias(
+            "avg_days_between"
+        ),
+        (F.col("longest") / 86400.0).alias("longest_days_between"),
+    )
+
+
+CUSTOMER_REORDER_INTERVAL_SQL = """
+WITH o AS (
+    SELECT DISTINCT customer_id, order_id, order_time FROM customer_orders
+    WHERE order_time IS NOT NULL
+), g AS (
+    SELECT customer_id, epoch_us(order_time) // 1000000 AS s,
+           epoch_us(order_time) // 1000000
+             - lag(epoch_us(order_time) // 1000000) OVER (PARTITION BY customer_id ORDER BY order_time)
+             AS gap
+    FROM o
+)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS orders,
+       (max(s) - min(s)) / (count(*) - 1) / 86400.0 AS avg_days_between,
+       max(gap) / 86400.0 AS longest_days_between
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+
+def run_customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reorder_interval(_items(spark, folder))
+
+
 # --- approximate reports -------------------------------------------------------------------
 
 EXACT_BELOW = 200  # days whose estimate is below this are counted exactly
