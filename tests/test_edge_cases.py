@@ -178,3 +178,20 @@ def test_rating_rules(spark):
     strict, strict_rejected = cleaning.validate_ratings(ratings, strict=True)
     assert sorted(r.order_id for r in strict.collect()) == [6, 6]
     assert as_dict(strict_rejected, "order_id", "broken_rule")[1] == "rating_below_min"
+
+
+def test_reorder_interval_across_and_within_days(spark):
+    # Made-up orders: two on 1 March (10:00, 12:00), one on 3 March at 12:00, and
+    # a second customer with two orders at the same instant.
+    rows = [
+        (1, 5, 1, None, None, T(2024, 3, 1, 10, 0)), (1, 5, 2, None, None, T(2024, 3, 1, 10, 0)),
+        (2, 5, 1, None, None, T(2024, 3, 1, 12, 0)), (3, 5, 1, None, None, T(2024, 3, 3, 12, 0)),
+        (4, 6, 1, None, None, T(2024, 3, 1, 9, 0)), (5, 6, 1, None, None, T(2024, 3, 1, 9, 0)),
+        (6, 7, 1, None, None, T(2024, 3, 1, 9, 0)), (7, 7, 1, None, None, None),
+    ]
+    items = cleaning.clean_items(spark.createDataFrame(rows, schemas.CUSTOMER_ORDERS))
+    got = {r.customer_id: (r.orders, r.avg_days_between, r.longest_days_between)
+           for r in orders.customer_reorder_interval(items).collect()}
+    assert got[5] == (3, pytest.approx(50 / 48), pytest.approx(2.0))
+    assert got[6] == (2, 0.0, 0.0)
+    assert 7 not in got
