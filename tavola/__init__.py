@@ -12,6 +12,7 @@ Modules:
     operators  - reusable steps: ties, dense ids, heavy hitters, merges, validation
     plans      - the reports and cleaning jobs, grouped by business area
     streaming  - the same cleaning and counting rules as Structured Streaming jobs
+    jobs       - every job by name, as used by ``python -m tavola``
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -1,0 +1 @@
+"""Structured Streaming jobs: cleaning, validation and running counts with checkpoints."""
