@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 
 
 def _range_column(
-    df: DataFrame, leading_key: str, rows_per_range: int, max_ranges: int
+    df: DataFrame, leading_key: str, rows_per_range: int, max_ranges: int, min_rows_per_range: int
 ) -> DataFrame:
     """``df`` with ``_range``: -1 for a NULL key, else the key's quantile range (ordered)."""
     n = df.count()
-    ranges = max(1, min(max_ranges, -(-n // rows_per_range)))
+    # Enough ranges to keep every core busy once there are enough rows, and never
+    # more rows per range than ``rows_per_range`` (one range is sorted by one task).
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(-(-n // rows_per_range), min(4 * cores, n // min_rows_per_range))
+    ranges = max(1, min(max_ranges, wanted))
     if ranges == 1:
         return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0))
     probabilities = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 20 * ranges)
+    # Cut points only balance the ranges, so a rank error of 5% of one range will do.
+    accuracy = 20 * ranges
     cuts = df.agg(
         F.percentile_approx(leading_key, probabilities, accuracy).alias("cuts")
     ).first()["cuts"]
@@ -50,6 +55,7 @@ def with_dense_ids(
     id_col: str = "id",
     rows_per_range: int = 2_000_000,
     max_ranges: int = 100_000,
+    min_rows_per_range: int = 50_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``order_cols``.
 
@@ -59,7 +65,7 @@ def with_dense_ids(
     cut keeps the ranges in key order, since the conversion never reverses two
     values.
     """
-    ranged = _range_column(df, leading_key, rows_per_range, max_ranges)
+    ranged = _range_column(df, leading_key, rows_per_range, max_ranges, min_rows_per_range)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # The range table is small (at most max_ranges + 1 rows): one task may sum it.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
