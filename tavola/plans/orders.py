@@ -380,6 +380,61 @@ def run_customer_reorder_interval(spark: SparkSession, folder: str) -> DataFrame
     return customer_reorder_interval(_items(spark, folder))
 
 
+REGULAR_FROM_ORDERS = 2  # customers with at least this many orders are regular
+FREQUENT_FROM_ORDERS = 10  # ... and with at least this many, frequent
+
+
+def pizza_mix_by_customer_segment(items: DataFrame, names: DataFrame) -> DataFrame:
+    """Each customer segment's pizzas by type, with the type's share of the segment.
+
+    Customers are one-off (one order), regular (2 to 9 orders) or frequent (10 or
+    more). Items are first counted per (customer, pizza) and orders per customer,
+    so a very large account is reduced to a few rows before any join; items of
+    pizzas missing from pizza_names are left out of the mix.
+    """
+    per_customer_pizza = items.groupBy("customer_id", "pizza_id").agg(
+        F.count(F.lit(1)).alias("pizzas")
+    )
+    orders_per_customer = items.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders")
+    )
+    segment = (
+        F.when(F.col("orders") >= FREQUENT_FROM_ORDERS, "frequent")
+        .when(F.col("orders") >= REGULAR_FROM_ORDERS, "regular")
+        .otherwise("one-off")
+    )
+    mix = (
+        per_customer_pizza.join(names, "pizza_id")
+        .join(orders_per_customer.select("customer_id", segment.alias("segment")), "customer_id")
+        .groupBy("segment", "pizza_name")
+        .agg(F.sum("pizzas").cast("bigint").alias("pizzas"))
+    )
+    in_segment = Window.partitionBy("segment")
+    return mix.withColumn("share", F.col("pizzas") / F.sum("pizzas").over(in_segment))
+
+
+PIZZA_MIX_BY_CUSTOMER_SEGMENT_SQL = f"""
+WITH c AS (
+    SELECT customer_id,
+           CASE WHEN count(DISTINCT order_id) >= {FREQUENT_FROM_ORDERS} THEN 'frequent'
+                WHEN count(DISTINCT order_id) >= {REGULAR_FROM_ORDERS} THEN 'regular'
+                ELSE 'one-off' END AS segment
+    FROM customer_orders GROUP BY customer_id
+), m AS (
+    SELECT c.segment, n.pizza_name, count(*) AS pizzas
+    FROM customer_orders o JOIN pizza_names n USING (pizza_id) JOIN c USING (customer_id)
+    GROUP BY 1, 2
+)
+SELECT segment, pizza_name, CAST(pizzas AS BIGINT) AS pizzas,
+       pizzas / sum(pizzas) OVER (PARTITION BY segment) AS share
+FROM m
+"""
+
+
+def run_pizza_mix_by_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return pizza_mix_by_customer_segment(_items(spark, folder), Feeds(spark, folder).pizza_names)
+
+
 # --- approximate reports -------------------------------------------------------------------
 
 EXACT_BELOW = 200  # days whose estimate is below this are counted exactly
