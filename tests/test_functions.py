@@ -1,4 +1,7 @@
-"""Column functions on small hand-made rows, including odd spellings."""
+"""Column functions on small hand-made rows, including odd spellings.
+
+All values below are made up for the tests to exercise the parsers and rounding.
+"""
 
 from __future__ import annotations
 
