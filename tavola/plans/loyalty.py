@@ -350,16 +350,38 @@ FROM daily
 # --- ledgers -------------------------------------------------------------------------------
 
 
-def purchase_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every sale with its product name and price, flagged 'Y' from the join date onward."""
-    joined = sales.join(members, "customer_id", "left").join(
-        menu.select("product_id", "product_name", "price"), "product_id", "left"
-    )
+def _member_days(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per (customer, day) with purchases: items bought and the member flag.
+
+    Whether a sale is a member purchase depends only on its customer and day, so
+    members are joined to these day rows rather than to every sale; a very busy
+    card contributes one row per day here.
+    """
+    days = sales.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
     member = F.when(
         F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date")), "Y"
     ).otherwise("N")
+    return days.join(members, "customer_id", "left").select(
+        "customer_id", "order_date", "n", member.alias("member")
+    )
+
+
+def _ledger(sales: DataFrame, menu: DataFrame, days: DataFrame) -> DataFrame:
+    """Sales joined back to their (customer, day) row, spread by customer and day, plus the menu."""
+    return sales.join(days, ["customer_id", "order_date"], "left").join(
+        menu.select("product_id", "product_name", "price"), "product_id", "left"
+    )
+
+
+def purchase_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every sale with its product name and price, flagged 'Y' from the join date onward."""
+    joined = _ledger(sales, menu, _member_days(sales, members).drop("n"))
     return joined.select(
-        "customer_id", "order_date", "product_name", "price", member.alias("member")
+        "customer_id",
+        "order_date",
+        "product_name",
+        "price",
+        F.coalesce("member", F.lit("N")).alias("member"),
     )
 
 
@@ -376,29 +398,28 @@ LEFT JOIN diner_menu m USING (product_id)
 def ranked_purchase_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The ledger with a rank, with gaps, over each customer's member purchases by date.
 
-    The rank of a day is 1 plus the member purchases on earlier days, computed on
-    one row per (customer, day) and joined back, so no window runs over the raw
-    sales of a busy customer.
+    The rank of a member day is 1 plus the member purchases on earlier days. It is
+    computed on one row per (customer, day), with the member flag, and joined back
+    to the sales once on (customer, day), so no window or join handles all sales
+    of one customer in one task.
     """
-    ledger = purchase_ledger(sales, menu, members)
-    member_days = (
-        ledger.where(F.col("member") == "Y")
-        .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+    earlier = Window.partitionBy("customer_id", "member").orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = member_days.select(
+    days = _member_days(sales, members).withColumn(
+        "ranking",
+        F.when(
+            F.col("member") == "Y",
+            (F.lit(1) + F.coalesce(F.sum("n").over(earlier), F.lit(0))).cast("bigint"),
+        ),
+    ).drop("n")
+    return _ledger(sales, menu, days).select(
         "customer_id",
         "order_date",
-        (F.lit(1) + F.coalesce(F.sum("n").over(earlier), F.lit(0))).cast("bigint").alias("day_rank"),
-    )
-    return (
-        ledger.join(ranks, ["customer_id", "order_date"], "left")
-        .withColumn("ranking", F.when(F.col("member") == "Y", F.col("day_rank")))
-        .drop("day_rank")
-        .select("customer_id", "order_date", "product_name", "price", "member", "ranking")
+        "product_name",
+        "price",
+        F.coalesce("member", F.lit("N")).alias("member"),
+        "ranking",
     )
 
 
