@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 def _range_column(
     df: DataFrame, leading_key: str, rows_per_range: int, max_ranges: int, min_rows_per_range: int
-) -> DataFrame:
-    """``df`` with ``_range``: -1 for a NULL key, else the key's quantile range (ordered)."""
+) -> tuple[DataFrame, int]:
+    """(``df`` with ``_range``, number of ranges): -1 for a NULL key, else the key's quantile range."""
     n = df.count()
     # Enough ranges to keep every core busy once there are enough rows, and never
     # more rows per range than ``rows_per_range`` (one range is sorted by one task).
@@ -29,7 +29,7 @@ def _range_column(
     wanted = max(-(-n // rows_per_range), min(4 * cores, n // min_rows_per_range))
     ranges = max(1, min(max_ranges, wanted))
     if ranges == 1:
-        return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0))
+        return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0)), 1
     probabilities = [i / ranges for i in range(1, ranges)]
     # Cut points only balance the ranges, so a rank error of 5% of one range will do.
     accuracy = 20 * ranges
@@ -41,10 +41,11 @@ def _range_column(
     bucketed = Bucketizer(
         splits=splits, inputCol="_key_d", outputCol="_bucket", handleInvalid="keep"
     ).transform(keyed)
-    return bucketed.withColumn(
+    ranged = bucketed.withColumn(
         "_range",
         F.when(F.col(leading_key).isNull(), -1).otherwise(F.col("_bucket").cast("int")),
     ).drop("_key_d", "_bucket")
+    return ranged, len(splits) - 1
 
 
 def with_dense_ids(
@@ -65,7 +66,7 @@ def with_dense_ids(
     cut keeps the ranges in key order, since the conversion never reverses two
     values.
     """
-    ranged = _range_column(df, leading_key, rows_per_range, max_ranges, min_rows_per_range)
+    ranged, ranges = _range_column(df, leading_key, rows_per_range, max_ranges, min_rows_per_range)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # The range table is small (at most max_ranges + 1 rows): one task may sum it.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,8 +74,11 @@ def with_dense_ids(
         "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy("_range").orderBy(*order_cols)
+    # One partition per range (plus NULL keys): hash partitioning would put
+    # several ranges into some tasks. The window reuses this partitioning.
     return (
         ranged.join(F.broadcast(offsets), "_range")
+        .repartitionByRange(ranges + 1, "_range")
         .withColumn(id_col, F.col("_offset") + F.row_number().over(within))
         .drop("_range", "_offset")
     )

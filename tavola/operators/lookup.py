@@ -1,0 +1,66 @@
+"""Joining a large table to a small lookup table without hot keys.
+
+Lookup tables built from distinct values (decoded list texts, ingredient
+combinations) are small, but the keys of the large side are not spread evenly:
+most order items have no exclusions (a NULL key) and the plain recipe is by far
+the most common combination. A shuffle join would send each such key to one
+task. The lookup table is therefore checkpointed, counted, and broadcast when
+it has at most ``max_rows`` rows. Beyond that, the large side's NULL keys are
+replaced by unique keys that match nothing, so they spread over all tasks, and
+AQE's skew handling splits what remains.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """(checkpointed lookup, whether it is small enough to broadcast)."""
+    stored = lookup.checkpoint(eager=True)
+    return stored, stored.count() <= max_rows
+
+
+def left_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    unique_col: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``facts`` left-joined to ``lookup`` on string column ``key`` (NULL keys match nothing).
+
+    ``unique_col`` identifies a fact row; it stands in for a NULL key when the
+    lookup is too large to broadcast.
+    """
+    stored, small = checked_small(lookup, max_rows)
+    columns = facts.columns + [c for c in stored.columns if c != key]
+    if small:
+        return facts.join(F.broadcast(stored), key, "left").select(*columns)
+    spread = F.coalesce(
+        F.col(key), F.concat(F.lit("\u0000"), F.col(unique_col).cast("string"))
+    ).alias("_key")
+    keyed = stored.withColumnRenamed(key, "_key")
+    return facts.select("*", spread).join(keyed, "_key", "left").select(*columns)
+
+
+def null_safe_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; keeps the fact key columns."""
+    stored, small = checked_small(lookup, max_rows)
+    right = F.broadcast(stored) if small else stored
+    lft, rgt = facts.alias("_l"), right.alias("_r")
+    cond: Column | None = None
+    for k in keys:
+        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        cond = c if cond is None else cond & c
+    return lft.join(rgt, cond).select(
+        *[F.col(f"_l.{c}") for c in facts.columns],
+        *[F.col(f"_r.{c}") for c in stored.columns if c not in keys],
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import parse_id_list
 from tavola.functions.times import week_start_monday
+from tavola.operators.lookup import left_lookup, null_safe_lookup
 from tavola.operators.ranking import alphabetical, join_sorted, top_one
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
@@ -87,22 +88,19 @@ def decoded_order_items(
         .where(F.col("text").isNotNull())
         .distinct()
     )
-    decoded = decode_lists(texts, toppings)
+    decoded = decode_lists(texts, toppings).checkpoint(eager=True)
     excl = decoded.select(F.col("text").alias("exclusions"), F.col("names").alias("excl_names"))
     extra = decoded.select(F.col("text").alias("extras"), F.col("names").alias("extra_names"))
-    return (
-        items.join(names, "pizza_id")
-        .join(excl, "exclusions", "left")
-        .join(extra, "extras", "left")
-        .select(
-            "id",
-            "order_id",
-            "customer_id",
-            "pizza_name",
-            "order_time",
-            F.col("excl_names").alias("exclusions"),
-            F.col("extra_names").alias("extras"),
-        )
+    named = items.join(names, "pizza_id")
+    with_excl = left_lookup(named, excl, "exclusions", "id")
+    return left_lookup(with_excl, extra, "extras", "id").select(
+        "id",
+        "order_id",
+        "customer_id",
+        "pizza_name",
+        "order_time",
+        F.col("excl_names").alias("exclusions"),
+        F.col("extra_names").alias("extras"),
     )
 
 
@@ -298,7 +296,7 @@ def item_ingredient_lists(
             "label",
         ).alias("toppings_text")
     )
-    return _null_safe_join(named, lists, COMBO).select(
+    return null_safe_lookup(named, lists, COMBO).select(
         "id",
         "order_id",
         F.concat(F.col("pizza_name"), F.lit(": "), F.col("toppings_text")).alias("ingredient_list"),

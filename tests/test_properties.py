@@ -407,3 +407,22 @@ def test_filters_reach_the_scan(spark, sf0001):
     f = Feeds(spark, sf0001)
     plan = _plan(loyalty.promo_points(f.diner_sales, f.diner_menu, f.diner_members))
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date" in plan
+
+
+def test_lookup_joins_give_the_same_rows_broadcast_or_not(spark):
+    from tavola.operators.lookup import left_lookup, null_safe_lookup
+
+    # Made-up facts with NULL and repeated keys, and a small lookup.
+    facts = spark.createDataFrame(
+        [(1, "a", None), (2, None, None), (3, "b", "x"), (4, None, "x"), (5, "zz", None)],
+        "id long, k string, j string",
+    )
+    lookup = spark.createDataFrame([("a", 10), ("b", 20)], "k string, v int")
+    broadcast = sorted(map(tuple, left_lookup(facts, lookup, "k", "id").collect()), key=repr)
+    shuffled = sorted(map(tuple, left_lookup(facts, lookup, "k", "id", max_rows=0).collect()), key=repr)
+    assert broadcast == shuffled
+    assert {r[0]: r[3] for r in broadcast} == {1: 10, 2: None, 3: 20, 4: None, 5: None}
+    pairs = spark.createDataFrame([("a", None, 1), (None, None, 2), (None, "x", 3)], "k string, j string, w int")
+    b = sorted(map(tuple, null_safe_lookup(facts, pairs, ["k", "j"]).collect()), key=repr)
+    s = sorted(map(tuple, null_safe_lookup(facts, pairs, ["k", "j"], max_rows=0).collect()), key=repr)
+    assert b == s == [(1, "a", None, 1), (2, None, None, 2), (4, None, "x", 3)]
