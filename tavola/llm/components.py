@@ -16,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     now = links.select(low.alias("a"), high.alias("b")).where("a < b").distinct().checkpoint()
+    seen = None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -23,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Now the smaller neighbours of each node: all of them and the node point at the smallest.
         least = large.groupBy("b").agg(F.min("a").alias("least"))
         moved = large.join(least, "b").select(F.explode(F.array("a", "b")).alias("b"), F.col("least").alias("a"))
-        after = moved.select("a", "b").where("a < b").distinct().checkpoint()
-        same = [x.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first() for x in (now, after)]
-        now = after
-        if same[0] == same[1]:
+        now = moved.select("a", "b").where("a < b").distinct().checkpoint()
+        figures = now.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        if figures == seen:
             break
+        seen = figures
     leaders = now.select("a").distinct().select(F.col("a").alias("node"), F.col("a").alias("component"))
     return now.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(leaders)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.llm.jaccard_join import near_duplicate_groups
 from tavola.llm.language_id import document_languages
 from tavola.llm.mixing import mix_sources
 from tavola.llm.quality import document_quality
@@ -41,3 +42,7 @@ def run_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
