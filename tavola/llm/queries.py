@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tavola.llm.decontamination import contaminated_documents, id_digest
 from tavola.llm.jaccard_join import near_duplicate_groups
 from tavola.llm.language_id import document_languages
 from tavola.llm.mixing import mix_sources
@@ -46,3 +48,9 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    found = contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    digest = id_digest(F.col("items")).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
