@@ -11,7 +11,9 @@ from tavola.llm.decontamination import contaminated_documents, id_digest
 from tavola.llm.jaccard_join import near_duplicate_groups
 from tavola.llm.language_id import document_languages
 from tavola.llm.mixing import mix_sources
+from tavola.llm.personal_data import KINDS, personal_spans, spell_spans
 from tavola.llm.quality import document_quality
+from tavola.llm.repeated_passages import repeated_passages
 from tavola.llm.token_counts import token_counts
 from tavola.llm.topk_search import nearest_embeddings
 from tavola.llm.toxicity import document_toxicity
@@ -54,3 +56,15 @@ def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     digest = id_digest(F.col("items")).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data as text, with counts per kind and a digest of those from the strict patterns."""
+    found = personal_spans(read_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(spell_spans(F.col("base")), 256).alias("base_sha256"), spell_spans(F.col("spans")).alias("spans"))
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_passages(read_table(spark, folder, "documents"))
