@@ -5,10 +5,12 @@ position in that order. Two sets that may link differ in fewer shingles than
 they have blocks, so at least one whole block is the same in both; an index of
 block contents finds all such pairs and skips everything else unseen.
 
-Lists of that index can be as long as a group of copies. They are not expanded
-into pairs: the list's most typical set is compared with the others, and a set
-that links to it takes over its group. Only sets that are still in different
-groups are compared further.
+The sets found are then listed under their rarest shingles, with the position of
+each in its set; two positions bound how much the sets can share, and list
+entries that lie too far back are skipped. Lists can be as long as a group of
+copies. They are not expanded into pairs: the list's most typical set is compared
+with the others, and a set that links to it takes over its group. Only sets that
+are still in different groups are compared further.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from tavola.sources.tables import store_for
 #: White space splits words; everything else belongs to them.
 CLASSES = byte_classes(b" \t\n\x0b\x0c\r", rest=1)
 
+#: Places of the table that tells rare shingles from frequent ones.
+COUNT_PLACES = 1 << 18
+
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct shingle hashes; fewer words than ``width`` are one shingle together."""
@@ -108,6 +113,34 @@ def shingle_lists(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("content", "text").mapInArrow(listed, "content long, shingles array<long>")
 
 
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, enough that linked sets share one: (key, content, size, position).
+
+    How rare a shingle is comes from a table of counts of fixed size in which
+    shingles share places. Any order finds all links; a good one keeps lists short.
+    """
+    place = F.expr(f"pmod(key, {COUNT_PLACES})").cast("int").alias("place")
+    met = sets.select(F.explode("shingles").alias("key")).groupBy(place).agg(F.count("*").alias("times")).toPandas()
+    times = np.zeros(COUNT_PLACES, np.int64)
+    times[met["place"]] = met["times"]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("shingles")
+            found = [np.zeros(0, np.int64)]
+            about = [np.zeros((0, 3), np.int64)]
+            for content, low, high in zip(batch.column("content").to_pylist(), column.offsets[:-1], column.offsets[1:], strict=True):
+                shingles = column.values[low.as_py() : high.as_py()].to_numpy()
+                size = len(shingles)
+                first = np.lexsort((shingles, times[shingles % COUNT_PLACES]))[: size - -(-size * percent // 100) + 1]
+                found.append(shingles[first])
+                about.append(np.stack([np.full(len(first), content), np.full(len(first), size), np.arange(len(first))], axis=1))
+            columns = [np.concatenate(found), *np.concatenate(about).T]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "size", "position"])
+
+    return sets.mapInArrow(listed, "key long, content long, size long, position long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("left"))
@@ -128,16 +161,19 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     """
     store = store_for(documents.sparkSession, "near-duplicates")
     signed = store.write("signatures", set_signatures(documents, percent, width))
-    keyed = signed.where("content is not null").select("content", "n_shingles", F.explode("keys").alias("key")).repartition("key")
+    keyed = signed.where("content is not null").select("content", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
-    members = store.write("members", keyed.join(shared, "key").distinct())
+    close = keyed.join(shared, "key").select("content").distinct()
+    one_each = signed.join(close, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    sets = store.write("sets", shingle_lists(documents.select("doc_id", "text").join(one_each, "doc_id").dropDuplicates(["content"]), width))
 
     # The set with the most and the longest lists is the most typical of its group.
-    weight = members.join(members.groupBy("key").agg(F.count("*").alias("many")), "key").groupBy("content").agg(F.sum("many").alias("weight"))
+    listed = store.write("rarest", rarest_shingles(sets, percent))
+    lists = listed.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+    listed = listed.join(lists, "key")
+    weight = listed.groupBy("content").agg(F.sum("many").alias("weight"))
     order = F.row_number().over(W.partitionBy("key").orderBy(F.desc("weight"), "content"))
-    ranked = store.write("ranked", members.join(weight, "content").select("key", "content", "n_shingles", order.alias("rank")))
-    one_each = signed.join(ranked.select("content").distinct(), "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    sets = store.write("sets", shingle_lists(documents.select("doc_id", "text").join(one_each, "doc_id").dropDuplicates(["content"]), width))
+    ranked = store.write("ranked", listed.join(weight, "content").select("key", "content", "size", "position", order.alias("rank")))
 
     links, groups = None, ranked.select("content").distinct().withColumn("component", F.col("content"))
     compared, until = 0, 1
@@ -149,11 +185,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
         if placed.isEmpty():
             break
         hubs = placed.where((F.col("rank") > compared) & (F.col("rank") <= until)).select(
-            "key", *(F.col(c).alias(f"hub_{c}") for c in ("content", "component", "rank", "n_shingles"))
+            "key", *(F.col(c).alias(f"hub_{c}") for c in ("content", "component", "rank", "size", "position"))
         )
-        close = 100 * F.least("n_shingles", "hub_n_shingles") >= percent * F.greatest("n_shingles", "hub_n_shingles")
+        shareable = F.least(F.col("size") - F.col("position"), F.col("hub_size") - F.col("hub_position"))
+        near = (100 + percent) * shareable >= percent * (F.col("size") + F.col("hub_size"))
         apart = (F.col("component") != F.col("hub_component")) & (F.col("rank") > F.col("hub_rank"))
-        pairs = placed.join(hubs, "key").where(close & apart).select(F.col("content").alias("a"), F.col("hub_content").alias("b")).distinct()
+        pairs = placed.join(hubs, "key").where(near & apart).select(F.col("content").alias("a"), F.col("hub_content").alias("b")).distinct()
         found = _linked(pairs, sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
