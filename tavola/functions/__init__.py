@@ -6,6 +6,7 @@ from tavola.functions.text import (
     blank_to_null_trimmed,
     is_blank,
     list_entry_count,
+    listed_numbers,
     parse_id_list,
     parse_km,
     parse_local_timestamp,
@@ -20,6 +21,7 @@ __all__ = [
     "hms_text",
     "is_blank",
     "list_entry_count",
+    "listed_numbers",
     "parse_id_list",
     "parse_km",
     "parse_local_timestamp",

@@ -53,16 +53,19 @@ def list_tokens(c: Column | str) -> Column:
     return F.transform(F.split(_col(c), ","), lambda t: strip_space(t))
 
 
+def listed_numbers(c: Column | str) -> Column:
+    """Whole-number tokens of a comma list as ``array<int>``; NULL entries stand for numbers too large for an int."""
+    numeric = F.filter(list_tokens(c), lambda t: t.rlike(r"^[0-9]+$"))
+    return F.transform(numeric, lambda t: t.try_cast("int"))
+
+
 def parse_id_list(c: Column | str) -> Column:
     """Whole-number tokens of a comma list as ``array<int>``, in list order.
 
     Tokens are trimmed; tokens that are not whole numbers are skipped, as are
     numbers too large for an int. Repeats are kept. NULL gives NULL.
     """
-    numeric = F.filter(list_tokens(c), lambda t: t.rlike(r"^[0-9]+$"))
-    return F.filter(
-        F.transform(numeric, lambda t: t.try_cast("int")), lambda x: x.isNotNull()
-    )
+    return F.filter(listed_numbers(c), lambda x: x.isNotNull())
 
 
 def unparsed_list_tokens(c: Column | str) -> Column:
@@ -87,10 +90,10 @@ def parse_km(c: Column | str) -> Column:
 def parse_minutes(c: Column | str) -> Column:
     """Whole minutes as int from ``25``, ``25 mins``, ``25minutes`` and the like.
 
-    The leading whole number counts, whatever unit word follows it. Blank
-    spellings and other text give NULL.
+    The leading whole number counts, whatever unit follows it (``25 mins.``);
+    a fraction is cut off. Blank spellings and other text give NULL.
     """
-    number = F.regexp_extract(_col(c), r"(?i)^\s*([0-9]+)\s*[a-z]*\s*$", 1)
+    number = F.regexp_extract(_col(c), r"^\s*([0-9]+)(?:\.[0-9]+)?(?![.0-9])[^0-9]*$", 1)
     return number.try_cast("int")
 
 

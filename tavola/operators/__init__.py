@@ -1,7 +1,6 @@
 """Reusable Spark steps shared by the jobs."""
 
 from tavola.operators.dense_ids import with_dense_ids
-from tavola.operators.heavy_hitters import approx_top_values
 from tavola.operators.changelog import ChangeLog
 from tavola.operators.ranking import alphabetical, join_sorted, keep_ties_first, top_one
 from tavola.operators.validation import first_broken_rule, split_by_rules
@@ -9,7 +8,6 @@ from tavola.operators.validation import first_broken_rule, split_by_rules
 __all__ = [
     "ChangeLog",
     "alphabetical",
-    "approx_top_values",
     "first_broken_rule",
     "join_sorted",
     "keep_ties_first",

@@ -5,8 +5,9 @@ partition. Instead the rows are cut into ranges of their leading (integral)
 sort key at approximate quantiles, so each range holds about the same number
 of rows however the key values are spread. Each range is counted, a running
 sum over the small table of range counts gives each range's first id, and ids
-inside a range come from a ``row_number()`` partitioned by range. The range
-table has at most ``max_ranges`` rows, so broadcasting it is safe.
+inside a range come from a ``row_number()`` partitioned by range. The quantiles
+come from a digest of fixed size, so there are at most about ``DIGEST_ACCURACY``
+ranges and broadcasting their table is safe.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Accuracy of the quantile digest that every task sends: its size does not grow with the rows.
+DIGEST_ACCURACY = 10_000
+
 
 def _range_column(
-    df: DataFrame, leading_key: str, rows_per_range: int, max_ranges: int, min_rows_per_range: int
+    df: DataFrame, leading_key: str, rows_per_range: int, min_rows_per_range: int
 ) -> tuple[DataFrame, int]:
     """(``df`` with ``_range``, number of ranges): -1 for a NULL key, else the key's quantile range."""
     n = df.count()
@@ -27,14 +31,13 @@ def _range_column(
     # more rows per range than ``rows_per_range`` (one range is sorted by one task).
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(-(-n // rows_per_range), min(4 * cores, n // min_rows_per_range))
-    ranges = max(1, min(max_ranges, wanted))
+    ranges = max(1, min(DIGEST_ACCURACY, wanted))
     if ranges == 1:
         return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0)), 1
     probabilities = [i / ranges for i in range(1, ranges)]
-    # Cut points only balance the ranges, so a rank error of 5% of one range will do.
-    accuracy = 20 * ranges
+    # Cut points only balance the ranges; whatever their error, no row is lost or counted twice.
     cuts = df.agg(
-        F.percentile_approx(leading_key, probabilities, accuracy).alias("cuts")
+        F.percentile_approx(leading_key, probabilities, DIGEST_ACCURACY).alias("cuts")
     ).first()["cuts"]
     splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
     keyed = df.withColumn("_key_d", F.col(leading_key).cast("double"))
@@ -55,7 +58,6 @@ def with_dense_ids(
     *,
     id_col: str = "id",
     rows_per_range: int = 2_000_000,
-    max_ranges: int = 100_000,
     min_rows_per_range: int = 50_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``order_cols``.
@@ -66,19 +68,19 @@ def with_dense_ids(
     cut keeps the ranges in key order, since the conversion never reverses two
     values.
     """
-    ranged, ranges = _range_column(df, leading_key, rows_per_range, max_ranges, min_rows_per_range)
+    ranged, ranges = _range_column(df, leading_key, rows_per_range, min_rows_per_range)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # The range table is small (at most max_ranges + 1 rows): one task may sum it.
+    # The range table is small (see DIGEST_ACCURACY): one task may sum it.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy("_range").orderBy(*order_cols)
-    # One partition per range (plus NULL keys): hash partitioning would put
-    # several ranges into some tasks. The window reuses this partitioning.
+    # One partition per range (plus NULL keys), dealt by its number: nothing has
+    # to be sampled first, and the window reuses this partitioning.
     return (
         ranged.join(F.broadcast(offsets), "_range")
-        .repartitionByRange(ranges + 1, "_range")
+        .repartitionById(ranges + 1, F.col("_range") + 1)
         .withColumn(id_col, F.col("_offset") + F.row_number().over(within))
         .drop("_range", "_offset")
     )

@@ -347,7 +347,7 @@ def courier_scorecard(
     ratio = F.col("duration") / F.when(F.col("distance") != 0, F.col("distance").cast("double"))
     per_trip = trips.join(order_sizes(items).select("order_id", "order_time"), "order_id", "left")
     trip_measures = per_trip.groupBy("runner_id").agg(
-        F.count_distinct(F.when(is_delivered, F.col("order_id"))).alias("orders_delivered"),
+        F.count_if(is_delivered).alias("orders_delivered"),  # trips hold one row per order
         round_ratio(F.count_if(is_delivered) * 100, F.count(F.lit(1))).alias("delivery_percentage"),
         round_ratio(F.sum(wait), F.count(wait)).alias("avg_pickup_minutes"),
         F.bround(F.avg(F.when(is_delivered, ratio)), 2).alias("avg_pace"),

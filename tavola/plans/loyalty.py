@@ -601,27 +601,25 @@ def menu_item_affinity_lift(sales: DataFrame, menu: DataFrame) -> DataFrame:
     seen together: baskets with both, support (their share of all baskets) and
     lift (baskets with both times all baskets, over baskets with each). All
     counts come from the table of basket shapes, which is small (one row per
-    distinct product set) and is checkpointed once; its total is a window over
-    that small table.
+    distinct product set) and is checkpointed once. Its total, one number, is
+    all that is fetched.
     """
     shapes = basket_shapes(sales, menu).checkpoint(eager=True)
-    with_total = shapes.withColumn("total", F.sum("baskets").over(Window.partitionBy()))
+    total = F.lit(shapes.agg(F.sum("baskets")).first()[0])
     per_product = (
-        with_total.select(F.explode("basket").alias("product_id"), "baskets", "total")
+        shapes.select(F.explode("basket").alias("product_id"), "baskets")
         .groupBy("product_id")
-        .agg(F.sum("baskets").alias("with_product"), F.max("total").alias("total"))
-    )
-    a = per_product.select(
-        F.col("product_id").alias("product_a"), F.col("with_product").alias("with_a"), "total"
+        .agg(F.sum("baskets").alias("with_product"))
     )
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("with_product").alias("with_a"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("with_product").alias("with_b"))
     joined = _pairs_of_shapes(shapes).join(a, "product_a").join(b, "product_b")
     return joined.select(
         "product_a",
         "product_b",
         "baskets",
-        (F.col("baskets") / F.col("total")).alias("support"),
-        (F.col("baskets") * F.col("total") / (F.col("with_a") * F.col("with_b"))).alias("lift"),
+        (F.col("baskets") / total).alias("support"),
+        (F.col("baskets") * total / (F.col("with_a") * F.col("with_b"))).alias("lift"),
     )
 
 

@@ -26,7 +26,6 @@ from tavola.streaming.jobs import clean_trip_columns
 
 # The whole feed is merged as this many disjoint batches (seeded split), every row included.
 BATCHES = 3
-SPLIT_SEED = 11
 
 
 def latest_trip_per_order(records: DataFrame) -> DataFrame:
@@ -73,19 +72,20 @@ def _log_root(spark: SparkSession, job: str, folder: str) -> str:
     return f"{checkpoint_root(spark)}/tavola/merges/{job}-{digest}"
 
 
-def _batches(df: DataFrame, n: int = BATCHES, seed: int = SPLIT_SEED) -> list[DataFrame]:
-    """The whole feed cut into ``n`` disjoint batches that together hold every row."""
-    return df.randomSplit([1.0] * n, seed)
+def _batches(df: DataFrame, key: str, n: int = BATCHES) -> list[DataFrame]:
+    """The whole feed cut into ``n`` disjoint batches by a hash of ``key``; together they hold every row."""
+    number = F.pmod(F.hash(key), F.lit(n))
+    return [df.where(number == i) for i in range(n)]
 
 
 def run_upsert_latest_trips(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feeds(spark, folder).runner_orders
-    return merge_trips(trips_log(spark, _log_root(spark, "trips", folder)), _batches(feed))
+    return merge_trips(trips_log(spark, _log_root(spark, "trips", folder)), _batches(feed, "order_id"))
 
 
 def run_upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feeds(spark, folder).diner_members
-    return merge_members(members_log(spark, _log_root(spark, "members", folder)), _batches(feed))
+    return merge_members(members_log(spark, _log_root(spark, "members", folder)), _batches(feed, "customer_id"))
 
 
 UPSERT_LATEST_TRIPS_SQL = CLEAN_TRIPS_SQL

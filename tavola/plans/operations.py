@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import (
     is_blank,
-    parse_id_list,
+    listed_numbers,
     parse_km,
     parse_local_timestamp,
     parse_minutes,
@@ -83,7 +83,8 @@ def order_feed_quality(orders: DataFrame, names: DataFrame, toppings: DataFrame)
         .distinct()
     )
     unknown_texts = (
-        texts.select("text", F.explode(parse_id_list("text")).alias("topping_id"))
+        texts.select("text", F.explode(listed_numbers("text")).alias("topping_id"))
+        # A number too large for an id is NULL here, matches nothing and so is unknown.
         .join(toppings.select("topping_id"), "topping_id", "left_anti")
         .select("text")
         .distinct()

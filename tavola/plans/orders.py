@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.times import epoch_seconds
-from tavola.operators.heavy_hitters import approx_top_values
 from tavola.plans.cleaning import DELIVERY_CTES_SQL, ITEMS_CTE_SQL, clean_items, clean_trips, delivered
 from tavola.sources.feeds import Feeds
 
@@ -453,17 +452,15 @@ def approx_distinct_customers_per_day(
     rows = customer_orders.where(F.col("order_time").isNotNull()).select(
         F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
     )
-    # One pass: a small sketch per (day, order), then per day the number of
-    # orders and the union of their sketches. The per-day table is tiny and is
-    # read twice below, so it is checkpointed rather than recomputed.
-    per_order = rows.groupBy("order_date", "order_id").agg(
-        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch")
-    )
+    # One pass: the items of an order share its customer, so one row per order,
+    # then one sketch per day. The per-day table is tiny and is read twice
+    # below, so it is checkpointed rather than recomputed.
+    per_order = rows.groupBy("order_date", "order_id").agg(F.min("customer_id").alias("customer_id"))
     estimate = (
         per_order.groupBy("order_date")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("estimate"),
         )
         .checkpoint(eager=True)
     )
@@ -483,10 +480,13 @@ def approx_distinct_customers_per_day(
 
 
 def approx_top_customers(customer_orders: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` customers with the most pizzas, counts within 0.05% of all rows."""
-    return approx_top_values(customer_orders, "customer_id", k).select(
-        "customer_id", F.col("approx_count").alias("pizzas")
-    )
+    """The ``k`` customers with the most pizzas; ties go to the smaller id.
+
+    Counts are exact: each task sums its own rows per customer before the
+    shuffle, so one row per customer and task moves, however busy a customer is.
+    """
+    counts = customer_orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    return counts.agg(F.count(F.lit(1)).alias("pizzas")).orderBy(F.desc("pizzas"), "customer_id").limit(k)
 
 
 # --- jobs over a folder of feeds -----------------------------------------------------------

@@ -14,6 +14,7 @@ from tavola.functions import (
     blank_to_null,
     hms_text,
     list_entry_count,
+    listed_numbers,
     parse_id_list,
     parse_km,
     parse_local_timestamp,
@@ -89,3 +90,12 @@ def test_elapsed_times(spark):
 def test_week_numbers(spark):
     days = [dt.date(2023, 1, 2), dt.date(2023, 1, 8), dt.date(2023, 1, 9), dt.date(2022, 12, 31)]
     assert one_col(spark, days, lambda c: week_number(c, "2023-01-02"), "date") == [1, 1, 2, 0]
+
+
+def test_minutes_with_other_units_and_fractions(spark):
+    values = ["25 mins.", "25.5 mins", "25 min (est)", "mins 25", "25 30", "1.2.3"]
+    assert one_col(spark, values, parse_minutes) == [25, 25, 25, None, None, None]
+
+
+def test_numbers_too_large_for_an_id_are_kept_as_unknown(spark):
+    assert one_col(spark, ["99999999999, 3, x"], listed_numbers) == [[None, 3]]

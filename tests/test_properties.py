@@ -91,6 +91,17 @@ def test_approx_top_customers(spark, sf001):
             assert cid in returned
 
 
+def test_top_customers_are_all_returned_when_equally_busy(spark):
+    made_up = spark.range(5000).selectExpr("id % 1000 AS customer_id")
+    got = orders.approx_top_customers(made_up, 20).collect()
+    assert [(r.customer_id, r.pizzas) for r in got] == [(i, 5) for i in range(20)]
+
+
+def test_affinity_never_gathers_basket_shapes(spark, sf001):
+    plan = loyalty.run_menu_item_affinity_lift(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
 def test_approx_pickup_wait_quantiles(spark, sf001):
     items = cleaning.clean_items(Feeds(spark, sf001).customer_orders)
     trips = cleaning.clean_trips(Feeds(spark, sf001).runner_orders)
@@ -168,6 +179,22 @@ def test_cancellation_model_is_calibrated_on_held_out_orders(spark, sf001):
     assert abs(p.mean() - y.mean()) < 0.02
 
 
+def test_cancellation_model_learns_a_planted_effect(spark):
+    """Made-up orders: those placed from 20:00 on are mostly cancelled, others hardly ever."""
+    made_up = spark.range(3000).selectExpr(
+        "id AS order_id", "id % 500 AS customer_id", "1 AS pizza_id", "'' AS exclusions", "'' AS extras",
+        "timestamp_ntz'2024-03-01 00:00:00' + make_interval(0, 0, 0, int(id / 24), int(id % 24)) AS order_time",
+        "pmod(hash(id), 10) < if(id % 24 >= 20, 9, 1) AS cancelled",
+    )
+    trips = made_up.selectExpr("order_id", "1L AS runner_id", "if(cancelled, 'Customer Cancelled', NULL) AS cancellation")
+    scored = models.cancellation_risk_model(made_up.drop("cancelled"), trips)
+    test = scored.where("split = 'test'").select("cancelled", "p_cancel").toPandas()
+    p, y = test.p_cancel.clip(1e-6, 1 - 1e-6), test.cancelled.astype(float)
+    guess = y.mean()
+    loss = -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()
+    assert loss < 0.8 * -(guess * np.log(guess) + (1 - guess) * np.log(1 - guess))
+
+
 def test_duration_fit_matches_least_squares(spark, sf001):
     trips = cleaning.clean_trips(Feeds(spark, sf001).runner_orders)
     pts = cleaning.delivered(trips).where("distance IS NOT NULL AND duration IS NOT NULL")

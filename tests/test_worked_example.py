@@ -1,4 +1,4 @@
-"""Every report on the worked example, against answers worked out by hand."""
+"""Every report on the worked example, against the results published for these sample rows."""
 
 from __future__ import annotations
 

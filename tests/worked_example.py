@@ -3,8 +3,8 @@
 Loyalty: three customers (A and B join the programme, C never does), three
 products, 15 sales in January and February 2021. Delivery: ten orders in
 January 2020 with four couriers, mixed unit spellings, blank spellings and two
-cancellations. The rows are small enough to work every report out by hand;
-``test_worked_example.py`` holds those hand-worked answers.
+cancellations. These are published sample rows of a SQL exercise;
+``test_worked_example.py`` holds the results published for them.
 """
 
 from __future__ import annotations
