@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.byte_text import TokenHasher, byte_classes, mix, row_sums, text_pieces, tokens
-from tavola.llm.samples import in_fold, labelled_texts
+from tavola.llm.samples import in_fold, labelled_texts, training_passes
 
 #: Weights of the model; n-grams share one when their hashes meet.
 BUCKETS = 1 << 18
@@ -43,10 +43,11 @@ def ngram_features(data: np.ndarray, bounds: np.ndarray, hasher: TokenHasher) ->
     return (both % np.uint64(BUCKETS)).astype(np.int64), first * 2
 
 
-def train(texts: list[str], labels: list[int], passes: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
+def train(texts: list[str], labels: list[int], rate: float = 0.5, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
     """Weights by per-coordinate FTRL updates, one text at a time; the last is the bias.
 
-    The L1 term keeps the weight of an n-gram at zero until enough texts speak for it.
+    Few texts are read more often. The L1 term keeps the weight of an n-gram at
+    zero until enough texts speak for it.
     """
     leaders = np.zeros(BUCKETS + 1)
     squares = np.zeros(BUCKETS + 1)
@@ -62,7 +63,7 @@ def train(texts: list[str], labels: list[int], passes: int = 3, rate: float = 0.
         lead = leaders[at]
         return np.where(np.abs(lead) <= l1, 0.0, (np.sign(lead) * l1 - lead) / (l2 + np.sqrt(squares[at]) / rate))
 
-    for _ in range(passes):
+    for _ in range(training_passes(len(examples))):
         for pick in order.permutation(len(examples)):
             at, values = examples[pick]
             now = weights(at)

@@ -16,6 +16,11 @@ def in_fold(doc_id: Column, folds: int, number: int) -> Column:
     return F.coalesce(fold(doc_id, folds) == number, F.lit(False))
 
 
+def training_passes(texts: int) -> int:
+    """How often to read a training sample: about 32,000 texts in all, 3 to 30 times each."""
+    return max(3, min(30, 32_000 // max(texts, 1)))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """About ``limit`` rows at most, chosen by a hash of ``key``, so that a rerun takes the same ones.
 
