@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.byte_text import TokenHasher, byte_classes, shingle_hashes, text_pieces, tokens
+from tavola.llm.byte_text import TokenHasher, byte_classes, mix, shingle_hashes, text_pieces, tokens
 from tavola.sources.tables import store_for
 
 LEAST_WORDS = 50
@@ -58,6 +58,8 @@ def retained_suffixes(documents: DataFrame, head: int, window: int) -> DataFrame
             for row, words in enumerate(_words(batch, hasher)):
                 heads = shingle_hashes(words, head)
                 at = minimisers(shingle_hashes(words, ANCHOR_WORDS)[: len(heads)], min(window, max(len(heads), 1)))
+                # Where words repeat over and over, one suffix in each stretch of a window speaks for its equals.
+                at = at[np.unique(heads[at] ^ mix((at // window).astype(np.uint64)), return_index=True)[1]]
                 keys.append(heads[at])
                 places.append(at)
                 rows.append(np.full(len(at), row))
