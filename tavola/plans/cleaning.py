@@ -104,6 +104,14 @@ def clean_trips(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def trip_outcomes(runner_orders: DataFrame) -> DataFrame:
+    """(order_id, cancellation) of every dispatch record, re-sent copies included.
+
+    Enough to tell which orders were delivered, without collapsing the copies.
+    """
+    return runner_orders.select("order_id", blank_to_null_trimmed("cancellation").alias("cancellation"))
+
+
 def delivered(trips: DataFrame) -> DataFrame:
     """Trips whose cleaned cancellation is NULL."""
     return trips.where(F.col("cancellation").isNull())

@@ -18,6 +18,7 @@ from tavola.functions.numbers import round_ratio, to_hundredths
 from tavola.functions.times import epoch_seconds, from_epoch_seconds, week_number, whole_minutes
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
+    VALIDATED_RATINGS_STRICT_SQL,
     clean_items,
     clean_trips,
     delivered,
@@ -27,6 +28,8 @@ from tavola.plans.orders import order_sizes
 from tavola.plans.sql_text import hundredths_sql, round_ratio_sql, whole_minutes_sql
 from tavola.sources.feeds import Feeds
 
+# A word of a comment: letters and digits of any script, with their combining marks.
+COMMENT_WORD = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
 SIGNUP_ORIGIN = "2023-01-02"  # day 0 of sign-up week 1
 AUDIT_SAMPLE_SIZE = 5  # orders drawn per courier for the audit
 AUDIT_SEED = 20240101  # default seed of the audit draw
@@ -713,6 +716,33 @@ def run_courier_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return courier_rating_trend(accepted, _items(spark, folder))
 
 
+def rating_comment_words(accepted_ratings: DataFrame) -> DataFrame:
+    """Each word of the rating comments, with the ratings whose comment has it and their mean.
+
+    A word counts once per comment. Words are lower-cased but keep their accents.
+    """
+    found = F.regexp_extract_all("comments", F.lit(COMMENT_WORD), F.lit(0))
+    words = F.array_distinct(F.transform(found, lambda w: F.lower(w)))
+    return (
+        accepted_ratings.select(F.explode(words).alias("word"), "rating")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+    )
+
+
+RATING_COMMENT_WORDS_SQL = f"""
+WITH a AS ({VALIDATED_RATINGS_STRICT_SQL}),
+w AS (SELECT unnest(list_distinct(list_transform(regexp_extract_all(comments, '{COMMENT_WORD}'), lambda x: lower(x)))) AS word,
+             rating FROM a WHERE comments IS NOT NULL)
+SELECT word, count(*) AS ratings, avg(rating) AS avg_rating FROM w GROUP BY word
+"""
+
+
+def run_rating_comment_words(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _ = validate_ratings(Feeds(spark, folder).runner_ratings, strict=True)
+    return rating_comment_words(accepted)
+
+
 
 COURIER_SHIFT_COVERAGE_SQL = f"""{DELIVERY_CTES_SQL}, {_ON_ROAD_SQL.strip()},
 load AS (SELECT dayname(hour_start) AS day_of_week, CAST(hour(hour_start) AS INTEGER) AS hour_of_day,

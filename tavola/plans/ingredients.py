@@ -1,12 +1,12 @@
-"""Ingredient reports: decoded lists, labels, per-item ingredient lists and usage.
+"""Ingredient reports: decoded lists, labels, per-item ingredient lists, usage and topping cost.
 
-An item's ingredients depend only on (pizza_id, exclusions, extras), and the
-number of distinct such combinations is tiny next to the number of items. So
-the topping arithmetic runs once per distinct combination (or per distinct list
-text), and items are joined back to that small table on the combination key,
-null-safely. Counting reports first count items per combination (partial
-aggregation before the shuffle) and then weight each combination's toppings by
-its count, so no item row is ever exploded into topping rows.
+The topping catalogue has a fixed, small number of rows. It travels with each
+pizza of the catalogue as a map, so an item's lists are decoded within the
+item's own row, with array functions: list texts are never join keys, and the
+commonest ones (most items have no changes) weigh on no single task. Counting
+reports first count items per combination of (pizza_id, exclusions, extras),
+with partial aggregation before the shuffle, and then weight each combination's
+toppings by its count.
 
 Topping lists are parsed as comma lists of whole numbers; ids missing from the
 topping catalogue are ignored, and a list names an id once however often it
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import parse_id_list
 from tavola.functions.times import week_start_monday
-from tavola.operators.lookup import left_lookup, null_safe_lookup
 from tavola.operators.ranking import alphabetical, join_sorted, top_one
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
@@ -28,7 +27,7 @@ from tavola.plans.cleaning import (
     ITEMS_WITH_IDS_CTE_SQL,
     clean_items,
     clean_order_items,
-    clean_trips,
+    trip_outcomes,
 )
 from tavola.plans.orders import delivered_items
 from tavola.plans.sql_text import id_list_sql
@@ -47,60 +46,36 @@ def _weighted(ids: Column, weight: int) -> Column:
     return F.transform(ids, lambda t: F.struct(t.alias("topping_id"), F.lit(weight).alias("w")))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; keeps the left key columns."""
-    lft, rgt = left.alias("_l"), right.alias("_r")
-    cond = None
-    for k in keys:
-        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
-        cond = c if cond is None else cond & c
-    return lft.join(rgt, cond).select(
-        *[F.col(f"_l.{c}") for c in left.columns],
-        *[F.col(f"_r.{c}") for c in right.columns if c not in keys],
-    )
+def _with_topping_names(pizzas: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Catalogue rows with ``topping_names`` on each: a map from every topping id to its name."""
+    entries = F.collect_list(F.struct("topping_id", "topping_name"))
+    return pizzas.withColumn("topping_names", toppings.agg(F.map_from_entries(entries)).scalar())
 
 
-# --- decoding lists ------------------------------------------------------------------------
+def _known_names(ids: Column) -> Column:
+    """The names of those ids that the catalogue row's ``topping_names`` has."""
+    return F.array_compact(F.transform(ids, lambda t: F.col("topping_names")[t]))
 
 
-def decode_lists(texts: DataFrame, toppings: DataFrame) -> DataFrame:
-    """(text, names): each distinct known id of a list text as its name, in id order."""
-    ids = texts.select("text", F.explode(_ids("text")).alias("topping_id"))
-    named = ids.join(toppings, "topping_id")
-    return named.groupBy("text").agg(
-        join_sorted(F.collect_list(F.struct("topping_id", "topping_name")), "topping_name").alias(
-            "names"
-        )
-    )
+def _listed(names: Column) -> Column:
+    return F.when(F.size(names) > 0, F.array_join(names, ", "))
 
 
-def decoded_order_items(
-    items: DataFrame, names: DataFrame, toppings: DataFrame, lists_from: DataFrame | None = None
-) -> DataFrame:
+# --- decoding lists ------------------------------------------------------------------------
+
+
+def decoded_order_items(items: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Items with pizza and topping ids replaced by names; items of unknown pizzas are dropped.
 
-    The distinct list texts are read from ``lists_from`` (default ``items``); pass
-    the cleaned rows without ids so the id numbering is not computed twice.
+    A list's names are in topping id order; NULL when it names no known topping.
     """
-    source = items if lists_from is None else lists_from
-    texts = (
-        source.select(F.explode(F.array("exclusions", "extras")).alias("text"))
-        .where(F.col("text").isNotNull())
-        .distinct()
-    )
-    decoded = decode_lists(texts, toppings).checkpoint(eager=True)
-    excl = decoded.select(F.col("text").alias("exclusions"), F.col("names").alias("excl_names"))
-    extra = decoded.select(F.col("text").alias("extras"), F.col("names").alias("extra_names"))
-    named = items.join(names, "pizza_id")
-    with_excl = left_lookup(named, excl, "exclusions", "id")
-    return left_lookup(with_excl, extra, "extras", "id").select(
+    return items.join(_with_topping_names(names, toppings), "pizza_id").select(
         "id",
         "order_id",
         "customer_id",
         "pizza_name",
         "order_time",
-        F.col("excl_names").alias("exclusions"),
-        F.col("extra_names").alias("extras"),
+        *(_listed(_known_names(F.array_sort(_ids(c)))).alias(c) for c in ("exclusions", "extras")),
     )
 
 
@@ -218,92 +193,55 @@ MOST_COMMON_EXTRA_SQL = _most_common_sql("extras", "most_common_extra")
 MOST_COMMON_EXCLUSION_SQL = _most_common_sql("exclusions", "most_common_exclusion")
 
 
-# --- per-combination topping arithmetic ----------------------------------------------------
+# --- topping arithmetic --------------------------------------------------------------------
 
 
-def _combinations(items: DataFrame, names: DataFrame) -> DataFrame:
-    """Distinct combinations of items of known pizzas (a small table, read from items alone)."""
-    return items.join(names.select("pizza_id"), "pizza_id", "left_semi").select(*COMBO).distinct()
+def topping_portions() -> tuple[Column, Column]:
+    """Ids of the toppings that go on once and twice, from ``recipe_ids``, ``extras`` and ``exclusions``.
 
-
-def combination_nets(combos: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Net count of each known topping per combination: recipe +1, extra +1, exclusion -1.
-
-    Each list counts an id once. Returns the combination key, topping_id,
-    topping_name and net (which may be 0 or negative).
+    The recipe and the extras give a portion each, an exclusion takes one away.
     """
-    recipe_ids = recipes.select("pizza_id", _ids("toppings").alias("recipe_ids"))
-    with_recipe = combos.join(recipe_ids, "pizza_id", "left")
-    weighted = F.concat(
-        _weighted(F.coalesce("recipe_ids", F.array().cast("array<int>")), 1),
-        _weighted(_ids("extras"), 1),
-        _weighted(_ids("exclusions"), -1),
-    )
-    pairs = with_recipe.select(*COMBO, F.explode(weighted).alias("tw")).select(
-        *COMBO, F.col("tw.topping_id").alias("topping_id"), F.col("tw.w").alias("w")
-    )
-    return (
-        pairs.join(toppings, "topping_id")
-        .groupBy(*COMBO, "topping_id", "topping_name")
-        .agg(F.sum("w").cast("bigint").alias("net"))
-    )
+    recipe, extras, exclusions = _recipe_ids(), _ids("extras"), _ids("exclusions")
+    both = F.array_intersect(recipe, extras)
+    twice = F.array_except(both, exclusions)
+    some = F.array_union(F.array_except(F.array_union(recipe, extras), exclusions), both)
+    return F.array_except(some, twice), twice
 
 
-def combination_pairs(combos: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Distinct (topping, weight) pairs per combination: +1 for recipe or extra, -1 for exclusion."""
-    recipe_ids = recipes.select("pizza_id", _ids("toppings").alias("recipe_ids"))
-    with_recipe = combos.join(recipe_ids, "pizza_id", "left")
-    plus = F.array_distinct(
-        F.concat(F.coalesce("recipe_ids", F.array().cast("array<int>")), _ids("extras"))
-    )
-    weighted = F.concat(_weighted(plus, 1), _weighted(_ids("exclusions"), -1))
-    return (
-        with_recipe.select(*COMBO, F.explode(weighted).alias("tw"))
-        .select(*COMBO, F.col("tw.topping_id").alias("topping_id"), F.col("tw.w").alias("w"))
-        .join(toppings, "topping_id")
-    )
+def _recipe_ids() -> Column:
+    return F.coalesce("recipe_ids", F.array().cast("array<int>"))
 
 
-def _ingredient_label(net: Column, name: Column) -> Column:
-    return F.when(net > 1, F.concat(net.cast("string"), F.lit("x"), name)).otherwise(name)
+def with_recipe(rows: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Rows with the recipe of their pizza as ``recipe_ids``, NULL for pizzas without one."""
+    return rows.join(recipes.select("pizza_id", _ids("toppings").alias("recipe_ids")), "pizza_id", "left")
 
 
 def item_ingredient_lists(
-    items: DataFrame,
-    names: DataFrame,
-    recipes: DataFrame,
-    toppings: DataFrame,
-    combos_from: DataFrame | None = None,
+    items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Each item's remaining toppings, alphabetical, with ``2x`` before doubled ones.
 
-    The distinct combinations are read from ``combos_from`` (default ``items``);
-    pass the cleaned rows without ids so the id numbering is not computed twice.
+    Items without any topping left are dropped.
     """
-    named = items.join(names, "pizza_id")
-    combos = _combinations(items if combos_from is None else combos_from, names)
-    nets = combination_nets(combos, recipes, toppings).where(F.col("net") > 0)
-    name = F.col("topping_name")
-    lists = nets.groupBy(*COMBO).agg(
-        join_sorted(
-            F.collect_list(
-                F.struct(
-                    F.lower(name).alias("k1"),
-                    name.alias("k2"),
-                    _ingredient_label(F.col("net"), name).alias("label"),
-                )
-            ),
-            "label",
-        ).alias("toppings_text")
-    )
-    return null_safe_lookup(named, lists, COMBO).select(
-        "id",
-        "order_id",
-        F.concat(F.col("pizza_name"), F.lit(": "), F.col("toppings_text")).alias("ingredient_list"),
+    pizzas = _with_topping_names(with_recipe(names, recipes), toppings)
+    once, twice = topping_portions()
+
+    def labelled(ids: Column, prefix: str) -> Column:
+        return F.transform(
+            _known_names(ids),
+            lambda n: F.struct(F.lower(n).alias("k1"), n.alias("k2"), F.concat(F.lit(prefix), n).alias("label")),
+        )
+
+    labels = join_sorted(F.concat(labelled(once, ""), labelled(twice, "2x")), "label")
+    text = F.concat("pizza_name", F.lit(": "), labels)
+    # Exploding a list of one drops NULL texts; a filter would have every text built twice.
+    return items.join(pizzas, "pizza_id").select(
+        "id", "order_id", F.explode(F.array_compact(F.array(text))).alias("ingredient_list")
     )
 
 
-def _per_item_weights_sql(source: str) -> str:
+def per_item_weights_sql(source: str) -> str:
     """Rows (rid, topping_id, w, src) for the items of ``source`` (which has rid)."""
     return f"""
     SELECT d.rid, unnest({id_list_sql('r.toppings')}) AS topping_id, 1 AS w, 'r' AS src
@@ -315,7 +253,7 @@ def _per_item_weights_sql(source: str) -> str:
 ITEM_INGREDIENT_LISTS_SQL = f"""WITH {ITEMS_CTE_SQL},
 {ITEMS_WITH_IDS_CTE_SQL},
 d AS (SELECT i.id AS rid, i.*, n.pizza_name FROM items_id i JOIN pizza_names n USING (pizza_id)),
-w AS (SELECT DISTINCT * FROM ({_per_item_weights_sql('d')})),
+w AS (SELECT DISTINCT * FROM ({per_item_weights_sql('d')})),
 nets AS (SELECT rid, tp.topping_id, tp.topping_name, sum(w) AS net
          FROM w JOIN pizza_toppings tp USING (topping_id) GROUP BY 1, 2, 3 HAVING sum(w) > 0),
 lists AS (SELECT rid, string_agg(CASE WHEN net > 1 THEN net || 'x' || topping_name
@@ -335,17 +273,30 @@ def _delivered_combo_counts(
     return known.groupBy(*extra_keys, *COMBO).agg(F.count(F.lit(1)).alias("items"))
 
 
+def _used(counts: DataFrame, weighted: Column, toppings: DataFrame, keys: list[str]) -> DataFrame:
+    """Items times weight, summed per known topping and ``keys``."""
+    return (
+        counts.select(*keys, "items", F.inline(weighted))
+        .join(toppings, "topping_id")
+        .groupBy(*keys, "topping_name")
+        .agg(F.sum(F.col("w") * F.col("items")).cast("bigint").alias("num_used"))
+    )
+
+
+def _portions_used(counts: DataFrame, recipes: DataFrame, toppings: DataFrame, keys: list[str]) -> DataFrame:
+    once, twice = topping_portions()
+    weighted = F.concat(_weighted(once, 1), _weighted(twice, 2))
+    return _used(with_recipe(counts, recipes), weighted, toppings, keys)
+
+
 def ingredient_usage(
     items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, trips: DataFrame
 ) -> DataFrame:
     """Net topping use over delivered items, each item giving distinct (topping, ±1) pairs."""
     counts = _delivered_combo_counts(items, names, trips)
-    pairs = combination_pairs(_combinations(items, names), recipes, toppings)
-    return (
-        _null_safe_join(counts, pairs, COMBO)
-        .groupBy("topping_name")
-        .agg(F.sum(F.col("w") * F.col("items")).cast("bigint").alias("num_used"))
-    )
+    named = F.array_union(_recipe_ids(), _ids("extras"))
+    weighted = F.concat(_weighted(named, 1), _weighted(_ids("exclusions"), -1))
+    return _used(with_recipe(counts, recipes), weighted, toppings, [])
 
 
 _DELIVERED_KNOWN_SQL = """
@@ -354,7 +305,7 @@ d AS (SELECT row_number() OVER () AS rid, i.* FROM items i
         AND i.order_id IN (SELECT order_id FROM trips WHERE cancellation IS NULL))"""
 
 INGREDIENT_USAGE_SQL = f"""{DELIVERY_CTES_SQL}, {_DELIVERED_KNOWN_SQL.strip()},
-p AS (SELECT DISTINCT rid, topping_id, w FROM ({_per_item_weights_sql('d')}))
+p AS (SELECT DISTINCT rid, topping_id, w FROM ({per_item_weights_sql('d')}))
 SELECT tp.topping_name, CAST(sum(w) AS BIGINT) AS num_used
 FROM p JOIN pizza_toppings tp USING (topping_id) GROUP BY tp.topping_name
 """
@@ -363,18 +314,12 @@ FROM p JOIN pizza_toppings tp USING (topping_id) GROUP BY tp.topping_name
 def ingredient_usage_multiset(
     items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, trips: DataFrame
 ) -> DataFrame:
-    """Topping use over delivered items, summing each item's positive nets (doubled counts 2)."""
-    counts = _delivered_combo_counts(items, names, trips)
-    nets = combination_nets(_combinations(items, names), recipes, toppings).where(F.col("net") > 0)
-    return (
-        _null_safe_join(counts, nets, COMBO)
-        .groupBy("topping_name")
-        .agg(F.sum(F.col("net") * F.col("items")).cast("bigint").alias("num_used"))
-    )
+    """Topping use over delivered items, summing each item's portions (doubled counts 2)."""
+    return _portions_used(_delivered_combo_counts(items, names, trips), recipes, toppings, [])
 
 
 INGREDIENT_USAGE_MULTISET_SQL = f"""{DELIVERY_CTES_SQL}, {_DELIVERED_KNOWN_SQL.strip()},
-w AS (SELECT DISTINCT * FROM ({_per_item_weights_sql('d')})),
+w AS (SELECT DISTINCT * FROM ({per_item_weights_sql('d')})),
 nets AS (SELECT rid, topping_id, sum(w) AS net FROM w GROUP BY 1, 2)
 SELECT tp.topping_name, CAST(sum(net) AS BIGINT) AS num_used
 FROM nets JOIN pizza_toppings tp USING (topping_id) WHERE net > 0 GROUP BY tp.topping_name
@@ -384,24 +329,14 @@ FROM nets JOIN pizza_toppings tp USING (topping_id) WHERE net > 0 GROUP BY tp.to
 def weekly_ingredient_demand(
     items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, trips: DataFrame
 ) -> DataFrame:
-    """Positive topping nets of delivered items per week starting Monday."""
-    timed = items.where(F.col("order_time").isNotNull())
-    counts = _delivered_combo_counts(
-        timed, names, trips, [week_start_monday(F.col("order_time")).alias("week_start")]
-    )
-    nets = combination_nets(_combinations(timed, names), recipes, toppings).where(
-        F.col("net") > 0
-    )
-    return (
-        _null_safe_join(counts, nets, COMBO)
-        .groupBy("week_start", "topping_name")
-        .agg(F.sum(F.col("net") * F.col("items")).cast("bigint").alias("num_used"))
-        .where(F.col("num_used") > 0)
-    )
+    """Portions of each topping on delivered items per week starting Monday."""
+    week = week_start_monday(F.col("order_time")).alias("week_start")
+    counts = _delivered_combo_counts(items.where(F.col("order_time").isNotNull()), names, trips, [week])
+    return _portions_used(counts, recipes, toppings, ["week_start"])
 
 
 WEEKLY_INGREDIENT_DEMAND_SQL = f"""{DELIVERY_CTES_SQL}, {_DELIVERED_KNOWN_SQL.strip()},
-w AS (SELECT DISTINCT * FROM ({_per_item_weights_sql('d')})),
+w AS (SELECT DISTINCT * FROM ({per_item_weights_sql('d')})),
 nets AS (SELECT rid, topping_id, sum(w) AS net FROM w GROUP BY 1, 2)
 SELECT CAST(date_trunc('week', d.order_time) AS DATE) AS week_start, tp.topping_name,
        CAST(sum(net) AS BIGINT) AS num_used
@@ -428,23 +363,19 @@ def _items_with_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_trips(Feeds(spark, folder).runner_orders)
+    return trip_outcomes(Feeds(spark, folder).runner_orders)
 
 
 def run_decoded_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the items and keep them as the ``decoded_items`` table for later steps."""
     names, _, toppings = _catalogue(spark, folder)
-    decoded = decoded_order_items(
-        _items_with_ids(spark, folder), names, toppings, lists_from=_items(spark, folder)
-    )
+    decoded = decoded_order_items(_items_with_ids(spark, folder), names, toppings)
     return store_for(spark).write("decoded_items", decoded)
 
 
 def run_order_item_labels(spark: SparkSession, folder: str) -> DataFrame:
     names, _, toppings = _catalogue(spark, folder)
-    decoded = decoded_order_items(
-        _items_with_ids(spark, folder), names, toppings, lists_from=_items(spark, folder)
-    )
+    decoded = decoded_order_items(_items_with_ids(spark, folder), names, toppings)
     return order_item_labels(decoded)
 
 
@@ -465,9 +396,7 @@ def run_most_common_exclusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_item_ingredient_lists(spark: SparkSession, folder: str) -> DataFrame:
     names, recipes, toppings = _catalogue(spark, folder)
-    return item_ingredient_lists(
-        _items_with_ids(spark, folder), names, recipes, toppings, combos_from=_items(spark, folder)
-    )
+    return item_ingredient_lists(_items_with_ids(spark, folder), names, recipes, toppings)
 
 
 def run_ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:

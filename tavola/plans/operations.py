@@ -15,7 +15,7 @@ any point produces the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import (
@@ -26,12 +26,17 @@ from tavola.functions.text import (
     parse_minutes,
     unparsed_list_tokens,
 )
+from tavola.functions.times import whole_minutes
 from tavola.plans.cleaning import (
+    DELIVERY_CTES_SQL,
     VALIDATED_RATINGS_SQL,
+    clean_items,
     clean_order_items,
     clean_trips,
+    delivered,
     validate_ratings,
 )
+from tavola.plans.orders import order_sizes
 from tavola.plans.pricing import DELIVERY_SUMMARY_SQL, delivery_summary
 from tavola.plans.sql_text import id_list_sql
 from tavola.sources.feeds import Feeds
@@ -259,6 +264,107 @@ UNION ALL SELECT 'delivery_summary', CAST(count(*) AS BIGINT) FROM ({DELIVERY_SU
 """
 
 
+# --- late dispatch records -----------------------------------------------------------------
+
+
+def late_dispatch_records(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per day of arrival: dispatch records, those sent again, and those out of pickup order.
+
+    A record is late when one that arrived earlier has a later pickup. What has
+    been picked up so far is followed per day, and within a day per load, so no
+    window sees more than the days of the feed or the loads of one day.
+    """
+    day = F.to_date("arrived_at").alias("arrival_date")
+    records = arrivals.join(trips.select("order_id", "pickup_time"), "order_id", "left")
+    loads = records.groupBy(day, "arrived_at").agg(F.max("pickup_time").alias("latest"), F.count(F.lit(1)).alias("records"))
+    days = loads.groupBy("arrival_date").agg(F.max("latest").alias("latest"), F.sum("records").alias("records"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("before_day", F.max("latest").over(before.orderBy("arrival_date")))
+    in_day = before.partitionBy("arrival_date").orderBy("arrived_at")
+    loads = loads.join(days.select("arrival_date", "before_day"), "arrival_date").select(
+        "arrived_at", F.greatest("before_day", F.max("latest").over(in_day)).alias("before")
+    )
+    firsts = records.groupBy("order_id").agg(F.min("arrived_at").alias("arrived_at"), F.max("pickup_time").alias("pickup_time"))
+    late = F.col("before") > F.col("pickup_time")
+    per_day = firsts.join(loads, "arrived_at").groupBy(day).agg(
+        F.count(F.lit(1)).alias("firsts"),
+        F.count_if(late).cast("bigint").alias("late"),
+        F.max(F.when(late, whole_minutes(F.col("pickup_time"), F.col("before")))).alias("max_minutes_late"),
+    )
+    return days.join(per_day, "arrival_date", "left").select(
+        "arrival_date",
+        "records",
+        (F.col("records") - F.coalesce("firsts", F.lit(0))).alias("resent"),
+        F.coalesce("late", F.lit(0)).alias("late"),
+        "max_minutes_late",
+    )
+
+
+LATE_DISPATCH_RECORDS_SQL = f"""{DELIVERY_CTES_SQL},
+r AS (SELECT a.*, t.pickup_time,
+             row_number() OVER (PARTITION BY a.order_id ORDER BY arrived_at) > 1 AS again,
+             max(t.pickup_time) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING
+                                      AND INTERVAL 1 MICROSECOND PRECEDING) AS before
+      FROM dispatch_arrivals a LEFT JOIN trips t USING (order_id))
+SELECT CAST(arrived_at AS DATE) AS arrival_date, count(*) AS records,
+       count(*) FILTER (WHERE again) AS resent,
+       count(*) FILTER (WHERE NOT again AND before > pickup_time) AS late,
+       max((epoch_us(before) - epoch_us(pickup_time)) // 60000000)
+           FILTER (WHERE NOT again AND before > pickup_time) AS max_minutes_late
+FROM r GROUP BY 1
+"""
+
+
+# --- kitchen backlog -----------------------------------------------------------------------
+
+
+def kitchen_backlog(items: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per day, the most orders that waited for pickup at one moment, and when that was first so.
+
+    An order waits from its order time until just before its pickup. Changes are
+    summed per moment first; the running number is kept per hour, on top of what
+    the hours before left over, so a busy day is not one task's work.
+    """
+    picked = delivered(trips).select("order_id", "pickup_time")
+    waits = order_sizes(items).join(picked, "order_id").where("pickup_time > order_time")
+    last_moment = F.col("pickup_time") - F.expr("INTERVAL '0.000001' SECOND")
+    days = F.sequence(F.to_date("order_time"), F.to_date(last_moment), F.expr("INTERVAL 1 DAY"))
+    per_day = waits.select("order_time", "pickup_time", F.explode(days).alias("day"))
+    starts = F.greatest("order_time", F.col("day").cast("timestamp_ntz"))
+    placed = F.struct(starts.alias("at"), F.lit(1).alias("change"))
+    fetched = F.struct(F.col("pickup_time").alias("at"), F.lit(-1).alias("change"))
+    changes = per_day.select("day", F.inline(F.array(placed, fetched))).where(F.to_date("at") == F.col("day"))
+    moments = changes.groupBy("day", F.hour("at").alias("hour"), "at").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("day", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    moments = moments.withColumn("in_hour", F.sum("change").over(so_far))
+    hours = moments.groupBy("day", "hour").agg(
+        F.sum("change").alias("left"), F.max("in_hour").alias("peak"), F.min_by("at", F.struct(-F.col("in_hour"), "at")).alias("at")
+    )
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.col("peak") + F.coalesce(F.sum("left").over(earlier), F.lit(0))
+    return (
+        hours.select("day", "at", peak.alias("peak"))
+        .groupBy("day")
+        .agg(F.max("peak").alias("peak_orders"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_time"))
+    )
+
+
+KITCHEN_BACKLOG_SQL = f"""{DELIVERY_CTES_SQL},
+o AS (SELECT order_id, min(order_time) AS order_time FROM items GROUP BY order_id),
+w AS (SELECT order_time, pickup_time FROM o JOIN trips USING (order_id)
+      WHERE cancellation IS NULL AND pickup_time > order_time),
+d AS (SELECT unnest(generate_series(date_trunc('day', order_time),
+                                    pickup_time - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day, * FROM w),
+e AS (SELECT day, greatest(day, order_time) AS moment, 1 AS change FROM d
+      UNION ALL SELECT day, pickup_time, -1 FROM d),
+r AS (SELECT day, moment, sum(sum(change)) OVER (PARTITION BY day ORDER BY moment) AS waiting
+      FROM e GROUP BY day, moment)
+SELECT CAST(day AS DATE) AS day, CAST(max(waiting) AS BIGINT) AS peak_orders,
+       arg_min(moment, (-waiting, moment)) AS peak_time
+FROM r GROUP BY day
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -271,3 +377,13 @@ def run_raw_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_refresh_delivery_marts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_delivery_marts(spark, folder, store_for(spark, "marts"))
+
+
+def run_late_dispatch_records(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return late_dispatch_records(f.dispatch_arrivals, clean_trips(f.runner_orders))
+
+
+def run_kitchen_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return kitchen_backlog(clean_items(f.customer_orders), clean_trips(f.runner_orders))

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.times import epoch_seconds
-from tavola.plans.cleaning import DELIVERY_CTES_SQL, ITEMS_CTE_SQL, clean_items, clean_trips, delivered
+from tavola.plans.cleaning import (
+    DELIVERY_CTES_SQL,
+    ITEMS_CTE_SQL,
+    clean_items,
+    clean_trips,
+    delivered,
+    trip_outcomes,
+)
 from tavola.sources.feeds import Feeds
 
 PIVOT_PIZZA_IDS = (1, 2, 3, 4, 5)  # one count column per pizza id
@@ -489,6 +496,45 @@ def approx_top_customers(customer_orders: DataFrame, k: int = 20) -> DataFrame:
     return counts.agg(F.count(F.lit(1)).alias("pizzas")).orderBy(F.desc("pizzas"), "customer_id").limit(k)
 
 
+# --- retention -----------------------------------------------------------------------------
+
+
+def customer_retention_cohorts(items: DataFrame) -> DataFrame:
+    """Share of each month's new customers who order again in each later month.
+
+    A customer belongs to the calendar month of their first order. Orders are
+    first reduced to one row per customer and month, so a busy account weighs
+    no more than any other. Items without an order time are left out.
+    """
+    timed = items.where(F.col("order_time").isNotNull())
+    month = F.trunc(F.col("order_time").cast("date"), "month")
+    active = timed.groupBy("customer_id", month.alias("month")).agg(F.lit(1).alias("seen"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = F.year("month") * 12 + F.month("month")
+    since = number - (F.year("cohort_month") * 12 + F.month("cohort_month"))
+    counted = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # Everyone of a cohort is active in month 0, the largest count of all.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {ITEMS_CTE_SQL},
+c AS (SELECT customer_id, date_trunc('month', min(order_time)) AS cohort FROM items
+      WHERE order_time IS NOT NULL GROUP BY customer_id),
+n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort, order_time) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention
+FROM items JOIN c USING (customer_id) JOIN n USING (cohort)
+WHERE order_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -500,6 +546,10 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return clean_trips(Feeds(spark, folder).runner_orders)
 
 
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_outcomes(Feeds(spark, folder).runner_orders)
+
+
 def run_items_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return items_ordered(_items(spark, folder))
 
@@ -518,7 +568,7 @@ def run_items_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_items_by_product_delivered(spark: SparkSession, folder: str) -> DataFrame:
     return items_by_product(
-        _items(spark, folder), Feeds(spark, folder).pizza_names, _trips(spark, folder)
+        _items(spark, folder), Feeds(spark, folder).pizza_names, _outcomes(spark, folder)
     )
 
 
@@ -527,15 +577,15 @@ def run_customer_product_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_largest_delivered_order(spark: SparkSession, folder: str) -> DataFrame:
-    return largest_delivered_order(_items(spark, folder), _trips(spark, folder))
+    return largest_delivered_order(_items(spark, folder), _outcomes(spark, folder))
 
 
 def run_customer_change_split(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_change_split(_items(spark, folder), _trips(spark, folder))
+    return customer_change_split(_items(spark, folder), _outcomes(spark, folder))
 
 
 def run_items_with_both_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return items_with_both_changes(_items(spark, folder), _trips(spark, folder))
+    return items_with_both_changes(_items(spark, folder), _outcomes(spark, folder))
 
 
 def run_hourly_item_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,6 +596,10 @@ def run_weekday_order_volume(spark: SparkSession, folder: str) -> DataFrame:
     return weekday_order_volume(_items(spark, folder))
 
 
+def run_customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_retention_cohorts(_items(spark, folder))
+
+
 def run_repeat_order_customers(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_order_customers(_items(spark, folder))
 

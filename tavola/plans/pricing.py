@@ -17,11 +17,15 @@ from tavola.functions.times import hms_text
 from tavola.plans.cleaning import (
     DELIVERY_CTES_SQL,
     ITEMS_CTE_SQL,
+    ITEMS_WITH_IDS_CTE_SQL,
     clean_items,
+    clean_order_items,
     clean_trips,
     delivered,
+    trip_outcomes,
     validate_ratings,
 )
+from tavola.plans.ingredients import per_item_weights_sql, topping_portions, with_recipe
 from tavola.plans.orders import delivered_items, order_sizes
 from tavola.plans.sql_text import hundredths_sql, round_ratio_sql
 from tavola.sources.feeds import Feeds
@@ -346,6 +350,72 @@ WHERE t.cancellation IS NULL
 """
 
 
+# --- topping cost --------------------------------------------------------------------------
+
+
+def topping_cost_of_goods(
+    items: DataFrame,
+    names: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    costs: DataFrame,
+    trips: DataFrame,
+    prices: Mapping[int, int] = LIST_PRICES,
+) -> DataFrame:
+    """What the toppings of each delivered pizza cost, and what its list price leaves.
+
+    Portions without a known cost add nothing and are counted. The price list is
+    small and travels with each pizza of the catalogue as a map, so every item is
+    costed within its own row.
+    """
+    known_costs = toppings.select("topping_id").join(costs, "topping_id", "left")
+    entries = F.collect_list(F.struct(F.col("topping_id").cast("int"), F.col("cost_cents").cast("bigint")))
+    pizzas = with_recipe(names, recipes).withColumn("costs", known_costs.agg(F.map_from_entries(entries)).scalar())
+    once, twice = topping_portions()
+    known = F.array_intersect(F.concat(once, twice), F.map_keys("costs"))
+    doubled = F.array_intersect(twice, F.map_keys("costs"))
+    cents = F.transform(F.concat(known, doubled), lambda t: F.col("costs")[t])
+    costed = delivered_items(items, trips).join(pizzas, "pizza_id").select(
+        "id", "order_id", "pizza_name", price_of(F.col("pizza_id"), prices).cast("bigint").alias("price"), cents.alias("cents")
+    )
+    total = F.aggregate("cents", F.lit(0).cast("bigint"), lambda sum_, c: sum_ + F.coalesce(c, F.lit(0)))
+    cost = (total.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
+    return costed.select(
+        "id",
+        "order_id",
+        "pizza_name",
+        "price",
+        cost.alias("topping_cost"),
+        (F.size("cents") - F.size(F.array_compact("cents"))).cast("bigint").alias("uncosted_portions"),
+        (F.col("price").cast("decimal(20,2)") - cost).cast("decimal(38,2)").alias("margin"),
+    )
+
+
+def margin_by_pizza(costed_items: DataFrame) -> DataFrame:
+    """Pizzas, revenue, topping cost and margin per pizza name."""
+    return costed_items.groupBy("pizza_name").agg(
+        F.count(F.lit(1)).alias("pizzas"),
+        *(F.sum(c).alias(name) for c, name in (("price", "revenue"), ("topping_cost", "topping_cost"), ("margin", "margin"))),
+    )
+
+
+TOPPING_COST_OF_GOODS_SQL = f"""{DELIVERY_CTES_SQL}, {ITEMS_WITH_IDS_CTE_SQL.strip()},
+d AS (SELECT i.id AS rid, i.*, n.pizza_name FROM items_id i JOIN pizza_names n USING (pizza_id)
+      WHERE i.order_id IN (SELECT order_id FROM trips WHERE cancellation IS NULL)),
+w AS (SELECT DISTINCT * FROM ({per_item_weights_sql('d')})),
+nets AS (SELECT rid, topping_id, sum(w) AS net FROM w JOIN pizza_toppings USING (topping_id)
+         GROUP BY 1, 2 HAVING sum(w) > 0),
+c AS (SELECT rid, coalesce(sum(net * cost_cents), 0) AS cents,
+             coalesce(sum(net) FILTER (WHERE cost_cents IS NULL), 0) AS uncosted
+      FROM nets LEFT JOIN topping_costs USING (topping_id) GROUP BY rid),
+p AS (SELECT d.*, CAST({_price_sql()} AS BIGINT) AS price,
+             CAST(coalesce(cents, 0) AS DECIMAL(18,2)) * 0.01 AS cost, coalesce(uncosted, 0) AS uncosted
+      FROM d LEFT JOIN c USING (rid))
+SELECT id, order_id, pizza_name, price, cost AS topping_cost,
+       CAST(uncosted AS BIGINT) AS uncosted_portions, price - cost AS margin FROM p
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -357,6 +427,10 @@ def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return clean_trips(Feeds(spark, folder).runner_orders)
 
 
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_outcomes(Feeds(spark, folder).runner_orders)
+
+
 def _names(spark: SparkSession, folder: str) -> DataFrame:
     return Feeds(spark, folder).pizza_names
 
@@ -366,7 +440,7 @@ def run_gross_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_gross_revenue_delivered(spark: SparkSession, folder: str) -> DataFrame:
-    return gross_revenue(_items(spark, folder), _names(spark, folder), _trips(spark, folder))
+    return gross_revenue(_items(spark, folder), _names(spark, folder), _outcomes(spark, folder))
 
 
 def run_revenue_with_extras(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,7 +448,7 @@ def run_revenue_with_extras(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_revenue_with_extras_delivered(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_with_extras(_items(spark, folder), _names(spark, folder), _trips(spark, folder))
+    return revenue_with_extras(_items(spark, folder), _names(spark, folder), _outcomes(spark, folder))
 
 
 def run_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,6 +473,22 @@ def run_daily_operations_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily_operations_report(_items(spark, folder), _names(spark, folder), _trips(spark, folder))
 
 
+def run_topping_cost_of_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost every delivered pizza; the totals per pizza are kept as the ``margin_by_pizza`` table."""
+    f, store = Feeds(spark, folder), store_for(spark)
+    costed = topping_cost_of_goods(
+        clean_order_items(f.customer_orders),
+        f.pizza_names,
+        f.pizza_recipes,
+        f.pizza_toppings,
+        f.topping_costs,
+        _outcomes(spark, folder),
+    )
+    stored = store.write("topping_costs_of_items", costed)
+    store.write("margin_by_pizza", margin_by_pizza(stored))
+    return stored
+
+
 def run_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Build the summary, store it and register it as the ``delivery_summary`` view."""
     accepted, _ = validate_ratings(Feeds(spark, folder).runner_ratings)

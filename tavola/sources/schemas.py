@@ -91,6 +91,22 @@ PIZZA_TOPPINGS = T.StructType(
     ]
 )
 
+# When each dispatch record was loaded; one row per record, re-sent copies included.
+DISPATCH_ARRIVALS = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
+TOPPING_COSTS = T.StructType(
+    [
+        T.StructField("topping_id", T.LongType()),
+        T.StructField("cost_cents", T.IntegerType()),
+    ]
+)
+
 # Cleaned tables written by the cleaning jobs.
 ITEMS = T.StructType(
     [T.StructField("id", T.LongType())] + list(CUSTOMER_ORDERS.fields)
@@ -123,4 +139,10 @@ DELIVERY_FEEDS = {
     "pizza_toppings": PIZZA_TOPPINGS,
 }
 
-ALL_FEEDS = {**LOYALTY_FEEDS, **DELIVERY_FEEDS}
+# Read by single reports; not part of the stored feeds.
+SIDE_FEEDS = {
+    "dispatch_arrivals": DISPATCH_ARRIVALS,
+    "topping_costs": TOPPING_COSTS,
+}
+
+ALL_FEEDS = {**LOYALTY_FEEDS, **DELIVERY_FEEDS, **SIDE_FEEDS}

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "diner_sales diner_menu diner_members runners customer_orders runner_orders "
-    "runner_ratings pizza_names pizza_recipes pizza_toppings"
+    "runner_ratings pizza_names pizza_recipes pizza_toppings dispatch_arrivals topping_costs"
 ).split()
 
 

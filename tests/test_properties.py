@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tavola.jobs import all_jobs
 from tavola.operators.changelog import ChangeLog
 from tavola.operators.dense_ids import with_dense_ids
-from tavola.plans import cleaning, couriers, loyalty, merges, models, orders, pricing
+from tavola.plans import cleaning, couriers, ingredients, loyalty, merges, models, orders, pricing
 from tavola.sources import SchemaMismatch, TableStore, schemas
 from tavola.sources.feeds import Feeds
 from tavola.streaming import jobs as stream_jobs
@@ -416,6 +416,7 @@ _WRITING = {
     "clean_order_items", "clean_trips", "validated_ratings", "validated_ratings_strict",
     "extend_catalogue", "ingest_loyalty_tables", "ingest_delivery_feeds",
     "decoded_order_items", "delivery_summary", "refresh_delivery_marts",
+    "topping_cost_of_goods",
     "customer_spend_segments", "cancellation_risk_model", "upsert_latest_trips",
     "upsert_members", "stream_clean_order_items", "stream_hourly_item_volume",
     "stream_courier_delivered_counts", "stream_loyalty_points", "stream_validated_ratings",
@@ -436,20 +437,20 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date" in plan
 
 
-def test_lookup_joins_give_the_same_rows_broadcast_or_not(spark):
-    from tavola.operators.lookup import left_lookup, null_safe_lookup
-
-    # Made-up facts with NULL and repeated keys, and a small lookup.
-    facts = spark.createDataFrame(
-        [(1, "a", None), (2, None, None), (3, "b", "x"), (4, None, "x"), (5, "zz", None)],
-        "id long, k string, j string",
-    )
-    lookup = spark.createDataFrame([("a", 10), ("b", 20)], "k string, v int")
-    broadcast = sorted(map(tuple, left_lookup(facts, lookup, "k", "id").collect()), key=repr)
-    shuffled = sorted(map(tuple, left_lookup(facts, lookup, "k", "id", max_rows=0).collect()), key=repr)
-    assert broadcast == shuffled
-    assert {r[0]: r[3] for r in broadcast} == {1: 10, 2: None, 3: 20, 4: None, 5: None}
-    pairs = spark.createDataFrame([("a", None, 1), (None, None, 2), (None, "x", 3)], "k string, j string, w int")
-    b = sorted(map(tuple, null_safe_lookup(facts, pairs, ["k", "j"]).collect()), key=repr)
-    s = sorted(map(tuple, null_safe_lookup(facts, pairs, ["k", "j"], max_rows=0).collect()), key=repr)
-    assert b == s == [(1, "a", None, 1), (2, None, None, 2), (4, None, "x", 3)]
+def test_list_texts_are_never_join_keys(spark, sf0001):
+    f = Feeds(spark, sf0001)
+    items = cleaning.clean_items(f.customer_orders).withColumn("id", F.monotonically_increasing_id())
+    for result in (
+        ingredients.decoded_order_items(items, f.pizza_names, f.pizza_toppings),
+        ingredients.item_ingredient_lists(items, f.pizza_names, f.pizza_recipes, f.pizza_toppings),
+    ):
+        joins = [line for line in _plan(result).splitlines() if "Join " in line]
+        assert joins
+        assert not any("exclusions" in line or "extras" in line for line in joins)
+
+
+@pytest.mark.parametrize("name", ["ingredient_usage", "ingredient_usage_multiset", "weekly_ingredient_demand"])
+def test_ingredient_usage_reads_each_feed_once_and_keeps_copies(spark, sf0001, name):
+    plan = _plan(all_jobs()[name](spark, sf0001))
+    assert plan.count("customer_orders.parquet") == plan.count("runner_orders.parquet") == 1
+    assert "ReadSchema: struct<order_id:bigint,cancellation:string>" in plan
