@@ -12,42 +12,61 @@ from pyspark.sql import functions as F
 
 from tavola.llm.decontamination import contaminated_documents
 from tavola.llm.jaccard_join import near_duplicate_groups
-from tavola.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from tavola.llm.language_id import UNDETERMINED, fit_language_model, label_rows
 from tavola.llm.mixing import mix_sources
 from tavola.llm.personal_data import masked_text, personal_spans
 from tavola.llm.queries import read_table
 from tavola.sources.tables import store_for
 
-#: Documents whose language is less certain than this are dropped.
-LEAST_CERTAINTY = 0.5
+#: Near duplicates share this percentage of their shingles of so many words.
+ALIKE_PERCENT = 80
+SHINGLE_WORDS = 5
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Rows under a key of id and text, so that an id with several texts stands for each: (key, row)."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("print")).alias("key"), F.struct("*").alias("row"))
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """The texts of keyed rows, as documents whose id is the key."""
+    return rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the model can name; a missing language label is filled in."""
+    """Keep documents whose language the model can name; a missing language label is filled in.
+
+    Texts that are NULL or have no letter go. Texts in several languages stay,
+    under the one that holds most of them.
+    """
     model = fit_language_model(docs, F.col("doc_id").isNotNull())
-    named = identify_languages(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    named = named.select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(named, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = label_rows(docs, model, docs.columns).where(F.col("lang_pred") != UNDETERMINED)
+    return named.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id").select(docs.columns)
+    """Keep the first document of each group of near duplicates; of repeated rows, one."""
+    rows = keyed(docs)
+    groups = near_duplicate_groups(by_key(rows), ALIKE_PERCENT, SHINGLE_WORDS)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    clean = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")).where("not contaminated").select("doc_id")
-    return docs.join(clean, "doc_id").select(docs.columns)
+    rows = keyed(docs)
+    found = contaminated_documents(by_key(rows), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind; ``n_chars`` follows the new text."""
-    found = personal_spans(docs).where(F.size("spans") > 0).select("doc_id", "spans")
-    masked = docs.join(found, "doc_id", "left")
-    masked = masked.withColumn("text", F.when(F.col("spans").isNotNull(), masked_text(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = keyed(docs)
+    found = personal_spans(by_key(rows)).where(F.size("spans") > 0).select(F.col("doc_id").alias("key"), "spans").dropDuplicates(["key"])
+    text = F.when(F.col("spans").isNotNull(), masked_text(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    masked = rows.join(found, "key", "left").select("row", text.alias("text"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return masked.select(F.col("row").withField("text", F.col("text")).withField("n_chars", length).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

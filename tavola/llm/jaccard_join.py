@@ -47,23 +47,30 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sizes fall into bands; linked sets lie in the same or neighbouring ones, so
     each set is indexed in two. In a band no linked pair differs in ``spread``
-    shingles or more, hence ``spread`` blocks. Sets too small to differ at all
-    have no keys.
+    shingles or more, hence so many blocks. Empty blocks are alike in unrelated
+    sets; a set with more filled blocks than it can differ in shares a filled
+    one with every set it links to, and leaves the empty ones out. Sets too
+    small to differ at all have no keys.
     """
     ratio = 100 / percent * 1.001
+    differing = (100 - percent) / (100 + percent)
     band = int(math.log(len(shingles)) / math.log(ratio))
     keys = []
     for number in (band, band + 1):
         largest = ratio ** (number + 1)
-        spread = int(2 * largest * (100 - percent) / (100 + percent)) + 1
+        spread = int(2 * largest * differing) + 1
         if spread < 2:
             continue
+        spread += int(spread * 4 * math.exp(-0.5 / differing))  # to make up for the blocks that chance leaves empty
         edges = (np.arange(1, spread, dtype=np.float64) * (2.0**64 / spread)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
         inside = total[cuts[1:]] - total[cuts[:-1]]
         place = np.uint64(number << 32) + np.arange(spread, dtype=np.uint64)
-        keys.append(mix(inside ^ mix(place + np.uint64(1))))
+        filled = cuts[1:] > cuts[:-1]
+        if np.count_nonzero(filled) <= (len(shingles) + largest) * differing:
+            filled[:] = True
+        keys.append(mix(inside ^ mix(place + np.uint64(1)))[filled])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tavola.llm.byte_text import text_pieces
 from tavola.llm.samples import bounded_sample, in_fold
@@ -223,12 +224,12 @@ def fit_language_model(documents: DataFrame, train_on: Column, limit: int = TRAI
     return train([x.encode() for x in rows["piece"]], list(rows["lang"]))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of every text: (doc_id, lang_pred, score).
+def label_rows(documents: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
+    """The language of every row's text: (row, lang_pred, score), ``row`` holding the named columns as they are.
 
-    Reads whole texts and no other column. ``score`` is the mean probability of
-    the named language over all positions. A NULL text, or one without a
-    letter, is ``und`` with score 0. Repeated rows are scored each.
+    Predictions read whole texts and no other column. ``score`` is the mean
+    probability of the named language over all positions. A NULL text, or one
+    without a letter, is ``und`` with score 0. Repeated rows are scored each.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,13 +247,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             best[~lettered] = len(names) - 1
             share[best == len(names) - 1] = 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.minimum(share, 1.0))],
-                names=["doc_id", "lang_pred", "score"],
+                [batch.column("row"), pa.array(names[best], pa.string()), pa.array(np.minimum(share, 1.0))],
+                names=["row", "lang_pred", "score"],
             )
 
-    texts = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(scored, f"doc_id {kind}, lang_pred string, score double")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
+    texts = documents.select(F.struct(*columns).alias("row"), "text", lettered)
+    return texts.mapInArrow(scored, StructType().add("row", texts.schema["row"].dataType).add("lang_pred", "string").add("score", "double"))
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of every text, by document: (doc_id, lang_pred, score); see :func:`label_rows`."""
+    return label_rows(documents, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score")
 
 
 def document_languages(documents: DataFrame, held_out_fold: int = 0, folds: int = 5) -> DataFrame:
