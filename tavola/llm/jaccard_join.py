@@ -149,12 +149,16 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough."""
-    left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("right"))
+    """Those pairs (a, b) whose sets are similar enough.
+
+    ``pairs`` is a written table, so Spark knows its size: few pairs are sent to
+    the sets, and only the sets of pairs are shuffled.
+    """
+    left = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+    right = pairs.join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
+    return left.join(right, ["a", "b"]).where(100 * common >= percent * union).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
@@ -182,15 +186,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     order = F.row_number().over(W.partitionBy("key").orderBy(F.desc("weight"), "content"))
     ranked = store.write("ranked", listed.join(weight, "content").select("key", "content", "size", "position", order.alias("rank")))
 
+    # A list whose sets are all in one group, or all compared, stays so: each round goes on with the others.
     links, groups = None, ranked.select("content").distinct().withColumn("component", F.col("content"))
+    placed = ranked.withColumn("component", F.col("content"))
     compared, until = 0, 1
-    while True:
-        placed = ranked.join(groups, "content")
-        split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("many"))
-        open_keys = split.where((F.col("one") != F.col("other")) & (F.col("many") > compared + 1)).select("key")
-        placed = placed.join(open_keys, "key").checkpoint()
-        if placed.isEmpty():
-            break
+    while not placed.isEmpty():
         hubs = placed.where((F.col("rank") > compared) & (F.col("rank") <= until)).select(
             "key", *(F.col(c).alias(f"hub_{c}") for c in ("content", "component", "rank", "size", "position"))
         )
@@ -198,12 +198,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
         near = (100 + percent) * shareable >= percent * (F.col("size") + F.col("hub_size"))
         apart = (F.col("component") != F.col("hub_component")) & (F.col("rank") > F.col("hub_rank"))
         pairs = placed.join(hubs, "key").where(near & apart).select(F.col("content").alias("a"), F.col("hub_content").alias("b")).distinct()
-        found = _linked(pairs, sets, percent).checkpoint()
+        found = _linked(store.write("pairs", pairs), sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             joined = connected_components(links).withColumnRenamed("node", "content").withColumnRenamed("component", "joined")
             groups = groups.select("content").join(joined, "content", "left").select("content", F.coalesce("joined", "content").alias("component"))
         compared, until = until, until * 8
+        placed = placed.drop("component").join(groups, "content")
+        split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("many"))
+        open_keys = split.where((F.col("one") != F.col("other")) & (F.col("many") > compared + 1)).select("key")
+        placed = placed.join(open_keys, "key").checkpoint()
 
     whole = signed.select("doc_id", "n_shingles", "content").join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
     alone = whole.where("content is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
