@@ -3,8 +3,9 @@
 Of all suffixes of a text only those are retained that start at a minimiser: the
 position whose few next words hash lowest within a sliding window. The same
 passage selects the same positions wherever it stands. Suffixes whose first
-words occur in several documents are sorted, each is compared with its
-neighbours from other documents, and the match is extended to both sides.
+words occur in several documents are sorted twice: by the words that follow and
+by the words that come before. The nearest suffix of another document in the
+first order has the longest match to the right, in the second to the left.
 
 With ``least`` words asked for and windows of ``window`` positions, every shared
 passage of ``least`` words or more is found, and nothing shorter than
@@ -17,6 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ WINDOW = 21
 #: Words whose hash decides which positions are retained.
 ANCHOR_WORDS = 4
 
+ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+
 #: Words are runs of letters, digits and non-ASCII bytes; case and marks do not count.
 CLASSES = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()), rest=1)
 
@@ -96,29 +101,44 @@ def _surroundings(texts: DataFrame, head: int, reach: int) -> DataFrame:
     return texts.mapInArrow(cut, f"head long, after binary, before binary, doc_id {kind}, at int")
 
 
-def _common(left: bytes, right: bytes) -> int:
-    """How many 4-byte entries two strings have in common from the start."""
-    size = min(len(left), len(right)) // 4
-    if left[: size * 4] == right[: size * 4]:
-        return size
-    differs = np.frombuffer(left, np.uint32, size) != np.frombuffer(right, np.uint32, size)
-    return int(differs.argmax())
+def _shared_with_previous(words: list[bytes], reach: int) -> np.ndarray:
+    """How many 4-byte entries each string has in common, from the start, with the one before it; ``reach`` for the first."""
+    filled = np.arange(reach) < np.array([len(w) // 4 for w in words])[:, None]
+    entries = np.zeros(filled.shape, np.uint32)
+    entries[filled] = np.frombuffer(b"".join(words), np.uint32)
+    differs = np.ones((len(words), reach + 1), bool)
+    differs[1:, :reach] = (entries[1:] != entries[:-1]) | ~filled[1:] | ~filled[:-1]
+    differs[0, :reach] = False
+    return differs.argmax(axis=1)
+
+
+def _changes(rows: pa.RecordBatch, names: tuple[str, ...]) -> np.ndarray:
+    """Whether a row differs from the one before it in one of the columns."""
+    changed = np.zeros(rows.num_rows, bool)
+    for name in names:
+        column = rows.column(name)
+        changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return changed
 
 
-def _matches(rows: list[tuple], head: int) -> Iterator[tuple]:
-    """Spans from comparing sorted suffixes with the nearest ones of other documents, on both sides.
+def _neighbours(rows: pa.RecordBatch, reach: int) -> tuple[np.ndarray, list[tuple[bool, np.ndarray, np.ndarray]]]:
+    """Compare sorted suffixes with the nearest ones of other documents, earlier and later.
 
-    A row is (head, after, before, doc_id, at); a span (doc_id, start, stop, other document).
+    Returns where each run of one document starts, and per direction (later,
+    common, other): how many words match, -1 without the same head, and the other
+    row's place. Outside of ``rows`` that place is -1 or their number, and
+    ``common`` is what the run itself allows.
     """
-    for ordered in (rows, rows[::-1]):
-        other, previous = None, None  # the nearest earlier row, and the nearest of another document
-        for row in ordered:
-            if previous is not None and previous[3] != row[3]:
-                other = previous
-            if other is not None and other[0] == row[0] and other[3] != row[3]:
-                start = row[4] - _common(row[2], other[2])
-                yield row[3], start, row[4] + head + _common(row[1], other[1]), other[3]
-            previous = row
+    heads = _changes(rows, ("after", "head"))
+    begins = heads | _changes(rows, ("doc_id",))
+    begins[0] = True
+    starts, run = np.flatnonzero(begins), np.cumsum(begins) - 1
+    # In sorted order a match is as long as the shortest one between the neighbours on the way.
+    step = np.where(heads, -1, rows.column("shared").to_numpy())
+    apart = (reach + 2) * run
+    earlier = np.minimum.accumulate(step - apart) + apart
+    later = np.minimum.accumulate((np.append(step[1:], reach) + apart)[::-1])[::-1] - apart
+    return starts, [(False, earlier, starts[run] - 1), (True, later, np.append(starts, len(run))[run + 1])]
 
 
 def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: int = WINDOW) -> DataFrame:
@@ -137,45 +157,83 @@ def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: in
     shared = suffixes.groupBy("head").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one < other").select("head")
     places = suffixes.join(shared, "head").groupBy("doc_id").agg(F.collect_set(F.struct("head", "at")).alias("places"))
     cut = _surroundings(known.join(places, "doc_id"), head, reach)
-    keys = ["head", "after", "before", "doc_id", "at"]
-    ordered = store.write("suffixes", cut.dropDuplicates(["head", "doc_id", "at"]))
+    written = store.write("suffixes", cut.dropDuplicates(["head", "doc_id", "at"]))
+    sides = F.array(*(F.struct(F.lit(side == "after").alias("after"), F.col(side).alias("words")) for side in ("after", "before")))
+    keys = ["after", "head", "words", "doc_id", "at"]
+    ordered = written.select("head", "doc_id", "at", F.explode(sides).alias("side")).select("side.after", "head", "side.words", "doc_id", "at")
     ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    span = f"doc_id {kind}, start int, stop int, other {kind}"
+    fields = {
+        "doc_id": kind, "after": "boolean", "at": "int", "common": "int", "other": kind,
+        "part": "int", "later": "boolean", "head": "bigint", "words": "binary",
+    }
 
-    def table(spans: list[tuple], edges: list[tuple]) -> pa.RecordBatch:
-        """Spans and, for the next step, the rows at the edges of a partition."""
-        rows = [(*s, None, None, None, None) for s in spans] + [(e[3], None, None, None, e[0], e[1], e[2], e[4]) for e in edges]
-        names = ("doc_id", "start", "stop", "other", "head", "after", "before", "at")
-        types = (ids, pa.int32(), pa.int32(), ids, pa.int64(), pa.binary(), pa.binary(), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(types)], names=list(names))
-
-    ids = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
+    def table(size: int, **columns) -> pa.RecordBatch:
+        given = [pa.array(columns[k], ARROW_TYPES[t]) if k in columns else pa.nulls(size, ARROW_TYPES[t]) for k, t in fields.items()]
+        return pa.RecordBatch.from_arrays(given, names=list(fields))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        first, last = None, None
+        """Matches; those that another partition decides, without ``other``; and the rows at the partition's edges, with ``words``."""
+        part = TaskContext.get().partitionId()
+
+        def edges(rows: pa.RecordBatch, places: list[int]) -> pa.RecordBatch:
+            picked = rows.take(pa.array(places))
+            return table(len(places), part=[part] * len(places), **{k: picked.column(k) for k in keys})
+
+        def matches(rows: pa.RecordBatch, start: int, stop: int, found: list[tuple]) -> Iterator[pa.RecordBatch]:
+            for later, common, other in found:
+                at = start + np.flatnonzero(common[start:stop] >= 0)
+                other = pa.array(other[at], mask=(other[at] < 0) | (other[at] == rows.num_rows))
+                about = {k: rows.column(k).take(pa.array(at)) for k in ("doc_id", "after", "at")}
+                same = {"part": np.full(len(at), part), "later": np.full(len(at), later)}
+                yield table(len(at), common=common[at], other=rows.column("doc_id").take(other), **about, **same)
+
+        # Held are the rows of the last document, which may go on, and the row before them, which is done.
+        held, done = None, 0
         for batch in batches:
-            rows = list(zip(*(batch.column(k).to_pylist() for k in keys), strict=True))
-            if not rows:
+            if not batch.num_rows:
                 continue
-            first = first or rows[0]
-            last = rows[-1]
-            yield table(list(_matches(held + rows, head)), [])
-            held = rows[-1:]
-        if first is not None:
-            yield table([], [first, last])
-
-    compared = store.write("compared", ordered.mapInArrow(compare, f"{span}, head long, after binary, before binary, at int"))
+            last = held.column("words")[-1:].to_pylist() if held else []
+            shared = _shared_with_previous(last + batch.column("words").to_pylist(), reach)[len(last) :]
+            rows = pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(shared)], names=[*keys, "shared"])
+            held = pa.concat_batches([held, rows]) if held else rows
+            starts, found = _neighbours(held, reach)
+            if len(starts) > 1:
+                if not done:
+                    yield edges(held, [0, starts[1]])
+                yield from matches(held, done, starts[-1], found)
+                held, done = held.slice(starts[-1] - 1), 1
+        if held:
+            yield from matches(held, done, held.num_rows, _neighbours(held, reach)[1])
+            yield edges(held, [0, held.num_rows - 1])
+
+    compared = store.write("compared", ordered.mapInArrow(compare, ", ".join(f"{k} {t}" for k, t in fields.items())))
 
     def compare_edges(edges: pa.Table) -> pa.Table:
-        rows = sorted(zip(*(edges.column(k).to_pylist() for k in keys), strict=True))
-        return pa.Table.from_batches([table(list(_matches(rows, head)), [])]).select(["doc_id", "start", "stop", "other"])
-
-    # Neighbours on either side of a cut between partitions: two rows per partition, compared in one place.
-    between = compared.where("at is not null").groupBy().applyInArrow(compare_edges, span)
-    # The head itself is known to be shared, wherever its neighbours stand.
-    spans = compared.where("start is not null").select("doc_id", "start", "stop", "other").unionByName(between)
+        """What the nearest rows of other documents in other partitions allow: (part, later, most, nearest)."""
+        rows = sorted(zip(*(edges.column(k).to_pylist() for k in (*keys, "part")), strict=True))
+        columns = [pa.array(c) for c in zip(*rows, strict=True)]
+        rows = pa.RecordBatch.from_arrays([*columns, pa.array(_shared_with_previous([r[2] for r in rows], reach))], names=[*keys, "part", "shared"])
+        first = np.append(0, np.flatnonzero(_changes(rows, ("part",))))
+        last = np.append(first[1:] - 1, rows.num_rows - 1)
+        parts, documents = rows.column("part").to_pylist(), rows.column("doc_id").to_pylist()
+        found = []
+        for later, common, other in _neighbours(rows, reach)[1]:
+            for at in last if later else first:
+                if common[at] >= 0 and 0 <= other[at] < len(parts):
+                    found.append((parts[at], later, int(common[at]), documents[other[at]]))
+        types = {"part": pa.int32(), "later": pa.bool_(), "most": pa.int32(), "nearest": ARROW_TYPES[kind]}
+        return pa.table([pa.array([f[n] for f in found], t) for n, t in enumerate(types.values())], names=list(types))
+
+    # A few rows per partition, compared in one place; they decide for all rows of the documents at its edges.
+    nearest = compared.where("words is not null").groupBy().applyInArrow(compare_edges, f"part int, later boolean, most int, nearest {kind}")
+    matched = compared.where("words is null")
+    across = matched.where("other is null").join(F.broadcast(nearest), ["part", "later"])
+    across = across.select("doc_id", "after", "at", F.least("common", "most").alias("common"), F.col("nearest").alias("other"))
+    spans = matched.where("other is not null").select("doc_id", "after", "at", "common", "other").unionByName(across)
+    start = F.col("at") - F.when(F.col("after"), 0).otherwise(F.col("common"))
+    stop = F.col("at") + head + F.when(F.col("after"), F.col("common")).otherwise(0)
+    spans = spans.select("doc_id", start.alias("start"), stop.alias("stop"), "other")
     stretches = F.array_sort(F.collect_set(F.struct("start", "stop")))
 
     def merge(done, one):
