@@ -34,14 +34,17 @@ def by_key(rows: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the model can name; a missing language label is filled in.
+    """Keep documents with text in some language; ``lang`` becomes the one that the model names.
 
     Texts that are NULL or have no letter go. Texts in several languages stay,
-    under the one that holds most of them.
+    under the one that holds most of them. Without any labelled text to learn
+    from, the model names none, and ``lang`` stays as it is.
     """
     model = fit_language_model(docs, F.col("doc_id").isNotNull())
-    named = label_rows(docs, model, docs.columns).where(F.col("lang_pred") != UNDETERMINED)
-    return named.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
+    is_named = F.col("lang_pred") != UNDETERMINED
+    kept = label_rows(docs, model, docs.columns).where(is_named | F.col("row.text").rlike(r"\p{L}"))
+    lang = F.when(is_named, F.col("lang_pred")).otherwise(F.col("row.lang"))
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

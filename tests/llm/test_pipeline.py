@@ -43,6 +43,18 @@ def test_texts_without_a_language_go_and_mixed_ones_stay(spark, folder):
     assert next(r.lang for r in got if r.doc_id == 501) == "bb"
 
 
+def test_the_named_language_replaces_a_wrong_label(spark, folder):
+    pick = random.Random(3)
+    texts = [(n, sentence(pick, lang), lang) for n, lang in enumerate(["aa", "bb"] * 60)]
+    docs = documents(spark, [*texts, (500, sentence(pick, "bb"), "aa")])
+    assert stages.known_languages(spark, docs, folder).where("doc_id = 500").first().lang == "bb"
+
+
+def test_texts_stay_when_no_language_is_labelled(spark, folder):
+    docs = documents(spark, [(1, "some text", None), (2, "12 - 3", None), (3, None, None)])
+    assert [(r.doc_id, r.lang) for r in stages.known_languages(spark, docs, folder).collect()] == [(1, None)]
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     pick = random.Random(2)
     first, other, third = (sentence(pick, "aa", 100) for _ in range(3))
