@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.decontamination import contaminated_documents
+from tavola.llm.decontamination import WINDOW_WORDS, contaminated_documents
 from tavola.llm.jaccard_join import near_duplicate_groups
 from tavola.llm.language_id import UNDETERMINED, fit_language_model, label_rows
 from tavola.llm.mixing import mix_sources
@@ -21,6 +21,8 @@ from tavola.sources.tables import store_for
 #: Near duplicates share this percentage of their shingles of so many words.
 ALIKE_PERCENT = 80
 SHINGLE_WORDS = 5
+#: Benchmark items shorter than a window drop a document when they are this share of its words.
+SHORT_ITEMS_SHARE = 0.5
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -56,10 +58,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    Ten of the item's words in a row are enough. Shorter items, such as one-word
+    answers, also stand in clean texts: they count only where they make up half
+    of the document's words or more.
+    """
     rows = keyed(docs)
     found = contaminated_documents(by_key(rows), read_table(spark, sf_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
+    leaked = (F.col("longest") >= WINDOW_WORDS) | (F.col("n_hit") >= SHORT_ITEMS_SHARE * F.col("n_words"))
+    return rows.join(found.where(F.col("contaminated") & leaked).select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

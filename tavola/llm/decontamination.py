@@ -113,10 +113,11 @@ def find_windows(index: DataFrame, windows: DataFrame, exact: bool = True) -> Da
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """How much of each document is benchmark text: (doc_id, n_words, n_hit, n_items, items, contaminated).
+    """How much of each document is benchmark text: (doc_id, n_words, n_hit, n_items, items, contaminated, longest).
 
     ``n_hit`` counts document words inside any occurrence of a window, ``items``
-    are the ids of the items with such windows. Every document gets a row;
+    are the ids of the items with such windows, ``longest`` is the length of the
+    longest one: less than ``width`` if only shorter items were found. Every document gets a row;
     NULL and empty texts have no words and no hits. Without items nothing is hit.
     """
     store = store_for(documents.sparkSession, "decontamination")
@@ -132,6 +133,7 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, width: int =
             F.col("print").alias("hit_print"),
             F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
             F.array_distinct("items").alias("items"),
+            F.array_max("places.length").alias("longest"),
         )
     )
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("print") == F.col("hit_print"))
@@ -139,8 +141,8 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, width: int =
     return (
         index.select("doc_id", "print", "n_words")
         .join(hits, same, "left")
-        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"))
-        .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items", (F.col("n_hit") > 0).alias("contaminated"))
+        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("longest", F.lit(0)).alias("longest"))
+        .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items", (F.col("n_hit") > 0).alias("contaminated"), "longest")
     )
 
 

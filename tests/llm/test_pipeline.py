@@ -72,6 +72,12 @@ def test_documents_with_benchmark_text_go(spark, folder):
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "clean too"), (1, "a clean text"), (2, "clean"), (2, "clean"), (3, "")]
 
 
+def test_short_benchmark_items_need_a_large_share_of_the_document(spark, tmp_path):
+    spark.createDataFrame([(1, ITEM), (2, "paris")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(1, "we went to paris in the spring", "aa"), (2, "Paris!", "aa"), (3, f"{ITEM} {'and more ' * 50}", "aa")])
+    assert [r.doc_id for r in stages.without_benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_personal_data_is_masked(spark, folder):
     """The address is made up for the test."""
     docs = documents(spark, [(1, "to jo@mail.example.com", "aa"), (1, "to no one", "aa"), (2, None, None), (3, "x jo@mail.example.com", "aa"), (3, "x jo@mail.example.com", "aa")])
