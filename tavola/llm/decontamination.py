@@ -98,32 +98,37 @@ def find_windows(index: DataFrame, windows: DataFrame, exact: bool = True) -> Da
     """Occurrences of windows: (doc_id, print, start, length, items).
 
     ``exact`` asks for the words in a row; otherwise all of a window's words
-    need only stand within reach of its rarest one, in any order, and ``start``
-    is where the rarest one stands.
+    need only stand within reach of its rarest one, in any order, and the
+    occurrence goes from the first to the last of them.
     """
     listed = index.select("doc_id", "print", F.explode("postings").alias("at")).select("doc_id", "print", "at.*")
-    length = F.size("window")
     if exact:
+        length = F.size("window")
         start = F.col("position") - F.col("offset")
         in_place = F.slice("around", F.greatest(F.col("before") - F.col("offset") + 1, F.lit(1)), length) == F.col("window")
         meets = (F.col("offset") <= F.col("before")) & in_place
     else:
-        start, meets = F.col("position"), F.size(F.array_except("window", "around")) == 0
+        offsets = F.sequence(F.lit(0), F.size("around") - 1)
+        met = F.filter(offsets, lambda at: F.array_contains("window", F.get("around", at)))
+        start, length = F.col("position") - F.col("before") + F.array_min(met), F.array_max(met) - F.array_min(met) + 1
+        meets = F.size(F.array_except("window", "around")) == 0
     return listed.join(windows, "word").where(meets).select("doc_id", "print", start.alias("start"), length.alias("length"), "items")
 
 
-def contaminated_documents(documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def contaminated_documents(documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, exact: bool = True) -> DataFrame:
     """How much of each document is benchmark text: (doc_id, n_words, n_hit, n_items, items, contaminated, longest).
 
     ``n_hit`` counts document words inside any occurrence of a window, ``items``
     are the ids of the items with such windows, ``longest`` is the length of the
     longest one: less than ``width`` if only shorter items were found. Every document gets a row;
     NULL and empty texts have no words and no hits. Without items nothing is hit.
+    With ``exact`` off, a window's words may also stand near each other in any
+    order; see :func:`find_windows`.
     """
     store = store_for(documents.sparkSession, "decontamination")
     windows = store.write("windows", with_rarest_word(item_windows(items, width), documents))
     index = store.write("postings", index_documents(documents, windows.select("word").distinct(), width - 1))
-    found = find_windows(index, windows)
+    found = find_windows(index, windows, exact)
     covered = F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
     hits = (
         found.groupBy("doc_id", "print")
