@@ -90,7 +90,10 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def set_signatures(documents: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per document: (doc_id, n_shingles, content, keys); equal sets have equal ``content``, empty ones NULL."""
+    """Per document: (doc_id, print, n_shingles, content, keys).
+
+    ``print`` tells apart texts under one id. Equal sets have equal ``content``, empty ones NULL.
+    """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = TokenHasher()
@@ -101,11 +104,12 @@ def set_signatures(documents: DataFrame, percent: int, width: int) -> DataFrame:
                 whole = mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64))
                 contents.append(int(whole.view(np.int64)[0]) if len(shingles) else None)
                 keys.append(block_keys(shingles, percent) if len(shingles) else shingles)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(keys)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "content", "keys"])
+            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(keys)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "keys"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(signed, f"doc_id {kind}, n_shingles long, content long, keys array<long>")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("print"), "text")
+    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, keys array<long>")
 
 
 def shingle_lists(texts: DataFrame, width: int) -> DataFrame:
@@ -175,8 +179,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     keyed = signed.where("content is not null").select("content", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
     close = keyed.join(shared, "key").select("content").distinct()
-    one_each = signed.join(close, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    sets = store.write("sets", shingle_lists(documents.select("doc_id", "text").join(one_each, "doc_id").dropDuplicates(["content"]), width))
+    one_each = signed.join(close, "content").groupBy("content").agg(F.min(F.struct("doc_id", "print")).alias("one"))
+    one_each = one_each.select("content", F.col("one.doc_id").alias("one_id"), F.col("one.print").alias("one_print"))
+    same = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.xxhash64("text") == F.col("one_print"))
+    texts = documents.select("doc_id", "text").join(one_each, same).dropDuplicates(["content"])
+    sets = store.write("sets", shingle_lists(texts, width))
 
     # The set with the most and the longest lists is the most typical of its group.
     listed = store.write("rarest", rarest_shingles(sets, percent))
