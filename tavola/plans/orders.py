@@ -459,14 +459,17 @@ def approx_distinct_customers_per_day(
     rows = customer_orders.where(F.col("order_time").isNotNull()).select(
         F.to_date("order_time").alias("order_date"), "order_id", "customer_id"
     )
-    # One pass: the items of an order share its customer, so one row per order,
-    # then one sketch per day. The per-day table is tiny and is read twice
-    # below, so it is checkpointed rather than recomputed.
-    per_order = rows.groupBy("order_date", "order_id").agg(F.min("customer_id").alias("customer_id"))
+    # One pass: one row per order and customer, as an order id can stand for
+    # several customers; the first row of each order counts the order. The
+    # per-day table is tiny and is read twice below, so it is checkpointed
+    # rather than recomputed.
+    nth = F.row_number().over(Window.partitionBy("order_date", "order_id").orderBy("customer_id"))
     estimate = (
-        per_order.groupBy("order_date")
+        rows.distinct()
+        .withColumn("nth", nth)
+        .groupBy("order_date")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("nth") == 1).alias("orders"),
             F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("estimate"),
         )
         .checkpoint(eager=True)

@@ -74,6 +74,13 @@ def test_customer_sketch_alone_meets_the_error_bounds(spark, data_root):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_all_customers_of_an_order_id_are_counted(spark):
+    rows = spark.range(3000).selectExpr("id div 3 as order_id", "id as customer_id", "timestamp'2021-01-01 12:00:00' as order_time")
+    (day,) = orders.approx_distinct_customers_per_day(rows.union(rows)).collect()
+    assert day.orders == 1000
+    assert abs(day.customers - 3000) <= 0.05 * 3000
+
+
 def test_approx_top_customers(spark, sf001):
     k = 20
     got = orders.run_approx_top_customers(spark, sf001).collect()
