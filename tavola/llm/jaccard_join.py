@@ -1,16 +1,15 @@
 """Near-duplicate groups by exact Jaccard similarity of word shingles.
 
-Each text's shingle set is put into one global order and cut into blocks by
-position in that order. Two sets that may link differ in fewer shingles than
-they have blocks, so at least one whole block is the same in both; an index of
-block contents finds all such pairs and skips everything else unseen.
-
-The sets found are then listed under their rarest shingles, with the position of
-each in its set; two positions bound how much the sets can share, and list
-entries that lie too far back are skipped. Lists can be as long as a group of
-copies. They are not expanded into pairs: the list's most typical set is compared
-with the others, and a set that links to it takes over its group. Only sets that
-are still in different groups are compared further.
+Each text's set of shingles is put into one global order, rare ones first. Two
+sets that link share one of their first few shingles, so an inverted index of
+those finds all links. Its lists are cut into blocks of sets of similar size that
+hold the shingle at a similar position: size and position bound how much two
+sets can share, and a block that cannot reach the similarity is skipped whole.
+
+Lists can be as long as a group of copies. They are not expanded into pairs: the
+list's most typical set is compared with the others, and a set that links to it
+takes over its group. Blocks that lie in the asking set's group already are
+skipped too, and only lists that still hold several groups are read again.
 """
 
 from __future__ import annotations
@@ -31,8 +30,12 @@ from tavola.sources.tables import store_for
 #: White space splits words; everything else belongs to them.
 CLASSES = byte_classes(b" \t\n\x0b\x0c\r", rest=1)
 
-#: Places of the table that tells rare shingles from frequent ones.
-COUNT_PLACES = 1 << 18
+#: Places of the table that tells rare shingles from frequent ones; shingles share them.
+COUNT_PLACES = 1 << 17
+#: Bits of the table that picks the texts to read again; more texts only let others through.
+WANTED_BITS = 1 << 24
+#: Lists of a frequent shingle are dealt to this many tasks.
+SPREAD = 1024
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -42,40 +45,8 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return shingle_hashes(words, len(words)) + np.uint64(len(words)) if len(words) else words
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set's blocks.
-
-    Sizes fall into bands; linked sets lie in the same or neighbouring ones, so
-    each set is indexed in two. In a band no linked pair differs in ``spread``
-    shingles or more, hence so many blocks. Empty blocks are alike in unrelated
-    sets; a set with more filled blocks than it can differ in shares a filled
-    one with every set it links to, and leaves the empty ones out. Sets too
-    small to differ at all have no keys.
-    """
-    ratio = 100 / percent * 1.001
-    differing = (100 - percent) / (100 + percent)
-    band = int(math.log(len(shingles)) / math.log(ratio))
-    keys = []
-    for number in (band, band + 1):
-        largest = ratio ** (number + 1)
-        spread = int(2 * largest * differing) + 1
-        if spread < 2:
-            continue
-        spread += int(spread * 4 * math.exp(-0.5 / differing))  # to make up for the blocks that chance leaves empty
-        edges = (np.arange(1, spread, dtype=np.float64) * (2.0**64 / spread)).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-        inside = total[cuts[1:]] - total[cuts[:-1]]
-        place = np.uint64(number << 32) + np.arange(spread, dtype=np.uint64)
-        filled = cuts[1:] > cuts[:-1]
-        if np.count_nonzero(filled) <= (len(shingles) + largest) * differing:
-            filled[:] = True
-        keys.append(mix(inside ^ mix(place + np.uint64(1)))[filled])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-
-
-def _sets(batch: pa.RecordBatch, hasher: TokenHasher, width: int) -> Iterator[np.ndarray]:
-    for _, data, bounds in text_pieces(batch.column("text")):
+def _sets(texts: pa.Array, hasher: TokenHasher, width: int) -> Iterator[np.ndarray]:
+    for _, data, bounds in text_pieces(texts):
         starts, ends, first = tokens(data, bounds, CLASSES)
         words = hasher.spans(hasher.sums(data), starts, ends)
         for low, high in zip(first[:-1], first[1:], strict=True):
@@ -89,67 +60,101 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def set_signatures(documents: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per document: (doc_id, print, n_shingles, content, keys).
-
-    ``print`` tells apart texts under one id. Equal sets have equal ``content``, empty ones NULL.
-    """
+def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall on each of ``COUNT_PLACES`` places."""
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = TokenHasher()
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, times = TokenHasher(), np.zeros(COUNT_PLACES, np.int64)
         for batch in batches:
-            sizes, contents, keys = [], [], []
-            for shingles in _sets(batch, hasher, width):
-                sizes.append(len(shingles))
-                whole = mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64))
-                contents.append(int(whole.view(np.int64)[0]) if len(shingles) else None)
-                keys.append(block_keys(shingles, percent) if len(shingles) else shingles)
-            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(keys)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "keys"])
+            met = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column("text"), hasher, width)])
+            times += np.bincount((met % np.uint64(COUNT_PLACES)).astype(np.int64), minlength=COUNT_PLACES)
+        places = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(times[places])], names=["place", "times"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("print"), "text")
-    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, keys array<long>")
+    met = documents.select("text").mapInArrow(counted, "place int, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(COUNT_PLACES, np.int64)
+    times[met["place"].to_numpy()] = met["times"].to_numpy()
+    return times
 
 
-def shingle_lists(texts: DataFrame, width: int) -> DataFrame:
-    """The shingle sets themselves: (content, shingles), for texts with their ``content``."""
+def prefix_length(size: int, percent: int) -> int:
+    """So many of a set's shingles, first in any global order, that it shares one with every set it links to."""
+    return size - -(-size * percent // 100) + 1
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = TokenHasher()
+
+def set_signatures(documents: DataFrame, percent: int, width: int, times: np.ndarray) -> DataFrame:
+    """Per document: (doc_id, print, n_shingles, content, rarest).
+
+    ``print`` tells rows apart by id and text. Equal sets have equal ``content``,
+    empty ones NULL. ``rarest`` lists the shingles to index, in order; of equal
+    sets met in one task, one has it.
+    """
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, met = TokenHasher(), set()
         for batch in batches:
-            sets = _lists(list(_sets(batch, hasher, width)))
-            yield pa.RecordBatch.from_arrays([batch.column("content"), sets], names=["content", "shingles"])
+            sizes, contents, rarest = [], [], []
+            for shingles in _sets(batch.column("text"), hasher, width):
+                size = len(shingles)
+                content = int(mix(np.array([mix(shingles).sum() + np.uint64(size)], np.uint64)).view(np.int64)[0]) if size else None
+                sizes.append(size)
+                contents.append(content)
+                if content is None or content in met:
+                    rarest.append(shingles[:0])
+                    continue
+                met.add(content)
+                order = np.argsort(times[(shingles % np.uint64(COUNT_PLACES)).astype(np.int64)], kind="stable")
+                rarest.append(shingles[order[: prefix_length(size, percent)]])
+            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(rarest)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "rarest"])
 
-    return texts.select("content", "text").mapInArrow(listed, "content long, shingles array<long>")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("print"), "text")
+    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, rarest array<long>")
 
 
-def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each set, enough that linked sets share one: (key, content, size, position).
+def index_lists(signed: DataFrame, percent: int, times: np.ndarray) -> DataFrame:
+    """Index lists of two or more sets: (key, content, size, position, block).
 
-    How rare a shingle is comes from a table of counts of fixed size in which
-    shingles share places. Any order finds all links; a good one keeps lists short.
+    Sets of one block differ in size by less than linked sets may, and in
+    position by less than half. Frequent shingles, far above the mean, are dealt
+    to many tasks and taken to have a list without counting it.
     """
-    place = F.expr(f"pmod(key, {COUNT_PLACES})").cast("int").alias("place")
-    met = sets.select(F.explode("shingles").alias("key")).groupBy(place).agg(F.count("*").alias("times")).toPandas()
-    times = np.zeros(COUNT_PLACES, np.int64)
-    times[met["place"]] = met["times"]
+    frequent = [int(p) for p in np.argsort(-times)[:SPREAD] if times[p] > 4 * times.mean() + SPREAD]
+    place = F.pmod("key", F.lit(COUNT_PLACES))
+    is_frequent = place.isin(frequent) if frequent else F.lit(False)
+    placed = signed.select("content", F.col("n_shingles").cast("int").alias("size"), F.posexplode("rarest").alias("position", "key"))
+    part = F.when(is_frequent, F.pmod("content", F.lit(SPREAD))).otherwise(0).cast("int")
+    entries = placed.withColumn("part", part).repartition("key", "part")
+    several = (F.min("content") < F.max("content")) | is_frequent
+    shared = entries.groupBy("key", "part").agg(several.alias("several")).where("several").select("key", "part")
+    band = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
+    block = (band * 64 + F.floor(F.log2(F.col("position") + 1.0))).cast("int")
+    return entries.join(shared, ["key", "part"]).dropDuplicates(["key", "part", "content"]).select("key", "content", "size", "position", block.alias("block"))
+
+
+def candidate_sets(documents: DataFrame, signed: DataFrame, lists: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of the listed texts: (content, shingles).
+
+    One text of each content is read again. A bit table of fixed size picks them
+    within the scan, so the other texts are neither cut into words nor shuffled.
+    """
+    chosen = signed.join(lists.select("content").distinct(), "content").groupBy("content").agg(F.min("print").alias("print"))
+    slot = F.pmod("print", F.lit(WANTED_BITS))
+    held = chosen.groupBy(F.floor(slot / 64).cast("int").alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(print, {WANTED_BITS}) % 64 as int)))").alias("bits")).toArrow()
+    wanted = np.zeros(WANTED_BITS // 64, np.int64)
+    wanted[held["at"].to_numpy()] = held["bits"].to_numpy()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = TokenHasher()
         for batch in batches:
-            column = batch.column("shingles")
-            found = [np.zeros(0, np.int64)]
-            about = [np.zeros((0, 3), np.int64)]
-            for content, low, high in zip(batch.column("content").to_pylist(), column.offsets[:-1], column.offsets[1:], strict=True):
-                shingles = column.values[low.as_py() : high.as_py()].to_numpy()
-                size = len(shingles)
-                first = np.lexsort((shingles, times[shingles % COUNT_PLACES]))[: size - -(-size * percent // 100) + 1]
-                found.append(shingles[first])
-                about.append(np.stack([np.full(len(first), content), np.full(len(first), size), np.arange(len(first))], axis=1))
-            columns = [np.concatenate(found), *np.concatenate(about).T]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "size", "position"])
+            slots = batch.column("print").to_numpy() % WANTED_BITS
+            batch = batch.filter(pa.array((wanted[slots // 64] >> (slots % 64)) & 1 == 1))
+            yield pa.RecordBatch.from_arrays([batch.column("print"), _lists(list(_sets(batch.column("text"), hasher, width)))], names=["print", "shingles"])
 
-    return sets.mapInArrow(listed, "key long, content long, size long, position long")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("print"), "text")
+    sets = texts.mapInArrow(listed, "print long, shingles array<long>")
+    return sets.join(chosen, "print").dropDuplicates(["content"]).select("content", "shingles")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -165,59 +170,73 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return left.join(right, ["a", "b"]).where(100 * common >= percent * union).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
-    """Each document's group of near duplicates: (doc_id, n_shingles, component_id).
-
-    Words are runs of non-blank characters, A-Z lower-cased; a set holds the
-    distinct shingles of ``width`` words. Two documents link when their common
-    shingles are at least ``percent`` of all of theirs; ``component_id`` is the
-    smallest doc_id reachable over links. NULL and blank texts link to nothing.
-    Repeated rows are kept, and form one group.
-    """
-    store = store_for(documents.sparkSession, "near-duplicates")
-    signed = store.write("signatures", set_signatures(documents, percent, width))
-    keyed = signed.where("content is not null").select("content", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
-    close = keyed.join(shared, "key").select("content").distinct()
-    one_each = signed.join(close, "content").groupBy("content").agg(F.min(F.struct("doc_id", "print")).alias("one"))
-    one_each = one_each.select("content", F.col("one.doc_id").alias("one_id"), F.col("one.print").alias("one_print"))
-    same = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.xxhash64("text") == F.col("one_print"))
-    texts = documents.select("doc_id", "text").join(one_each, same).dropDuplicates(["content"])
-    sets = store.write("sets", shingle_lists(texts, width))
-
+def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of each list's sets with those of rank ``compared`` + 1 to ``until``, unless their blocks rule them out."""
+    hub = {c: F.col(f"hub_{c}") for c in ("content", "component", "size", "position", "weight")}
+    rank = F.row_number().over(W.partitionBy("key").orderBy(F.desc("weight"), "content"))
+    hubs = placed.withColumn("rank", rank).where((F.col("rank") <= until) & (F.col("rank") > compared))
+    hubs = hubs.select("key", *(F.col(c).alias(f"hub_{c}") for c in hub))
+
+    def can_link(smallest, largest, position):
+        shareable = F.least(largest - position, hub["size"] - hub["position"])
+        return (100 + percent) * shareable >= percent * (smallest + hub["size"])
+
+    blocks = placed.groupBy("key", "block").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("position").alias("first"),
+        F.min("component").alias("one"), F.max("component").alias("other"),
+    )
+    elsewhere = (F.col("one") != hub["component"]) | (F.col("other") != hub["component"])
+    asked = hubs.join(blocks, "key").where(elsewhere & can_link(F.col("smallest"), F.col("largest"), F.col("first"))).select("key", "block", *hub.values())
+    later = (F.col("weight") < hub["weight"]) | ((F.col("weight") == hub["weight"]) & (F.col("content") > hub["content"]))
+    apart = later & (F.col("component") != hub["component"])
+    near = can_link(F.col("size"), F.col("size"), F.col("position"))
+    return placed.join(asked, ["key", "block"]).where(apart & near).select(F.col("content").alias("a"), hub["content"].alias("b")).distinct()
+
+
+def linked_groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each listed set's group: (content, component)."""
+    store = store_for(lists.sparkSession, "near-duplicates")
     # The set with the most and the longest lists is the most typical of its group.
-    listed = store.write("rarest", rarest_shingles(sets, percent))
-    lists = listed.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
-    listed = listed.join(lists, "key")
-    weight = listed.groupBy("content").agg(F.sum("many").alias("weight"))
-    order = F.row_number().over(W.partitionBy("key").orderBy(F.desc("weight"), "content"))
-    ranked = store.write("ranked", listed.join(weight, "content").select("key", "content", "size", "position", order.alias("rank")))
+    length = lists.groupBy("key").agg(F.count("*").alias("many"))
+    weight = lists.join(length, "key").groupBy("content").agg(F.sum("many").alias("weight"))
+    placed = store.write("open", lists.join(weight, "content").withColumn("component", F.col("content")))
+    groups = weight.select("content", F.col("content").alias("component"))
 
     # A list whose sets are all in one group, or all compared, stays so: each round goes on with the others.
-    links, groups = None, ranked.select("content").distinct().withColumn("component", F.col("content"))
-    placed = ranked.withColumn("component", F.col("content"))
-    compared, until = 0, 1
+    links, compared, until = None, 0, 1
     while not placed.isEmpty():
-        hubs = placed.where((F.col("rank") > compared) & (F.col("rank") <= until)).select(
-            "key", *(F.col(c).alias(f"hub_{c}") for c in ("content", "component", "rank", "size", "position"))
-        )
-        shareable = F.least(F.col("size") - F.col("position"), F.col("hub_size") - F.col("hub_position"))
-        near = (100 + percent) * shareable >= percent * (F.col("size") + F.col("hub_size"))
-        apart = (F.col("component") != F.col("hub_component")) & (F.col("rank") > F.col("hub_rank"))
-        pairs = placed.join(hubs, "key").where(near & apart).select(F.col("content").alias("a"), F.col("hub_content").alias("b")).distinct()
-        found = _linked(store.write("pairs", pairs), sets, percent).checkpoint()
+        found = _linked(store.write("pairs", _pairs_to_compare(placed, compared, until, percent)), sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             joined = connected_components(links).withColumnRenamed("node", "content").withColumnRenamed("component", "joined")
             groups = groups.select("content").join(joined, "content", "left").select("content", F.coalesce("joined", "content").alias("component"))
+            placed = placed.drop("component").join(groups, "content")
         compared, until = until, until * 8
-        placed = placed.drop("component").join(groups, "content")
         split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("many"))
         open_keys = split.where((F.col("one") != F.col("other")) & (F.col("many") > compared + 1)).select("key")
-        placed = placed.join(open_keys, "key").checkpoint()
+        placed = placed.join(open_keys, "key", "left_semi").checkpoint()
+    return groups
+
 
-    whole = signed.select("doc_id", "n_shingles", "content").join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    alone = whole.where("content is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    grouped = whole.where("content is not null")
-    first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(first, "component").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
+    """Each document's group of near duplicates: (doc_id, n_shingles, component_id).
+
+    Words are runs of non-blank characters, A-Z lower-cased; a set holds the
+    distinct shingles of ``width`` words. Two documents link when their common
+    shingles are at least ``percent`` of all of theirs; ``component_id`` is the
+    smallest doc_id reachable over links. NULL and blank texts link to nothing.
+    Repeated rows are kept, and form one group.
+    """
+    store = store_for(documents.sparkSession, "near-duplicates")
+    times = shingle_frequencies(documents, width)
+    signed = store.write("signatures", set_signatures(documents, percent, width, times))
+    lists = store.write("lists", index_lists(signed, percent, times))
+    sets = store.write("sets", candidate_sets(documents, signed, lists, width))
+    groups = linked_groups(lists, sets, percent)
+
+    whole = signed.select("doc_id", "n_shingles", "content")
+    first = whole.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
+    placed = first.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    leaders = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    leaders = placed.join(leaders, "component").select("content", "component_id")
+    return whole.join(leaders, "content", "left").select("doc_id", "n_shingles", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
