@@ -10,12 +10,17 @@ Lists can be as long as a group of copies. They are not expanded into pairs: the
 list's most typical set is compared with the others, and a set that links to it
 takes over its group. Blocks that lie in the asking set's group already are
 skipped too, and only lists that still hold several groups are read again.
+
+This happens twice. First a short parity sketch of each set, which never makes
+linked sets look further apart than they are, stands in for it. The whole sets
+are compared only within the groups that this leaves, and only their texts are
+read again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,18 +87,29 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit or more for each shingle: whether an odd number of them falls on it.
+
+    A shingle that only one of two sets holds changes one bit, so sketches differ
+    in no more bits than the sets do in shingles.
+    """
+    bits = 64 << max(0, (len(shingles) - 1) // 64).bit_length()
+    places = (shingles >> np.uint64(32)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").view(np.uint64)
+
+
 def set_signatures(documents: DataFrame, percent: int, width: int, times: np.ndarray) -> DataFrame:
-    """Per document: (doc_id, print, n_shingles, content, rarest).
+    """Per document: (doc_id, print, n_shingles, content, rarest, sketch).
 
     ``print`` tells rows apart by id and text. Equal sets have equal ``content``,
     empty ones NULL. ``rarest`` lists the shingles to index, in order; of equal
-    sets met in one task, one has it.
+    sets met in one task, one has it and the :func:`parity_sketch`.
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, met = TokenHasher(), set()
         for batch in batches:
-            sizes, contents, rarest = [], [], []
+            sizes, contents, rarest, sketches = [], [], [], []
             for shingles in _sets(batch.column("text"), hasher, width):
                 size = len(shingles)
                 content = int(mix(np.array([mix(shingles).sum() + np.uint64(size)], np.uint64)).view(np.int64)[0]) if size else None
@@ -101,16 +117,18 @@ def set_signatures(documents: DataFrame, percent: int, width: int, times: np.nda
                 contents.append(content)
                 if content is None or content in met:
                     rarest.append(shingles[:0])
+                    sketches.append(shingles[:0])
                     continue
                 met.add(content)
                 order = np.argsort(times[(shingles % np.uint64(COUNT_PLACES)).astype(np.int64)], kind="stable")
                 rarest.append(shingles[order[: prefix_length(size, percent)]])
-            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(rarest)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "rarest"])
+                sketches.append(parity_sketch(shingles))
+            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(rarest), _lists(sketches)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "rarest", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("print"), "text")
-    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, rarest array<long>")
+    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, rarest array<long>, sketch array<long>")
 
 
 def index_lists(signed: DataFrame, percent: int, times: np.ndarray) -> DataFrame:
@@ -157,17 +175,35 @@ def candidate_sets(documents: DataFrame, signed: DataFrame, lists: DataFrame, wi
     return sets.join(chosen, "print").dropDuplicates(["content"]).select("content", "shingles")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough.
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the value of each: (a, b, left, right); ``values`` has (content, value)."""
+    left = pairs.join(values.select(F.col("content").alias("a"), F.col("value").alias("left")), "a")
+    return left.join(values.select(F.col("content").alias("b"), F.col("value").alias("right")), "b")
 
-    ``pairs`` is a written table, so Spark knows its size: few pairs are sent to
-    the sets, and only the sets of pairs are shuffled.
-    """
-    left = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-    right = pairs.join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b")
+
+def sets_alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose sets are similar enough; ``sets`` has (content, shingles)."""
+    both = _with_both(pairs, sets.withColumnRenamed("shingles", "value"))
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
-    return left.join(right, ["a", "b"]).where(100 * common >= percent * union).select("a", "b")
+    return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def sketches_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose sketches allow the similarity; ``sketches`` has (content, size, sketch)."""
+
+    def half(sketch):
+        """The sketch over half the places: both halves on top of each other."""
+        middle = (F.size(sketch) / 2).cast("int")
+        return F.zip_with(F.slice(sketch, 1, middle), F.slice(sketch, middle + 1, middle), lambda x, y: x.bitwiseXOR(y))
+
+    both = _with_both(pairs, sketches.select("content", F.struct("size", "sketch").alias("value")))
+    left, right = F.col("left.sketch"), F.col("right.sketch")
+    one = F.when(F.size(left) > F.size(right), half(left)).otherwise(left)
+    other = F.when(F.size(right) > F.size(left), half(right)).otherwise(right)
+    differing = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    allowed = (100 - percent) * (F.col("left.size") + F.col("right.size"))
+    return both.where((100 + percent) * differing <= allowed).select("a", "b")
 
 
 def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int) -> DataFrame:
@@ -193,8 +229,8 @@ def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int
     return placed.join(asked, ["key", "block"]).where(apart & near).select(F.col("content").alias("a"), hub["content"].alias("b")).distinct()
 
 
-def linked_groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each listed set's group: (content, component)."""
+def linked_groups(lists: DataFrame, percent: int, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each listed set's group: (content, component). ``alike`` keeps those of some pairs (a, b) that link."""
     store = store_for(lists.sparkSession, "near-duplicates")
     # The set with the most and the longest lists is the most typical of its group.
     length = lists.groupBy("key").agg(F.count("*").alias("many"))
@@ -205,7 +241,7 @@ def linked_groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # A list whose sets are all in one group, or all compared, stays so: each round goes on with the others.
     links, compared, until = None, 0, 1
     while not placed.isEmpty():
-        found = _linked(store.write("pairs", _pairs_to_compare(placed, compared, until, percent)), sets, percent).checkpoint()
+        found = alike(store.write("pairs", _pairs_to_compare(placed, compared, until, percent))).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             joined = connected_components(links).withColumnRenamed("node", "content").withColumnRenamed("component", "joined")
@@ -231,8 +267,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     times = shingle_frequencies(documents, width)
     signed = store.write("signatures", set_signatures(documents, percent, width, times))
     lists = store.write("lists", index_lists(signed, percent, times))
+    listed = signed.where(F.size("sketch") > 0).join(lists.select("content").distinct(), "content", "left_semi")
+    sketches = store.write("sketches", listed.groupBy("content").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
+    maybe = linked_groups(lists, percent, lambda pairs: sketches_alike(pairs, sketches, percent))
+    several = maybe.groupBy("component").agg(F.count("*").alias("many")).where("many > 1")
+    maybe = maybe.join(several, "component", "left_semi")
+    lists = store.write("lists", lists.join(maybe, "content").withColumn("key", F.xxhash64("key", "component")).drop("component"))
     sets = store.write("sets", candidate_sets(documents, signed, lists, width))
-    groups = linked_groups(lists, sets, percent)
+    groups = linked_groups(lists, percent, lambda pairs: sets_alike(pairs, sets, percent))
 
     whole = signed.select("doc_id", "n_shingles", "content")
     first = whole.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
