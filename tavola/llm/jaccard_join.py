@@ -1,26 +1,24 @@
 """Near-duplicate groups by exact Jaccard similarity of word shingles.
 
-Each text's set of shingles is put into one global order, rare ones first. Two
-sets that link share one of their first few shingles, so an inverted index of
-those finds all links. Its lists are cut into blocks of sets of similar size that
-hold the shingle at a similar position: size and position bound how much two
-sets can share, and a block that cannot reach the similarity is skipped whole.
-
-Lists can be as long as a group of copies. They are not expanded into pairs: the
-list's most typical set is compared with the others, and a set that links to it
-takes over its group. Blocks that lie in the asking set's group already are
-skipped too, and only lists that still hold several groups are read again.
-
-This happens twice. First a short parity sketch of each set, which never makes
-linked sets look further apart than they are, stands in for it. The whole sets
-are compared only within the groups that this leaves, and only their texts are
-read again.
+Each text's shingle set is put into one global order and cut into blocks by
+position in that order. Two sets that may link differ in fewer shingles than
+they have blocks, so at least one whole block is the same in both; an index of
+block contents finds all sets that may link and skips everything else unseen.
+
+The sets found are then listed under their rarest shingles. Each list is cut into
+blocks of sets of similar size that hold the shingle at a similar position: size
+and position bound how much two sets can share, and a block that cannot reach the
+similarity is skipped whole. Lists can be as long as a group of copies. They are
+not expanded into pairs: the list's most typical set is compared with the others,
+and a set that links to it takes over its group. Blocks that lie in the asking
+set's group already are skipped too, and only lists that still hold several
+groups are read again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +33,10 @@ from tavola.sources.tables import store_for
 #: White space splits words; everything else belongs to them.
 CLASSES = byte_classes(b" \t\n\x0b\x0c\r", rest=1)
 
-#: Places of the table that tells rare shingles from frequent ones; shingles share them.
-COUNT_PLACES = 1 << 17
+#: Places of the table that tells rare shingles from frequent ones.
+COUNT_PLACES = 1 << 18
 #: Bits of the table that picks the texts to read again; more texts only let others through.
 WANTED_BITS = 1 << 24
-#: Lists of a frequent shingle are dealt to this many tasks.
-SPREAD = 1024
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -65,99 +61,93 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all texts fall on each of ``COUNT_PLACES`` places."""
+def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Index keys of a set's blocks.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, times = TokenHasher(), np.zeros(COUNT_PLACES, np.int64)
-        for batch in batches:
-            met = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column("text"), hasher, width)])
-            times += np.bincount((met % np.uint64(COUNT_PLACES)).astype(np.int64), minlength=COUNT_PLACES)
-        places = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(times[places])], names=["place", "times"])
-
-    met = documents.select("text").mapInArrow(counted, "place int, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
-    times = np.zeros(COUNT_PLACES, np.int64)
-    times[met["place"].to_numpy()] = met["times"].to_numpy()
-    return times
-
-
-def prefix_length(size: int, percent: int) -> int:
-    """So many of a set's shingles, first in any global order, that it shares one with every set it links to."""
-    return size - -(-size * percent // 100) + 1
-
-
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit or more for each shingle: whether an odd number of them falls on it.
-
-    A shingle that only one of two sets holds changes one bit, so sketches differ
-    in no more bits than the sets do in shingles.
+    Sizes fall into bands; linked sets lie in the same or neighbouring ones, so
+    each set is indexed in two. In a band no linked pair differs in ``spread``
+    shingles or more, hence so many blocks. Empty blocks are alike in unrelated
+    sets; a set with more filled blocks than it can differ in shares a filled
+    one with every set it links to, and leaves the empty ones out. Sets too
+    small to differ at all have no keys.
     """
-    bits = 64 << max(0, (len(shingles) - 1) // 64).bit_length()
-    places = (shingles >> np.uint64(32)) & np.uint64(bits - 1)
-    return np.packbits(np.bincount(places.astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").view(np.uint64)
-
-
-def set_signatures(documents: DataFrame, percent: int, width: int, times: np.ndarray) -> DataFrame:
-    """Per document: (doc_id, print, n_shingles, content, rarest, sketch).
-
-    ``print`` tells rows apart by id and text. Equal sets have equal ``content``,
-    empty ones NULL. ``rarest`` lists the shingles to index, in order; of equal
-    sets met in one task, one has it and the :func:`parity_sketch`.
+    ratio = 100 / percent * 1.001
+    differing = (100 - percent) / (100 + percent)
+    band = int(math.log(len(shingles)) / math.log(ratio))
+    keys = []
+    for number in (band, band + 1):
+        largest = ratio ** (number + 1)
+        spread = int(2 * largest * differing) + 1
+        if spread < 2:
+            continue
+        spread += int(spread * 4 * math.exp(-0.5 / differing))  # to make up for the blocks that chance leaves empty
+        edges = (np.arange(1, spread, dtype=np.float64) * (2.0**64 / spread)).astype(np.uint64)
+        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+        inside = total[cuts[1:]] - total[cuts[:-1]]
+        place = np.uint64(number << 32) + np.arange(spread, dtype=np.uint64)
+        filled = cuts[1:] > cuts[:-1]
+        if np.count_nonzero(filled) <= (len(shingles) + largest) * differing:
+            filled[:] = True
+        keys.append(mix(inside ^ mix(place + np.uint64(1)))[filled])
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
+def content_of(shingles: np.ndarray) -> int | None:
+    """A number that equal sets share; None for the empty set."""
+    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]) if len(shingles) else None
+
+
+def set_signatures(documents: DataFrame, width: int) -> DataFrame:
+    """Per document: (doc_id, print, n_shingles, content).
+
+    ``print`` tells rows apart by id and text. Equal sets have equal ``content``, empty ones NULL.
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, met = TokenHasher(), set()
+        hasher = TokenHasher()
         for batch in batches:
-            sizes, contents, rarest, sketches = [], [], [], []
-            for shingles in _sets(batch.column("text"), hasher, width):
-                size = len(shingles)
-                content = int(mix(np.array([mix(shingles).sum() + np.uint64(size)], np.uint64)).view(np.int64)[0]) if size else None
-                sizes.append(size)
-                contents.append(content)
-                if content is None or content in met:
-                    rarest.append(shingles[:0])
-                    sketches.append(shingles[:0])
-                    continue
-                met.add(content)
-                order = np.argsort(times[(shingles % np.uint64(COUNT_PLACES)).astype(np.int64)], kind="stable")
-                rarest.append(shingles[order[: prefix_length(size, percent)]])
-                sketches.append(parity_sketch(shingles))
-            columns = [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(contents, pa.int64()), _lists(rarest), _lists(sketches)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "n_shingles", "content", "rarest", "sketch"])
+            found = [(len(s), content_of(s)) for s in _sets(batch.column("text"), hasher, width)]
+            sizes, contents = (pa.array(column, pa.int64()) for column in (zip(*found, strict=True) if found else ((), ())))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("print"), sizes, contents], names=["doc_id", "print", "n_shingles", "content"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("print"), "text")
-    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long, rarest array<long>, sketch array<long>")
+    return texts.mapInArrow(signed, f"doc_id {kind}, print long, n_shingles long, content long")
 
 
-def index_lists(signed: DataFrame, percent: int, times: np.ndarray) -> DataFrame:
-    """Index lists of two or more sets: (key, content, size, position, block).
+def block_index(documents: DataFrame, percent: int, width: int) -> DataFrame:
+    """The sets under their blocks: (content, key). Of equal sets met in one task, one is listed."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, met = TokenHasher(), {None}
+        for batch in batches:
+            contents, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for shingles in _sets(batch.column("text"), hasher, width):
+                content = content_of(shingles)
+                if content not in met:
+                    met.add(content)
+                    keys.append(block_keys(shingles, percent))
+                    contents.append(np.full(len(keys[-1]), content))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(contents)), pa.array(np.concatenate(keys).view(np.int64))], names=["content", "key"])
+
+    return documents.select("text").mapInArrow(listed, "content long, key long")
 
-    Sets of one block differ in size by less than linked sets may, and in
-    position by less than half. Frequent shingles, far above the mean, are dealt
-    to many tasks and taken to have a list without counting it.
-    """
-    frequent = [int(p) for p in np.argsort(-times)[:SPREAD] if times[p] > 4 * times.mean() + SPREAD]
-    place = F.pmod("key", F.lit(COUNT_PLACES))
-    is_frequent = place.isin(frequent) if frequent else F.lit(False)
-    placed = signed.select("content", F.col("n_shingles").cast("int").alias("size"), F.posexplode("rarest").alias("position", "key"))
-    part = F.when(is_frequent, F.pmod("content", F.lit(SPREAD))).otherwise(0).cast("int")
-    entries = placed.withColumn("part", part).repartition("key", "part")
-    several = (F.min("content") < F.max("content")) | is_frequent
-    shared = entries.groupBy("key", "part").agg(several.alias("several")).where("several").select("key", "part")
-    band = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
-    block = (band * 64 + F.floor(F.log2(F.col("position") + 1.0))).cast("int")
-    return entries.join(shared, ["key", "part"]).dropDuplicates(["key", "part", "content"]).select("key", "content", "size", "position", block.alias("block"))
 
+def sets_to_compare(documents: DataFrame, percent: int, width: int) -> DataFrame:
+    """The ``content`` of every set that has a whole block in common with another one."""
+    index = block_index(documents, percent, width).repartition("key")
+    shared = index.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("key")
+    return index.join(shared, "key").select("content").distinct()
 
-def candidate_sets(documents: DataFrame, signed: DataFrame, lists: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the listed texts: (content, shingles).
+
+def shingle_lists(documents: DataFrame, signed: DataFrame, close: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of ``close`` contents: (content, shingles).
 
     One text of each content is read again. A bit table of fixed size picks them
     within the scan, so the other texts are neither cut into words nor shuffled.
     """
-    chosen = signed.join(lists.select("content").distinct(), "content").groupBy("content").agg(F.min("print").alias("print"))
+    chosen = signed.join(close, "content").groupBy("content").agg(F.min("print").alias("print"))
     slot = F.pmod("print", F.lit(WANTED_BITS))
     held = chosen.groupBy(F.floor(slot / 64).cast("int").alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(print, {WANTED_BITS}) % 64 as int)))").alias("bits")).toArrow()
     wanted = np.zeros(WANTED_BITS // 64, np.int64)
@@ -175,37 +165,45 @@ def candidate_sets(documents: DataFrame, signed: DataFrame, lists: DataFrame, wi
     return sets.join(chosen, "print").dropDuplicates(["content"]).select("content", "shingles")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the value of each: (a, b, left, right); ``values`` has (content, value)."""
-    left = pairs.join(values.select(F.col("content").alias("a"), F.col("value").alias("left")), "a")
-    return left.join(values.select(F.col("content").alias("b"), F.col("value").alias("right")), "b")
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, enough that linked sets share one: (key, content, size, position, block).
+
+    How rare a shingle is comes from a table of counts of fixed size in which
+    shingles share places. Any order finds all links; a good one keeps lists short.
+    """
+    band = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
+    block = (band * 64 + F.floor(F.log2(F.col("position") + 1.0))).cast("int")
+    place = F.expr(f"pmod(key, {COUNT_PLACES})").cast("int").alias("place")
+    met = sets.select(F.explode("shingles").alias("key")).groupBy(place).agg(F.count("*").alias("times")).toPandas()
+    times = np.zeros(COUNT_PLACES, np.int64)
+    times[met["place"]] = met["times"]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("shingles")
+            found = [np.zeros(0, np.int64)]
+            about = [np.zeros((0, 3), np.int64)]
+            for content, low, high in zip(batch.column("content").to_pylist(), column.offsets[:-1], column.offsets[1:], strict=True):
+                shingles = column.values[low.as_py() : high.as_py()].to_numpy()
+                size = len(shingles)
+                first = np.lexsort((shingles, times[shingles % COUNT_PLACES]))[: size - -(-size * percent // 100) + 1]
+                found.append(shingles[first])
+                about.append(np.stack([np.full(len(first), content), np.full(len(first), size), np.arange(len(first))], axis=1))
+            columns = [np.concatenate(found), *np.concatenate(about).T]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "size", "position"])
+
+    return sets.mapInArrow(listed, "key long, content long, size long, position long").withColumn("block", block)
 
 
 def sets_alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose sets are similar enough; ``sets`` has (content, shingles)."""
-    both = _with_both(pairs, sets.withColumnRenamed("shingles", "value"))
+    """Those pairs (a, b) whose sets are similar enough; only the sets of pairs are shuffled twice."""
+    left = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
+    both = left.join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def sketches_alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose sketches allow the similarity; ``sketches`` has (content, size, sketch)."""
-
-    def half(sketch):
-        """The sketch over half the places: both halves on top of each other."""
-        middle = (F.size(sketch) / 2).cast("int")
-        return F.zip_with(F.slice(sketch, 1, middle), F.slice(sketch, middle + 1, middle), lambda x, y: x.bitwiseXOR(y))
-
-    both = _with_both(pairs, sketches.select("content", F.struct("size", "sketch").alias("value")))
-    left, right = F.col("left.sketch"), F.col("right.sketch")
-    one = F.when(F.size(left) > F.size(right), half(left)).otherwise(left)
-    other = F.when(F.size(right) > F.size(left), half(right)).otherwise(right)
-    differing = F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    allowed = (100 - percent) * (F.col("left.size") + F.col("right.size"))
-    return both.where((100 + percent) * differing <= allowed).select("a", "b")
-
-
 def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int) -> DataFrame:
     """Pairs (a, b) of each list's sets with those of rank ``compared`` + 1 to ``until``, unless their blocks rule them out."""
     hub = {c: F.col(f"hub_{c}") for c in ("content", "component", "size", "position", "weight")}
@@ -229,8 +227,8 @@ def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int
     return placed.join(asked, ["key", "block"]).where(apart & near).select(F.col("content").alias("a"), hub["content"].alias("b")).distinct()
 
 
-def linked_groups(lists: DataFrame, percent: int, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each listed set's group: (content, component). ``alike`` keeps those of some pairs (a, b) that link."""
+def linked_groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each listed set's group: (content, component)."""
     store = store_for(lists.sparkSession, "near-duplicates")
     # The set with the most and the longest lists is the most typical of its group.
     length = lists.groupBy("key").agg(F.count("*").alias("many"))
@@ -241,7 +239,7 @@ def linked_groups(lists: DataFrame, percent: int, alike: Callable[[DataFrame], D
     # A list whose sets are all in one group, or all compared, stays so: each round goes on with the others.
     links, compared, until = None, 0, 1
     while not placed.isEmpty():
-        found = alike(store.write("pairs", _pairs_to_compare(placed, compared, until, percent))).checkpoint()
+        found = sets_alike(store.write("pairs", _pairs_to_compare(placed, compared, until, percent)), sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             joined = connected_components(links).withColumnRenamed("node", "content").withColumnRenamed("component", "joined")
@@ -264,17 +262,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     Repeated rows are kept, and form one group.
     """
     store = store_for(documents.sparkSession, "near-duplicates")
-    times = shingle_frequencies(documents, width)
-    signed = store.write("signatures", set_signatures(documents, percent, width, times))
-    lists = store.write("lists", index_lists(signed, percent, times))
-    listed = signed.where(F.size("sketch") > 0).join(lists.select("content").distinct(), "content", "left_semi")
-    sketches = store.write("sketches", listed.groupBy("content").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
-    maybe = linked_groups(lists, percent, lambda pairs: sketches_alike(pairs, sketches, percent))
-    several = maybe.groupBy("component").agg(F.count("*").alias("many")).where("many > 1")
-    maybe = maybe.join(several, "component", "left_semi")
-    lists = store.write("lists", lists.join(maybe, "content").withColumn("key", F.xxhash64("key", "component")).drop("component"))
-    sets = store.write("sets", candidate_sets(documents, signed, lists, width))
-    groups = linked_groups(lists, percent, lambda pairs: sets_alike(pairs, sets, percent))
+    signed = store.write("signatures", set_signatures(documents, width))
+    close = store.write("close", sets_to_compare(documents, percent, width))
+    sets = store.write("sets", shingle_lists(documents, signed, close, width))
+    listed = store.write("rarest", rarest_shingles(sets, percent))
+    several = listed.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+    groups = linked_groups(listed.join(several, "key", "left_semi"), sets, percent)
 
     whole = signed.select("doc_id", "n_shingles", "content")
     first = whole.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
