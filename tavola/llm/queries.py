@@ -14,9 +14,11 @@ from tavola.llm.mixing import mix_sources
 from tavola.llm.personal_data import KINDS, personal_spans, spell_spans
 from tavola.llm.quality import document_quality
 from tavola.llm.repeated_passages import repeated_passages
+from tavola.llm.simhash import simhash_groups
 from tavola.llm.token_counts import token_counts
 from tavola.llm.topk_search import nearest_embeddings
 from tavola.llm.toxicity import document_toxicity
+from tavola.llm.whitening import whitened_embeddings
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def run_whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitened_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return simhash_groups(read_table(spark, folder, "documents"))
