@@ -45,7 +45,7 @@ def price_of(pizza_id: Column, prices: Mapping[int, int] = LIST_PRICES) -> Colum
     return expr
 
 
-def _price_sql(col: str = "pizza_id", prices: Mapping[int, int] = LIST_PRICES) -> str:
+def price_sql(col: str = "pizza_id", prices: Mapping[int, int] = LIST_PRICES) -> str:
     whens = " ".join(f"WHEN {pid} THEN {p}" for pid, p in prices.items())
     return f"CASE {col} {whens} END"
 
@@ -78,10 +78,10 @@ _KNOWN_ITEMS_SQL = "FROM items WHERE pizza_id IN (SELECT pizza_id FROM pizza_nam
 _DELIVERED_SQL = " AND order_id IN (SELECT order_id FROM trips WHERE cancellation IS NULL)"
 
 GROSS_REVENUE_SQL = f"""WITH {ITEMS_CTE_SQL}
-SELECT CAST(sum({_price_sql()}) AS BIGINT) AS money_made {_KNOWN_ITEMS_SQL}
+SELECT CAST(sum({price_sql()}) AS BIGINT) AS money_made {_KNOWN_ITEMS_SQL}
 """
 GROSS_REVENUE_DELIVERED_SQL = f"""{DELIVERY_CTES_SQL}
-SELECT CAST(sum({_price_sql()}) AS BIGINT) AS money_made {_KNOWN_ITEMS_SQL}{_DELIVERED_SQL}
+SELECT CAST(sum({price_sql()}) AS BIGINT) AS money_made {_KNOWN_ITEMS_SQL}{_DELIVERED_SQL}
 """
 
 
@@ -105,11 +105,11 @@ def revenue_with_extras(
 
 _EXTRAS_SQL = "coalesce(len(string_split(extras, ',')), 0)"
 REVENUE_WITH_EXTRAS_SQL = f"""WITH {ITEMS_CTE_SQL}
-SELECT CAST(coalesce(sum({_price_sql()}), 0) + coalesce(sum({_EXTRAS_SQL}), 0) AS BIGINT)
+SELECT CAST(coalesce(sum({price_sql()}), 0) + coalesce(sum({_EXTRAS_SQL}), 0) AS BIGINT)
            AS money_made {_KNOWN_ITEMS_SQL}
 """
 REVENUE_WITH_EXTRAS_DELIVERED_SQL = f"""{DELIVERY_CTES_SQL}
-SELECT CAST(coalesce(sum({_price_sql()}), 0) + coalesce(sum({_EXTRAS_SQL}), 0) AS BIGINT)
+SELECT CAST(coalesce(sum({price_sql()}), 0) + coalesce(sum({_EXTRAS_SQL}), 0) AS BIGINT)
            AS money_made {_KNOWN_ITEMS_SQL}{_DELIVERED_SQL}
 """
 
@@ -148,7 +148,7 @@ def net_revenue(
 
 
 _ORDER_REVENUE_SQL = f"""
-orev AS (SELECT order_id, sum({_price_sql()}) AS revenue {_KNOWN_ITEMS_SQL} GROUP BY order_id)"""
+orev AS (SELECT order_id, sum({price_sql()}) AS revenue {_KNOWN_ITEMS_SQL} GROUP BY order_id)"""
 
 NET_REVENUE_SQL = f"""{DELIVERY_CTES_SQL}, {_ORDER_REVENUE_SQL.strip()}
 SELECT CAST(round(coalesce(sum(o.revenue), 0) - coalesce(sum({COURIER_PAY_PER_KM} * t.distance), 0), 2)
@@ -240,7 +240,7 @@ def monthly_revenue_by_pizza(
 MONTHLY_REVENUE_BY_PIZZA_SQL = f"""{DELIVERY_CTES_SQL},
 d AS (SELECT DISTINCT order_id FROM trips WHERE cancellation IS NULL),
 r AS (SELECT CAST(date_trunc('month', i.order_time) AS DATE) AS month, n.pizza_name,
-             d.order_id IS NOT NULL AS delivered, {_price_sql('i.pizza_id')} AS price
+             d.order_id IS NOT NULL AS delivered, {price_sql('i.pizza_id')} AS price
       FROM items i JOIN pizza_names n USING (pizza_id) LEFT JOIN d USING (order_id)
       WHERE i.order_time IS NOT NULL)
 SELECT month, pizza_name, CAST(count(*) AS BIGINT) AS pizzas_ordered,
@@ -285,7 +285,7 @@ def daily_operations_report(
 DAILY_OPERATIONS_REPORT_SQL = f"""{DELIVERY_CTES_SQL},
 od AS (SELECT order_id, CAST(order_time AS DATE) AS order_date, count(*) AS pizzas,
               sum(CASE WHEN pizza_id IN (SELECT pizza_id FROM pizza_names)
-                       THEN {_price_sql()} END) AS revenue
+                       THEN {price_sql()} END) AS revenue
        FROM items WHERE order_time IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT od.*, t.order_id IS NOT NULL AS has_trip, t.cancellation, t.duration
       FROM od LEFT JOIN trips t USING (order_id))
@@ -408,7 +408,7 @@ nets AS (SELECT rid, topping_id, sum(w) AS net FROM w JOIN pizza_toppings USING
 c AS (SELECT rid, coalesce(sum(net * cost_cents), 0) AS cents,
              coalesce(sum(net) FILTER (WHERE cost_cents IS NULL), 0) AS uncosted
       FROM nets LEFT JOIN topping_costs USING (topping_id) GROUP BY rid),
-p AS (SELECT d.*, CAST({_price_sql()} AS BIGINT) AS price,
+p AS (SELECT d.*, CAST({price_sql()} AS BIGINT) AS price,
              CAST(coalesce(cents, 0) AS DECIMAL(18,2)) * 0.01 AS cost, coalesce(uncosted, 0) AS uncosted
       FROM d LEFT JOIN c USING (rid))
 SELECT id, order_id, pizza_name, price, cost AS topping_cost,

@@ -18,8 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.jobs import all_jobs
-from tavola.operators.changelog import ChangeLog
 from tavola.operators.dense_ids import with_dense_ids
+from tavola.operators.merging import merge_batch, newest_row
 from tavola.plans import cleaning, couriers, ingredients, loyalty, merges, models, orders, pricing
 from tavola.sources import SchemaMismatch, TableStore, schemas
 from tavola.sources.feeds import Feeds
@@ -280,38 +280,78 @@ def test_uncommitted_versions_are_invisible(spark):
     assert store.read("t").count() == 3
 
 
+def _store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="tavola-store-"))
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_merges_are_idempotent(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="tavola-log-")
     feed = Feeds(spark, sf0001).runner_orders
     first, second = feed.randomSplit([1.0, 1.0], 3)
-    trips = merges.merge_trips(merges.trips_log(spark, root + "/trips"), [first, second, first, second])
-    expected = sorted(map(tuple, cleaning.clean_trips(feed).collect()))
-    assert sorted(map(tuple, trips.collect())) == expected
+    trips = merges.merge_trips(_store(spark), [first, second, first, second])
+    assert _rows(trips) == _rows(cleaning.clean_trips(feed))
     members = Feeds(spark, sf0001).diner_members
-    table = merges.merge_members(merges.members_log(spark, root + "/members"), [members, members])
+    table = merges.merge_members(_store(spark), [members, members])
     assert table.count() == members.select("customer_id").distinct().count()
 
 
-def test_change_log_replays_and_compaction(spark):
-    # Made-up keyed rows written as batches.
-    schema = schemas.DINER_MEMBERS
-    log = ChangeLog(spark, tempfile.mkdtemp(prefix="tavola-log-"), schema, ["customer_id"], compact_every=3)
-    d = dt.date
-    log.append(spark.createDataFrame([("a", d(2024, 1, 1)), ("b", d(2024, 1, 2))], schema), seq=0)
-    log.append(spark.createDataFrame([("a", d(2024, 3, 1))], schema), seq=1)
-    log.append(spark.createDataFrame([("a", d(2030, 1, 1))], schema), seq=1)  # replay: skipped
-    # A batch folder without its commit marker, as left by a write that stopped.
-    spark.createDataFrame([("z", d(2024, 1, 1), 7)], "customer_id string, join_date date, _seq long") \
-        .write.parquet(f"{log.root}/b000000000000002-b-partial")
-    latest = {r[0]: r[1] for r in log.read().collect()}
-    assert latest == {"a": d(2024, 3, 1), "b": d(2024, 1, 2)}
-    log.append(spark.createDataFrame([("c", d(2024, 5, 5))], schema), seq=2)  # third batch: snapshot
-    assert log.has_batch(2) and log.changes().count() == 3
-    log.append(spark.createDataFrame([("b", d(2024, 6, 6))], schema), seq=3)
-    after = {r[0]: r[1] for r in log.read().collect()}
-    assert after == {"a": d(2024, 3, 1), "b": d(2024, 6, 6), "c": d(2024, 5, 5)}
-    assert log.changes().count() == 4
-    assert log.has_batch(0) and not log.has_batch(4)
+def test_merged_rows_replace_stored_ones(spark):
+    """Made-up keyed rows; a version without its marker stands for a merge that stopped."""
+    store = _store(spark)
+    for rows in ([("a", 1, 1), ("b", 2, 2)], [("a", 3, None)], [("a", 3, None)], [("c", 0, 0)]):
+        merge_batch(store, "t", spark.createDataFrame(rows, "id string, n int, m int"), newest_row("id"))
+    spark.createDataFrame([("z", 9, 9)], "id string, n int, m int").write.parquet(f"{store.root}/t/v999999999999999-stopped")
+    assert _rows(store.read("t")) == [("a", 3, None), ("b", 2, 2), ("c", 0, 0)]
+
+
+def test_order_facts_do_not_depend_on_batches(spark, sf0001):
+    feeds = Feeds(spark, sf0001)
+    parts = {
+        "orders": merges.ordered_parts(feeds.customer_orders, feeds.pizza_names),
+        "trips": merges.dispatched_parts(feeds.runner_orders),
+        "ratings": merges.rated_parts(feeds.runner_ratings),
+    }
+    whole = _store(spark)
+    for name, rows in parts.items():
+        merges.merge_order_parts(whole, name, rows)
+    cut = _store(spark)
+    batches = [(f"{name} {n}", piece) for name, rows in parts.items() for n, piece in enumerate(rows.randomSplit([1.0, 2.0], 4))]
+    for name, rows in [*reversed(batches), *batches[:2]]:
+        merges.merge_order_parts(cut, name, rows)
+    facts = merges.order_facts(whole)
+    assert _rows(facts) == _rows(merges.order_facts(cut))
+    earned = facts.agg(F.sum(F.col("revenue") + F.col("extras_charge"))).first()[0]
+    assert earned == pricing.revenue_with_extras(cleaning.clean_items(feeds.customer_orders), feeds.pizza_names).first()[0]
+
+
+def test_overdue_orders_are_withdrawn_when_late_records_arrive(spark):
+    """Made-up orders and dispatch records, in three loads; nothing new comes in the fourth."""
+    folder = tempfile.mkdtemp(prefix="tavola-feed-")
+    noon = dt.datetime(2024, 5, 1, 12)
+
+    def minutes(n):
+        return noon + dt.timedelta(minutes=n)
+
+    def load(number, orders, trips):
+        rows = [(o, 1, 1, None, None, t) for o, t in orders]
+        spark.createDataFrame(rows, schemas.CUSTOMER_ORDERS).write.parquet(f"{folder}/orders/{number}")
+        rows = [(o, 1, p and p.strftime("%Y-%m-%d %H:%M:%S"), None, None, c) for o, p, c in trips]
+        spark.createDataFrame(rows, schemas.RUNNER_ORDERS).write.parquet(f"{folder}/trips/{number}")
+
+    def overdue():
+        found = stream_jobs.stream_overdue_orders(spark, f"{folder}/orders/*/*.parquet", f"{folder}/trips/*/*.parquet")
+        return {r.order_id: r.pickup_time for r in found.collect()}
+
+    load(1, [(1, noon), (2, noon), (3, noon), (4, None), (5, noon)], [(2, minutes(60), None), (6, minutes(30), None), (7, minutes(90), None)])
+    assert overdue() == {1: None, 3: None, 5: None}
+    load(2, [(6, noon), (7, noon)], [(1, minutes(59), "null"), (3, minutes(61), None), (5, None, "Kitchen Cancelled")])
+    assert overdue() == {3: minutes(61), 7: minutes(90)}
+    load(3, [(2, minutes(-30)), (3, minutes(5))], [(3, minutes(61), None)])
+    assert overdue() == {2: minutes(60), 3: minutes(61), 7: minutes(90)}
+    assert overdue() == {2: minutes(60), 3: minutes(61), 7: minutes(90)}
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
