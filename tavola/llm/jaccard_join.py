@@ -146,23 +146,27 @@ def shingle_lists(documents: DataFrame, signed: DataFrame, close: DataFrame, wid
 
     One text of each content is read again. A bit table of fixed size picks them
     within the scan, so the other texts are neither cut into words nor shuffled.
+    A few sets more may get through, and one that repeated rows hold may come
+    once from each task.
     """
     chosen = signed.join(close, "content").groupBy("content").agg(F.min("print").alias("print"))
     slot = F.pmod("print", F.lit(WANTED_BITS))
-    held = chosen.groupBy(F.floor(slot / 64).cast("int").alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(print, {WANTED_BITS}) % 64 as int)))").alias("bits")).toArrow()
+    bits = F.expr(f"bit_or(shiftleft(1L, cast(pmod(print, {WANTED_BITS}) % 64 as int)))").alias("bits")
+    held = chosen.groupBy(F.floor(slot / 64).cast("int").alias("at")).agg(bits).toArrow()
     wanted = np.zeros(WANTED_BITS // 64, np.int64)
     wanted[held["at"].to_numpy()] = held["bits"].to_numpy()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = TokenHasher()
+        hasher, met = TokenHasher(), {None}
         for batch in batches:
             slots = batch.column("print").to_numpy() % WANTED_BITS
-            batch = batch.filter(pa.array((wanted[slots // 64] >> (slots % 64)) & 1 == 1))
-            yield pa.RecordBatch.from_arrays([batch.column("print"), _lists(list(_sets(batch.column("text"), hasher, width)))], names=["print", "shingles"])
+            texts = batch.column("text").filter(pa.array((wanted[slots // 64] >> (slots % 64)) & 1 == 1))
+            found = {content_of(s): s for s in _sets(texts, hasher, width)}
+            new = [content for content in found if content not in met]
+            met.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), _lists([found[c] for c in new])], names=["content", "shingles"])
 
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("print"), "text")
-    sets = texts.mapInArrow(listed, "print long, shingles array<long>")
-    return sets.join(chosen, "print").dropDuplicates(["content"]).select("content", "shingles")
+    return documents.select(F.xxhash64("doc_id", "text").alias("print"), "text").mapInArrow(listed, "content long, shingles array<long>")
 
 
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -196,16 +200,23 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def sets_alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough; only the sets of pairs are shuffled twice."""
+    """Those pairs (a, b, group) whose sets are similar enough.
+
+    ``pairs`` is a written table, so Spark knows its size: few pairs are sent to
+    the sets, and only the sets of pairs are shuffled.
+    """
     left = pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-    both = left.join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b")
+    right = pairs.join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
+    return left.join(right, ["a", "b", "group"]).where(100 * common >= percent * union).select("a", "b", "group").distinct()
 
 
 def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of each list's sets with those of rank ``compared`` + 1 to ``until``, unless their blocks rule them out."""
+    """Pairs of each list's sets with those of rank ``compared`` + 1 to ``until``: (a, b, group), the latter being b's.
+
+    Pairs that their blocks rule out are left out.
+    """
     hub = {c: F.col(f"hub_{c}") for c in ("content", "component", "size", "position", "weight")}
     rank = F.row_number().over(W.partitionBy("key").orderBy(F.desc("weight"), "content"))
     hubs = placed.withColumn("rank", rank).where((F.col("rank") <= until) & (F.col("rank") > compared))
@@ -224,32 +235,30 @@ def _pairs_to_compare(placed: DataFrame, compared: int, until: int, percent: int
     later = (F.col("weight") < hub["weight"]) | ((F.col("weight") == hub["weight"]) & (F.col("content") > hub["content"]))
     apart = later & (F.col("component") != hub["component"])
     near = can_link(F.col("size"), F.col("size"), F.col("position"))
-    return placed.join(asked, ["key", "block"]).where(apart & near).select(F.col("content").alias("a"), hub["content"].alias("b")).distinct()
+    return placed.join(asked, ["key", "block"]).where(apart & near).select(F.col("content").alias("a"), hub["content"].alias("b"), hub["component"].alias("group")).distinct()
 
 
-def linked_groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each listed set's group: (content, component)."""
+def links_between(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the listed sets, enough to connect all that link."""
     store = store_for(lists.sparkSession, "near-duplicates")
     # The set with the most and the longest lists is the most typical of its group.
     length = lists.groupBy("key").agg(F.count("*").alias("many"))
     weight = lists.join(length, "key").groupBy("content").agg(F.sum("many").alias("weight"))
     placed = store.write("open", lists.join(weight, "content").withColumn("component", F.col("content")))
-    groups = weight.select("content", F.col("content").alias("component"))
 
     # A list whose sets are all in one group, or all compared, stays so: each round goes on with the others.
-    links, compared, until = None, 0, 1
+    links, compared, until = placed.select(F.col("content").alias("a"), F.col("content").alias("b")).limit(0), 0, 1
     while not placed.isEmpty():
-        found = sets_alike(store.write("pairs", _pairs_to_compare(placed, compared, until, percent)), sets, percent).checkpoint()
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            joined = connected_components(links).withColumnRenamed("node", "content").withColumnRenamed("component", "joined")
-            groups = groups.select("content").join(joined, "content", "left").select("content", F.coalesce("joined", "content").alias("component"))
-            placed = placed.drop("component").join(groups, "content")
-        compared, until = until, until * 8
+        found = store.write("links", sets_alike(store.write("pairs", _pairs_to_compare(placed, compared, until, percent)), sets, percent))
+        links = links.unionByName(found.select("a", "b"))
+        # Links lead to sets that come earlier in every list, so groups are never swapped.
+        joined = found.groupBy(F.col("a").alias("content")).agg(F.min("group").alias("group"))
+        placed = placed.join(joined, "content", "left").withColumn("component", F.coalesce("group", "component")).drop("group")
+        compared, until = until, until * 32
         split = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("many"))
         open_keys = split.where((F.col("one") != F.col("other")) & (F.col("many") > compared + 1)).select("key")
-        placed = placed.join(open_keys, "key", "left_semi").checkpoint()
-    return groups
+        placed = store.write("open", placed.join(open_keys, "key", "left_semi"))
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
@@ -265,9 +274,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 90, width: int =
     signed = store.write("signatures", set_signatures(documents, width))
     close = store.write("close", sets_to_compare(documents, percent, width))
     sets = store.write("sets", shingle_lists(documents, signed, close, width))
-    listed = store.write("rarest", rarest_shingles(sets, percent))
+    listed = rarest_shingles(sets, percent).repartition("key")
     several = listed.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
-    groups = linked_groups(listed.join(several, "key", "left_semi"), sets, percent)
+    links = links_between(store.write("lists", listed.join(several, "key", "left_semi")), sets, percent)
+    groups = connected_components(links).withColumnRenamed("node", "content")
 
     whole = signed.select("doc_id", "n_shingles", "content")
     first = whole.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
