@@ -51,9 +51,10 @@ def word_filter(words: DataFrame):
 def item_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows of consecutive item words: (window, items), with the ids of the items that hold each.
 
-    An item of fewer words than ``width``, but not none, is one window.
+    An item of fewer words than ``width``, but not none, is one window. Items
+    without an id have windows too, but are not listed.
     """
-    split = items.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    split = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = split.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, F.lit(width)))).alias("window"))
     return windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))
