@@ -6,8 +6,8 @@ sort key at approximate quantiles, so each range holds about the same number
 of rows however the key values are spread. Each range is counted, a running
 sum over the small table of range counts gives each range's first id, and ids
 inside a range come from a ``row_number()`` partitioned by range. The quantiles
-come from a digest of fixed size, so there are at most about ``DIGEST_ACCURACY``
-ranges and broadcasting their table is safe.
+are those of a sample of bounded size, and there are at most ``MOST_RANGES``
+ranges, so neither finding them nor broadcasting their table grows with the rows.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Accuracy of the quantile digest that every task sends: its size does not grow with the rows.
-DIGEST_ACCURACY = 10_000
+#: Ranges at most, and the accuracy of their cut points.
+MOST_RANGES = 10_000
+#: About so many keys, spread over all tasks, tell where to cut.
+SAMPLED_KEYS = 1_000_000
 
 
 def _range_column(
@@ -31,15 +33,14 @@ def _range_column(
     # more rows per range than ``rows_per_range`` (one range is sorted by one task).
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(-(-n // rows_per_range), min(4 * cores, n // min_rows_per_range))
-    ranges = max(1, min(DIGEST_ACCURACY, wanted))
+    ranges = max(1, min(MOST_RANGES, wanted))
     if ranges == 1:
         return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0)), 1
     probabilities = [i / ranges for i in range(1, ranges)]
     # Cut points only balance the ranges; whatever their error, no row is lost or counted twice.
-    cuts = df.agg(
-        F.percentile_approx(leading_key, probabilities, DIGEST_ACCURACY).alias("cuts")
-    ).first()["cuts"]
-    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
+    sampled = df.select(leading_key).sample(min(1.0, SAMPLED_KEYS / n), seed=1)
+    cuts = sampled.agg(F.percentile_approx(leading_key, probabilities, MOST_RANGES).alias("cuts")).first()["cuts"]
+    splits = [float("-inf")] + sorted({float(c) for c in cuts or [] if c is not None}) + [float("inf")]
     keyed = df.withColumn("_key_d", F.col(leading_key).cast("double"))
     bucketed = Bucketizer(
         splits=splits, inputCol="_key_d", outputCol="_bucket", handleInvalid="keep"
@@ -70,7 +71,7 @@ def with_dense_ids(
     """
     ranged, ranges = _range_column(df, leading_key, rows_per_range, min_rows_per_range)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # The range table is small (see DIGEST_ACCURACY): one task may sum it.
+    # The range table is small (see MOST_RANGES): one task may sum it.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")

@@ -27,7 +27,7 @@ def menu_recommendations(sales: DataFrame, menu: DataFrame, cutoff: dt.date = RE
     customer did. Pairs with few common buyers hardly count, so without such
     habits the best sellers come first. Only sales before ``cutoff`` are used.
     Each customer is one row with their products; the menu is small, and what is
-    known about its products travels with those rows as one map.
+    known about its products is one value that those rows share.
     """
     past = sales.where(F.col("order_date") < F.lit(cutoff)).join(menu.select("product_id").distinct(), "product_id", "left_semi")
     bought = past.groupBy("customer_id", "product_id").agg(F.count("*").alias("sold"))
@@ -39,12 +39,13 @@ def menu_recommendations(sales: DataFrame, menu: DataFrame, cutoff: dt.date = RE
     pairs = shapes.select("basket", "customers", F.explode("basket").alias("one")).select("one", "customers", F.explode("basket").alias("other"))
     both = pairs.where("one != other").groupBy("one", "other").agg(F.sum("customers").alias("both"))
     buyers = products.select("product_id", "buyers")
+    customers = baskets.agg(F.count("*").alias("customers")).scalar()
     expected = F.col("a.buyers") * F.col("b.buyers") / F.col("customers")
     lift = F.log((F.col("both") + SETTLED_BUYERS) / (expected + SETTLED_BUYERS))
     habits = (
         both.join(buyers.alias("a"), F.col("one") == F.col("a.product_id"))
         .join(buyers.alias("b"), F.col("other") == F.col("b.product_id"))
-        .crossJoin(baskets.agg(F.count("*").alias("customers")))
+        .withColumn("customers", customers)
         .groupBy("one")
         .agg(F.map_from_entries(F.collect_list(F.struct("other", lift.alias("lift")))).alias("habits"))
     )
@@ -57,7 +58,7 @@ def menu_recommendations(sales: DataFrame, menu: DataFrame, cutoff: dt.date = RE
 
     open_products = F.filter("products", lambda p: ~F.array_contains("basket", p["product_id"]))
     ranked = F.sort_array(F.transform(open_products, lambda p: F.struct(score(p).alias("score"), (-p["product_id"]).alias("id"))), asc=False)
-    best = baskets.crossJoin(F.broadcast(catalogue)).select("customer_id", F.posexplode(F.slice(ranked, 1, k)).alias("at", "best"))
+    best = baskets.withColumn("products", catalogue.scalar()).select("customer_id", F.posexplode(F.slice(ranked, 1, k)).alias("at", "best"))
     return best.select("customer_id", (F.col("at") + 1).alias("rank"), (-F.col("best.id")).alias("product_id"))
 
 
