@@ -1,12 +1,14 @@
-"""Personal data in texts, by weak supervision.
-
-Candidate spans come from strict patterns and from looser ones. Three labelers
-vote on each: a pattern labeler (does the span pass its kind's rule?), a
-gazetteer (a known mail domain ending, country code, card issuer, network
-block?) and a context labeler (does the text before it announce such data?).
-Expectation-maximisation finds how reliable each labeler is from the votes
-alone, and a logistic span classifier is then trained on what the votes amount
-to. Spans of the strict patterns are always kept; the classifier adds others.
+"""Personal data and credentials in texts, by weak supervision.
+
+Candidate spans come from strict patterns, and from looser ones for spelt-out
+addresses, national numbers and long keys. Matches of a strict pattern that break
+its kind's rule stay candidates. Three labelers vote for or against each span or
+abstain: a pattern labeler (rule kept or broken, known key format), a gazetteer
+(mail domain endings, country codes, card issuers, network blocks) and a context
+labeler (what the text before it announces). Expectation-maximisation finds how
+reliable each labeler is for each kind from the votes alone. A logistic span
+classifier is then trained on what the votes amount to, and decides on every span
+outside the strict patterns; valid spans of those are always kept.
 Everything that reads texts is a DataFrame expression; the fits run on a table of
 vote patterns, whose size does not depend on the data.
 """
@@ -14,6 +16,7 @@ vote patterns, whose size does not depend on the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tavola.sources.tables import store_for
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 
 #: Strict pattern of each kind. ``\G`` lets a match begin where the last one ended; otherwise it
 #: begins with its run of characters, so that long runs are read once.
@@ -31,32 +34,47 @@ STRICT = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Looser pattern of each kind that has one: spelt-out addresses and national numbers.
+#: Looser pattern of each kind that has one: spelt-out addresses, national numbers, and long runs of letters and digits.
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]++)++",
     "phone": r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{2,4}(?:[ -][0-9]{2,4}){1,3}(?![0-9])",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+",
 }
 #: Something short that every match of the kind holds, to pass over texts without it.
-NEEDS = {"email": "(?i)@|[\\[(]at[\\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"[+(0][0-9]"}
+NEEDS = {
+    "email": "(?i)@|[\\[(]at[\\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"[+(0][0-9]", "secret": "[A-Za-z0-9_-]{16}",
+}
 
-#: What the gazetteer labeler looks for within a span.
+#: Known formats of keys: what the pattern labeler votes for and against among long runs.
+KEY_FORMATS = (
+    r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|xox[abprs]-[0-9A-Za-z-]+)$",
+    r"^([A-Za-z]+[0-9]{1,4}|[A-Za-z]+([_-][A-Za-z0-9]{1,12})+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$",
+)
+#: What the gazetteer labeler looks for within a span: signs for and against.
 GAZETTEER = {
-    "email": r"(?i)[. )\]](com|org|net|edu|gov|io|info|biz|eu|uk|us|de|fr|es|it|nl|ch|at|be|ca|au)$",
-    "ip": r"^(10|127|192\.168|172\.(1[6-9]|2[0-9]|3[01])|8\.8)\.",
-    "card": r"^(4|5[1-5]|2[2-7]|3[47]|35|6[05])",
-    "phone": r"^(\+(1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(|0)",
+    "email": (r"(?i)[. )\]](com|org|net|edu|gov|io|info|biz|eu|uk|us|de|fr|es|it|nl|ch|at|be|ca|au)$", r"(?i)\.(png|jpe?g|gif|svg|js|css)$"),
+    "ip": (r"^([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.", r"^(0|127|22[4-9]|2[3-9][0-9])\.|^([0-9]\.){3}[0-9]$"),
+    "card": (r"^(3[47][0-9]{13}|(4|5[1-5]|2[2-7]|35|6[05])[0-9]{14,})$", r"^([01789]|[2-6][0-9]{14}$)"),
+    "phone": (r"^\+(1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])", r"^0[0-9][ /-][0-9]{2}[ -][0-9]{2,4}$"),
+    "secret": (r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9].*[0-9].*[0-9])[A-Za-z0-9]{32,}$", r"(?i)^(isbn|issn|doi|utf|iso|sha|md5|rfc)[0-9_-]"),
 }
-#: Words that announce each kind, looked for shortly before a span.
+#: What announces each kind shortly before a span, and what announces something else.
 CONTEXT = {
-    "email": r"(?i)\b(e-?mail|mail|contact|correo|courriel|kontakt|write to)\b",
-    "ip": r"(?i)\b(ip|host|server|address|client|login)\b",
-    "card": r"(?i)\b(card|visa|mastercard|amex|karte|carte|tarjeta|payment)\b",
-    "phone": r"(?i)\b(phone|tel|telephone|call|mobile|fax|telefon|teléfono|téléphone)\b",
+    "email": (r"(?i)\b(e-?mail|mail|contact|correo|courriel|kontakt|write to)\b", r"(?i)\b(image|file|src)\W*$"),
+    "ip": (r"(?i)\b(ip|host|server|address|client|login)\b", r"(?i)\b(version|release|section|v)\W*$"),
+    "card": (r"(?i)\b(card|visa|mastercard|amex|karte|carte|tarjeta|payment)\b", r"(?i)\b(order|invoice|tracking|serial|isbn|imei)\b"),
+    "phone": (r"(?i)\b(phone|tel|telephone|call|mobile|fax|telefon|teléfono|téléphone)\b", r"(?i)\b(order|invoice|date|isbn|serial|score)\b"),
+    "secret": (
+        r"(?i)(password|passwd|pwd|passphrase|token|secret|credential|api[ _-]?key|access[ _-]?key)s?[\"']?\s{0,3}(=|:|is)\s{0,3}[\"']?$",
+        r"(?i)\b(commit|checksum|digest|hash|revision|sha-?[0-9]*|md5|uuid|etag)\W*$",
+    ),
 }
 CONTEXT_CHARS = 40
 LABELERS = ("pattern", "gazetteer", "context")
+#: What a span looks like: its length and its share of digits, in a few steps.
+SHAPES = ("size", "digits")
 
-_SPAN = "array<struct<kind:int,start:int,stop:int,strict:boolean,pattern:boolean,gazetteer:boolean,context:boolean,size:int>>"
+_SPAN = "array<struct<kind:int,start:int,stop:int,strict:boolean,pattern:int,gazetteer:int,context:int,size:int,digits:int>>"
 
 
 def _digits(span: Column) -> Column:
@@ -86,6 +104,26 @@ def _passes(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _vote(text: Column, signs: tuple[str, str]) -> Column:
+    """-1 where the sign against is there, 1 where only the one for is, otherwise 0: an abstention."""
+    return F.when(text.rlike(signs[1]), -1).when(text.rlike(signs[0]), 1).otherwise(0)
+
+
+def _pattern_vote(kind: str, span: Column, strict: bool, valid: Column) -> Column:
+    """Whether the span keeps its kind's rule; the rule of looser patterns is open, so they get no vote."""
+    if kind == "secret":
+        return _vote(span, KEY_FORMATS)
+    if kind == "card":  # some issuers use 15 digits
+        return F.when(_luhn(_digits(span)), 1).otherwise(-1)
+    return F.when(valid, 1).otherwise(-1) if strict else F.lit(0)
+
+
+def _worth_a_vote(kind: str, span: Column) -> Column:
+    """Whether a match that breaks its kind's rule comes near enough to it to be a candidate."""
+    near = {"card": (15, 19), "phone": (7, 16)}
+    return F.length(_digits(span)).between(*near[kind]) if kind in near else F.lit(True)
+
+
 def _spans(text: Column, kind: str, strict: bool) -> Column:
     """All candidates of one pattern, with their places in code points and the labelers' votes."""
     pattern = (STRICT if strict else LOOSE)[kind]
@@ -95,18 +133,19 @@ def _spans(text: Column, kind: str, strict: bool) -> Column:
     def step(done: Column, part: Column) -> Column:
         gap, span = part["gap"], part["span"]
         start = done["at"] + F.length(gap)
-        valid = _passes(kind, span) if strict else F.lit(True)
+        valid = _passes(kind, span) if strict else F.lit(False)
         votes = F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
             start.alias("start"),
             (start + F.length(span)).alias("stop"),
-            F.lit(strict).alias("strict"),
-            F.lit(strict).alias("pattern"),
-            span.rlike(GAZETTEER[kind]).alias("gazetteer"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).rlike(CONTEXT[kind]).alias("context"),
+            valid.alias("strict"),
+            _pattern_vote(kind, span, strict, valid).alias("pattern"),
+            _vote(_digits(span) if kind == "card" else span, GAZETTEER[kind]).alias("gazetteer"),
+            _vote(F.right(gap, F.lit(CONTEXT_CHARS)), CONTEXT[kind]).alias("context"),
             F.least(F.length(span) / 6, F.lit(4)).cast("int").alias("size"),
+            (4 * F.length(_digits(span)) / F.length(span)).cast("int").alias("digits"),
         )
-        kept = F.when(valid, F.concat(done["spans"], F.array(votes))).otherwise(done["spans"])
+        kept = F.when(valid | _worth_a_vote(kind, span), F.concat(done["spans"], F.array(votes))).otherwise(done["spans"])
         return F.struct((start + F.length(span)).alias("at"), kept.cast(_SPAN).alias("spans"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
@@ -114,25 +153,32 @@ def _spans(text: Column, kind: str, strict: bool) -> Column:
 
 
 def candidate_spans(documents: DataFrame) -> DataFrame:
-    """Strict spans and loose candidates that touch none of them: (doc_id, strict, loose). NULL texts have none."""
+    """Valid strict spans and the other candidates that touch none of them: (doc_id, strict, loose). NULL texts have none."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    strict = F.concat(*(_spans(text, kind, True) for kind in KINDS))
-    loose = F.concat(*(_spans(text, kind, False) for kind in LOOSE))
-    both = documents.select("doc_id", strict.alias("strict"), loose.alias("loose"))
+    matched = F.concat(*(_spans(text, kind, True) for kind in STRICT)).alias("matched")
+    loose = F.concat(*(_spans(text, kind, False) for kind in LOOSE)).alias("loose")
+    both = documents.select("doc_id", matched, loose)
+    split = both.select("doc_id", F.filter("matched", lambda a: a["strict"]).alias("strict"), F.concat(F.filter("matched", lambda a: ~a["strict"]), "loose").alias("loose"))
     touches = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
     free = F.filter("loose", lambda a: ~F.exists("strict", lambda b: touches(a, b)))
-    return both.select("doc_id", "strict", F.when(F.size("loose") > 0, free).otherwise(F.col("loose")).alias("loose"))
+    return split.select("doc_id", "strict", F.when(F.size("loose") > 0, free).otherwise(F.col("loose")).alias("loose"))
+
+
+def _logistic(odds: float) -> float:
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def labeler_reliability(patterns: list[dict], rounds: int = 50) -> tuple[dict, list[float]]:
-    """Expectation-maximisation over vote patterns with counts.
+def labeler_reliability(patterns: list[dict], rounds: int = 50, trust: float = 0.1) -> tuple[dict, list[float]]:
+    """Expectation-maximisation over vote patterns with counts; votes are 1, -1, or 0 for an abstention.
 
-    Returns, per kind and labeler, how often it votes for true and for false
-    spans, and each pattern's chance of being true. Labelers are taken to err
-    independently; the start trusts all of them a little.
+    Returns, per kind and labeler, how often its votes on true and on false spans
+    are in favour, and each pattern's chance of being true. Labelers are taken to
+    err independently. All are trusted somewhat at first, and keep that trust with
+    the weight of ``trust`` of a kind's spans, so it counts alike at every size.
     """
     kinds = {p["kind"] for p in patterns}
-    rates = {(k, x): (0.7, 0.2) for k, x in product(kinds, LABELERS)}
+    spans = {k: sum(p["count"] for p in patterns if p["kind"] == k) for k in kinds}
+    rates = {(k, x): (0.8, 0.2) for k, x in product(kinds, LABELERS)}
     share = dict.fromkeys(kinds, 0.5)
     truth = [0.5] * len(patterns)
     for _ in range(rounds):
@@ -140,64 +186,76 @@ def labeler_reliability(patterns: list[dict], rounds: int = 50) -> tuple[dict, l
             odds = math.log(share[p["kind"]] / (1 - share[p["kind"]]))
             for x in LABELERS:
                 yes, no = rates[p["kind"], x]
-                odds += math.log(yes / no) if p[x] else math.log((1 - yes) / (1 - no))
-            truth[number] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+                if p[x]:
+                    odds += math.log(yes / no) if p[x] > 0 else math.log((1 - yes) / (1 - no))
+            truth[number] = _logistic(odds)
         for kind in kinds:
-            mine = [(p, t) for p, t in zip(patterns, truth, strict=True) if p["kind"] == kind]
-            true, false = sum(p["count"] * t for p, t in mine), sum(p["count"] * (1 - t) for p, t in mine)
-            share[kind] = (true + 1) / (true + false + 2)
+            mine = [(p, p["count"] / spans[kind] * t, p["count"] / spans[kind] * (1 - t)) for p, t in zip(patterns, truth, strict=True) if p["kind"] == kind]
+            share[kind] = (sum(true for _, true, _ in mine) + trust / 2) / (1 + trust)
             for x in LABELERS:
-                yes = sum(p["count"] * t for p, t in mine if p[x])
-                no = sum(p["count"] * (1 - t) for p, t in mine if p[x])
-                rates[kind, x] = ((yes + 1.4) / (true + 2), (no + 0.4) / (false + 2))
+                voted = [m for m in mine if m[0][x]]
+                yes, no = (sum(m[side] for m in voted if m[0][x] > 0) for side in (1, 2))
+                true, false = (sum(m[side] for m in voted) for side in (1, 2))
+                rates[kind, x] = ((yes + 0.8 * trust) / (true + trust), (no + 0.2 * trust) / (false + trust))
     return rates, truth
 
 
-def _features(pattern: dict) -> list[float]:
-    kind = [float(pattern["kind"] == k) for k in range(len(KINDS))]
-    return [*kind, float(pattern["gazetteer"]), float(pattern["context"]), float(pattern["pattern"]), pattern["size"] / 4]
+def _features(span: Callable[[str], float | Column], number: Callable) -> list:
+    """What the classifier sees of a span: the votes for and against, and its shape."""
+    votes = [number(span(x) == side) for x in LABELERS for side in (1, -1)]
+    return [*votes, *(span(x) / 4 for x in SHAPES)]
 
 
-def train_span_classifier(patterns: list[dict], truth: list[float], steps: int = 500) -> list[float]:
-    """Logistic regression of the votes' outcome on a span's kind, length and surroundings."""
-    weights = [0.0] * (len(KINDS) + 4)
-    total = sum(p["count"] for p in patterns)
-    for _ in range(steps if total else 0):
-        slope = [0.001 * w for w in weights]
-        for p, t in zip(patterns, truth, strict=True):
-            x = _features(p)
-            guess = 1 / (1 + math.exp(-sum(a * b for a, b in zip(weights, x, strict=True))))
-            for n, value in enumerate(x):
-                slope[n] += p["count"] / total * (guess - t) * value
-        weights = [w - 2 * s for w, s in zip(weights, slope, strict=True)]
+def train_span_classifier(patterns: list[dict], truth: list[float], steps: int = 1000) -> dict[int, list[float]]:
+    """Per kind, a logistic regression of the votes' outcome on the votes and the span's shape; the constant comes first.
+
+    A pattern weighs as the logarithm of its count, so that rare ones are learnt too.
+    """
+    weights = {}
+    for kind in {p["kind"] for p in patterns}:
+        rows = [([1.0, *_features(p.get, float)], t, 1 + math.log(p["count"])) for p, t in zip(patterns, truth, strict=True) if p["kind"] == kind]
+        total = sum(weight for _, _, weight in rows)
+        fitted = [0.0] * len(rows[0][0])
+        for _ in range(steps):
+            slope = [0.001 * w for w in fitted]
+            for x, t, weight in rows:
+                miss = weight / total * (_logistic(sum(a * b for a, b in zip(fitted, x, strict=True))) - t)
+                slope = [s + miss * value for s, value in zip(slope, x, strict=True)]
+            fitted = [w - s for w, s in zip(fitted, slope, strict=True)]
+        weights[kind] = fitted
     return weights
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
     """Personal data of every text: (doc_id, base, spans), both arrays ordered by kind and start.
 
-    ``base`` are the spans of the strict patterns, ``spans`` those and what the
-    trained classifier adds. A span has its kind (a place in ``KINDS``), start
-    and stop in code points. Documents without any, and NULL texts, get empty
-    arrays; repeated rows are searched each.
+    ``base`` are the valid spans of the strict patterns, ``spans`` those and what
+    the trained classifier adds; a candidate that no labeler votes for is not added.
+    A span has its kind (a place in ``KINDS``), start and stop in code points.
+    Documents without any, and NULL texts, get empty arrays; repeated rows are
+    searched each.
     """
     store = store_for(documents.sparkSession, "personal-data")
     found = store.write("candidates", candidate_spans(documents))
     votes = found.select(F.explode(F.concat("strict", "loose")).alias("span")).select("span.*")
-    patterns = [r.asDict() for r in votes.groupBy("kind", *LABELERS, "size").agg(F.count("*").alias("count")).collect()]
+    spoken = " or ".join(f"{x} != 0" for x in LABELERS)
+    counted = votes.where(spoken).groupBy("kind", *LABELERS, *SHAPES).agg(F.count("*").alias("count"))
+    patterns = [r.asDict() for r in counted.orderBy("kind", *LABELERS, *SHAPES).collect()]
     _, truth = labeler_reliability(patterns)
     weights = train_span_classifier(patterns, truth)
 
-    def score(span: Column) -> Column:
-        values = [*((span["kind"] == k).cast("double") for k in range(len(KINDS)))]
-        values += [span[x].cast("double") for x in ("gazetteer", "context", "pattern")] + [span["size"] / 4]
-        return sum((F.lit(w) * v for w, v in zip(weights, values, strict=True)), F.lit(0.0))
+    def is_personal(span: Column) -> Column:
+        values = _features(lambda name: span[name], lambda test: test.cast("double"))
+        score = F.lit(None).cast("double")
+        for kind, (constant, *rest) in weights.items():
+            score = F.when(span["kind"] == kind, sum((F.lit(w) * v for w, v in zip(rest, values, strict=True)), F.lit(constant))).otherwise(score)
+        return F.greatest(*(span[x] for x in LABELERS)).eqNullSafe(1) & F.coalesce(score > 0, F.lit(False))
 
     def places(spans: Column) -> Column:
         short = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
         return F.array_sort(short)
 
-    added = F.filter("loose", lambda s: score(s) > 0)
+    added = F.filter("loose", is_personal)
     return found.select("doc_id", places(F.col("strict")).alias("base"), places(F.concat("strict", added)).alias("spans"))
 
 

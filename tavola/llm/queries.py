@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.decontamination import contaminated_documents, id_digest
 from tavola.llm.jaccard_join import near_duplicate_groups
 from tavola.llm.language_id import document_languages
 from tavola.llm.mixing import mix_sources
-from tavola.llm.personal_data import KINDS, personal_spans, spell_spans
+from tavola.llm.personal_data import KINDS, STRICT, personal_spans, spell_spans
 from tavola.llm.quality import document_quality
 from tavola.llm.repeated_passages import repeated_passages
 from tavola.llm.simhash import simhash_groups
@@ -63,9 +63,13 @@ def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data as text, with counts per kind and a digest of those from the strict patterns."""
     found = personal_spans(read_table(spark, folder, "documents"))
-    kinds = F.transform("base", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(spell_spans(F.col("base")), 256).alias("base_sha256"), spell_spans(F.col("spans")).alias("spans"))
+
+    def count(spans: str, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(spell_spans(F.col("base")), 256).alias("base_sha256")
+    base = [count("base", kind) for kind in STRICT]
+    return found.select("doc_id", *base, digest, spell_spans(F.col("spans")).alias("spans"), count("spans", "secret"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
