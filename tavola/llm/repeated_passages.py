@@ -54,7 +54,7 @@ def _words(batch: pa.RecordBatch, hasher: TokenHasher) -> Iterator[np.ndarray]:
 
 
 def retained_suffixes(documents: DataFrame, head: int, window: int) -> DataFrame:
-    """Retained suffixes: (head, doc_id, at), ``head`` being a hash of the suffix's first words."""
+    """Retained suffixes: (head, doc_id, print, at), ``head`` being a hash of the suffix's first words."""
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = TokenHasher()
@@ -68,12 +68,12 @@ def retained_suffixes(documents: DataFrame, head: int, window: int) -> DataFrame
                 keys.append(heads[at])
                 places.append(at)
                 rows.append(np.full(len(at), row))
-            ids = batch.column("doc_id").take(pa.array(np.concatenate(rows)))
-            columns = [pa.array(np.concatenate(keys).view(np.int64)), ids, pa.array(np.concatenate(places).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["head", "doc_id", "at"])
+            ids, prints = (batch.column(k).take(pa.array(np.concatenate(rows))) for k in ("doc_id", "print"))
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), ids, prints, pa.array(np.concatenate(places).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["head", "doc_id", "print", "at"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(selected, f"head long, doc_id {kind}, at int")
+    return documents.select("doc_id", "print", "text").mapInArrow(selected, f"head long, doc_id {kind}, print int, at int")
 
 
 def _surroundings(texts: DataFrame, head: int, reach: int) -> DataFrame:
@@ -93,12 +93,12 @@ def _surroundings(texts: DataFrame, head: int, reach: int) -> DataFrame:
                     heads.append(place["head"])
                     before.append(short[max(0, at - reach) : at][::-1].tobytes())
                     after.append(short[at + head : at + head + reach].tobytes())
-            ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-            columns = [pa.array(heads, pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary()), ids, pa.array(places, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["head", "after", "before", "doc_id", "at"])
+            ids, prints = (batch.column(k).take(pa.array(rows, pa.int64())) for k in ("doc_id", "print"))
+            columns = [pa.array(heads, pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary()), ids, prints, pa.array(places, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["head", "after", "before", "doc_id", "print", "at"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"head long, after binary, before binary, doc_id {kind}, at int")
+    return texts.mapInArrow(cut, f"head long, after binary, before binary, doc_id {kind}, print int, at int")
 
 
 def _shared_with_previous(words: list[bytes], reach: int) -> np.ndarray:
@@ -142,29 +142,33 @@ def _neighbours(rows: pa.RecordBatch, reach: int) -> tuple[np.ndarray, list[tupl
 
 
 def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: int = WINDOW) -> DataFrame:
-    """Documents with passages that other documents hold too: (doc_id, n_words, passages, other_ids).
+    """Documents with passages that other documents hold too: (doc_id, n_words, passages, other_ids, passage_ids).
 
     ``passages`` are (start, stop) in words, in order and apart from each other;
     ``n_words`` is their total length; ``other_ids`` holds, per document, one
-    document for each stretch that was matched. Documents without shared passages,
-    NULL and short texts do not appear. Rows that repeat an id are one document.
+    document for each stretch that was matched. ``passage_ids`` are classes of shared
+    stretches: documents that share a passage of ``least`` words have a class in
+    common, so the rows that hold a class are all the documents with its stretch.
+    Documents without shared passages, NULL and short texts do not appear. Rows that
+    repeat an id and text are one document; different texts under one id get a row
+    each, and are not compared with each other.
     """
     head = least - window + 1
     reach = window
     store = store_for(documents.sparkSession, "repeated-passages")
-    known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    known = documents.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("print"), "text")
     suffixes = retained_suffixes(known, head, window).repartition("head")
     shared = suffixes.groupBy("head").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one < other").select("head")
-    places = suffixes.join(shared, "head").groupBy("doc_id").agg(F.collect_set(F.struct("head", "at")).alias("places"))
-    cut = _surroundings(known.join(places, "doc_id"), head, reach)
-    written = store.write("suffixes", cut.dropDuplicates(["head", "doc_id", "at"]))
+    places = suffixes.join(shared, "head").groupBy("doc_id", "print").agg(F.collect_set(F.struct("head", "at")).alias("places"))
+    cut = _surroundings(known.join(places, ["doc_id", "print"]), head, reach)
+    written = store.write("suffixes", cut.dropDuplicates(["head", "doc_id", "print", "at"]))
     sides = F.array(*(F.struct(F.lit(side == "after").alias("after"), F.col(side).alias("words")) for side in ("after", "before")))
-    keys = ["after", "head", "words", "doc_id", "at"]
-    ordered = written.select("head", "doc_id", "at", F.explode(sides).alias("side")).select("side.after", "head", "side.words", "doc_id", "at")
+    keys = ["after", "head", "words", "doc_id", "print", "at"]
+    ordered = written.select("head", "doc_id", "print", "at", F.explode(sides).alias("side")).select("side.after", "head", "side.words", "doc_id", "print", "at")
     ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
     kind = documents.schema["doc_id"].dataType.simpleString()
     fields = {
-        "doc_id": kind, "after": "boolean", "at": "int", "common": "int", "other": kind,
+        "doc_id": kind, "print": "int", "after": "boolean", "at": "int", "common": "int", "other": kind,
         "part": "int", "later": "boolean", "head": "bigint", "words": "binary",
     }
 
@@ -184,7 +188,7 @@ def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: in
             for later, common, other in found:
                 at = start + np.flatnonzero(common[start:stop] >= 0)
                 other = pa.array(other[at], mask=(other[at] < 0) | (other[at] == rows.num_rows))
-                about = {k: rows.column(k).take(pa.array(at)) for k in ("doc_id", "after", "at")}
+                about = {k: rows.column(k).take(pa.array(at)) for k in ("doc_id", "print", "after", "at")}
                 same = {"part": np.full(len(at), part), "later": np.full(len(at), later)}
                 yield table(len(at), common=common[at], other=rows.column("doc_id").take(other), **about, **same)
 
@@ -229,11 +233,11 @@ def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: in
     nearest = compared.where("words is not null").groupBy().applyInArrow(compare_edges, f"part int, later boolean, most int, nearest {kind}")
     matched = compared.where("words is null")
     across = matched.where("other is null").join(F.broadcast(nearest), ["part", "later"])
-    across = across.select("doc_id", "after", "at", F.least("common", "most").alias("common"), F.col("nearest").alias("other"))
-    spans = matched.where("other is not null").select("doc_id", "after", "at", "common", "other").unionByName(across)
+    across = across.select("doc_id", "print", "after", "at", F.least("common", "most").alias("common"), F.col("nearest").alias("other"))
+    spans = matched.where("other is not null").select("doc_id", "print", "after", "at", "common", "other").unionByName(across)
     start = F.col("at") - F.when(F.col("after"), 0).otherwise(F.col("common"))
     stop = F.col("at") + head + F.when(F.col("after"), F.col("common")).otherwise(0)
-    spans = spans.select("doc_id", start.alias("start"), stop.alias("stop"), "other")
+    spans = spans.select("doc_id", "print", start.alias("start"), stop.alias("stop"), "other")
     stretches = F.array_sort(F.collect_set(F.struct("start", "stop")))
 
     def merge(done, one):
@@ -242,7 +246,8 @@ def repeated_passages(documents: DataFrame, least: int = LEAST_WORDS, window: in
         return F.when((F.size(done) > 0) & (one["start"] <= F.try_element_at(done, F.lit(-1))["stop"]), joined).otherwise(F.concat(done, F.array(one)))
 
     passages = F.aggregate("stretches", F.array().cast("array<struct<start:int,stop:int>>"), merge)
-    merged = spans.groupBy("doc_id").agg(stretches.alias("stretches"), F.array_sort(F.collect_set("other")).alias("other_ids"))
-    merged = merged.select("doc_id", passages.alias("passages"), "other_ids")
+    merged = spans.groupBy("doc_id", "print").agg(stretches.alias("stretches"), F.array_sort(F.collect_set("other")).alias("other_ids"))
+    classes = written.groupBy("doc_id", "print").agg(F.array_sort(F.collect_set("head")).alias("passage_ids"))
+    merged = merged.join(classes, ["doc_id", "print"]).select("doc_id", passages.alias("passages"), "other_ids", "passage_ids")
     words = F.aggregate("passages", F.lit(0), lambda total, p: total + p["stop"] - p["start"]).cast("long")
-    return merged.select("doc_id", words.alias("n_words"), "passages", "other_ids")
+    return merged.select("doc_id", words.alias("n_words"), "passages", "other_ids", "passage_ids")
