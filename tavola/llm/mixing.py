@@ -12,12 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tavola.sources.tables import store_for
+
 #: Tokens of one block of documents, about.
 BLOCK_TOKENS = 1 << 18
+#: Pieces of a source whose tokens are summed before those of the whole source are.
+SHELF_PIECES = 1 << 10
 
 
 def weights_at(shares: Sequence[float], exponent: float) -> list[float]:
@@ -54,8 +58,11 @@ def mixing_weights(
     """The flattest temperature weights within both limits.
 
     ``target_entropy`` is in nats and is met exactly where an exponent between 0
-    and 1 can; ``max_repeats`` bounds the copies of any source.
+    and 1 can; ``max_repeats`` bounds the copies of any source. A budget beyond
+    that many times the input cannot keep the limit, and is refused.
     """
+    if max_repeats is not None and max_repeats < budget:
+        raise ValueError(f"a mix of {budget} times the input repeats some source more than {max_repeats} times")
 
     def holds(exponent: float) -> bool:
         weights = weights_at(shares, exponent)
@@ -65,6 +72,11 @@ def mixing_weights(
     return weights_at(shares, _smallest(holds))
 
 
+def _sum_before(column: str, order: str, *within: str) -> Column:
+    """The sum of a column over the earlier rows of the same group."""
+    return F.coalesce(F.sum(column).over(W.partitionBy(*within).orderBy(order).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+
+
 def mix_sources(
     documents: DataFrame,
     budget: float = 1.0,
@@ -82,7 +94,8 @@ def mix_sources(
     blank text) are left out; repeated rows count each. The figures of the
     sources, one row each, are all that reaches the driver.
     """
-    sized = documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_tokens")).where("n_tokens > 0")
+    counted = documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_tokens"))
+    sized = store_for(documents.sparkSession, "source-mix").write("token-counts", counted.where("n_tokens > 0"))
     sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).collect()
     total = sum(r.tokens for r in sources)
     shares = [r.tokens / total for r in sources]
@@ -97,15 +110,17 @@ def mix_sources(
 
     piece = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))
     dealt = sized.join(plans, F.col("source").eqNullSafe(F.col("from_source"))).withColumn("piece", piece)
-    pieces = dealt.groupBy("from_source", "piece").agg(F.sum("n_tokens").alias("piece_tokens"))
-    ahead = W.partitionBy("from_source").orderBy(F.xxhash64("piece", F.lit(seed + 1)), "piece").rowsBetween(W.unboundedPreceding, -1)
-    pieces = pieces.select(
-        F.col("from_source").alias("piece_source"), F.col("piece").alias("number"), F.coalesce(F.sum("piece_tokens").over(ahead), F.lit(0)).alias("before")
-    )
+    # Documents fall into pieces at random, so the order of pieces is one already. Their tokens are summed up in two levels.
+    pieces = dealt.groupBy("from_source", "piece").agg(F.sum("n_tokens").alias("piece_tokens")).withColumn("shelf", F.expr(f"piece div {SHELF_PIECES}"))
+    shelves = pieces.groupBy("from_source", "shelf").agg(F.sum("piece_tokens").alias("shelf_tokens"))
+    shelves = shelves.select(F.col("from_source").alias("shelf_source"), F.col("shelf").alias("place"), _sum_before("shelf_tokens", "shelf", "from_source").alias("ahead"))
+    on_shelf = F.col("from_source").eqNullSafe(F.col("shelf_source")) & (F.col("shelf") == F.col("place"))
+    pieces = pieces.withColumn("earlier", _sum_before("piece_tokens", "piece", "from_source", "shelf")).join(shelves, on_shelf)
+    pieces = pieces.select(F.col("from_source").alias("piece_source"), F.col("piece").alias("number"), (F.col("ahead") + F.col("earlier")).alias("before"))
     same = F.col("from_source").eqNullSafe(F.col("piece_source")) & (F.col("piece") == F.col("number"))
-    within = W.partitionBy("from_source", "piece").orderBy(F.xxhash64("doc_id", F.lit(seed + 2)), "doc_id").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("from_source", "piece").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "n_tokens").rowsBetween(W.unboundedPreceding, 0)
     placed = dealt.join(pieces, same).withColumn("reached", F.col("before") + F.sum("n_tokens").over(within))
     times = F.col("copies") + (F.col("reached") <= F.col("rest")).cast("long")
     copies = placed.withColumn("times", times).where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    block = F.pmod(F.xxhash64("doc_id", "copy", F.lit(seed + 3)), F.lit(blocks_in_mix))
+    block = F.pmod(F.xxhash64("doc_id", "copy", F.lit(seed + 2)), F.lit(blocks_in_mix))
     return copies.select("doc_id", "source", "copy", block.alias("block"), "n_tokens")
