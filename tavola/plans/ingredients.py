@@ -196,16 +196,17 @@ MOST_COMMON_EXCLUSION_SQL = _most_common_sql("exclusions", "most_common_exclusio
 # --- topping arithmetic --------------------------------------------------------------------
 
 
-def topping_portions() -> tuple[Column, Column]:
-    """Ids of the toppings that go on once and twice, from ``recipe_ids``, ``extras`` and ``exclusions``.
+def with_portions(rows: DataFrame) -> DataFrame:
+    """Rows with the ids of the toppings that go on ``once`` and ``twice``, from ``recipe_ids``, ``extras`` and ``exclusions``.
 
     The recipe and the extras give a portion each, an exclusion takes one away.
+    The lists are parsed in a projection of their own, so each is parsed once.
     """
-    recipe, extras, exclusions = _recipe_ids(), _ids("extras"), _ids("exclusions")
-    both = F.array_intersect(recipe, extras)
-    twice = F.array_except(both, exclusions)
-    some = F.array_union(F.array_except(F.array_union(recipe, extras), exclusions), both)
-    return F.array_except(some, twice), twice
+    parsed = rows.withColumns({"extra_ids": _ids("extras"), "excluded_ids": _ids("exclusions"), "standard_ids": _recipe_ids()})
+    both = F.array_intersect("standard_ids", "extra_ids")
+    portions = parsed.withColumn("twice", F.array_except(both, "excluded_ids"))
+    some = F.array_union(F.array_except(F.array_union("standard_ids", "extra_ids"), "excluded_ids"), both)
+    return portions.withColumn("once", F.array_except(some, "twice"))
 
 
 def _recipe_ids() -> Column:
@@ -225,7 +226,6 @@ def item_ingredient_lists(
     Items without any topping left are dropped.
     """
     pizzas = _with_topping_names(with_recipe(names, recipes), toppings)
-    once, twice = topping_portions()
 
     def labelled(ids: Column, prefix: str) -> Column:
         return F.transform(
@@ -233,10 +233,10 @@ def item_ingredient_lists(
             lambda n: F.struct(F.lower(n).alias("k1"), n.alias("k2"), F.concat(F.lit(prefix), n).alias("label")),
         )
 
-    labels = join_sorted(F.concat(labelled(once, ""), labelled(twice, "2x")), "label")
+    labels = join_sorted(F.concat(labelled(F.col("once"), ""), labelled(F.col("twice"), "2x")), "label")
     text = F.concat("pizza_name", F.lit(": "), labels)
     # Exploding a list of one drops NULL texts; a filter would have every text built twice.
-    return items.join(pizzas, "pizza_id").select(
+    return with_portions(items.join(pizzas, "pizza_id")).select(
         "id", "order_id", F.explode(F.array_compact(F.array(text))).alias("ingredient_list")
     )
 
@@ -284,9 +284,8 @@ def _used(counts: DataFrame, weighted: Column, toppings: DataFrame, keys: list[s
 
 
 def _portions_used(counts: DataFrame, recipes: DataFrame, toppings: DataFrame, keys: list[str]) -> DataFrame:
-    once, twice = topping_portions()
-    weighted = F.concat(_weighted(once, 1), _weighted(twice, 2))
-    return _used(with_recipe(counts, recipes), weighted, toppings, keys)
+    weighted = F.concat(_weighted(F.col("once"), 1), _weighted(F.col("twice"), 2))
+    return _used(with_portions(with_recipe(counts, recipes)), weighted, toppings, keys)
 
 
 def ingredient_usage(

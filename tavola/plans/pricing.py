@@ -25,7 +25,7 @@ from tavola.plans.cleaning import (
     trip_outcomes,
     validate_ratings,
 )
-from tavola.plans.ingredients import per_item_weights_sql, topping_portions, with_recipe
+from tavola.plans.ingredients import per_item_weights_sql, with_portions, with_recipe
 from tavola.plans.orders import delivered_items, order_sizes
 from tavola.plans.sql_text import hundredths_sql, round_ratio_sql
 from tavola.sources.feeds import Feeds
@@ -371,11 +371,10 @@ def topping_cost_of_goods(
     known_costs = toppings.select("topping_id").join(costs, "topping_id", "left")
     entries = F.collect_list(F.struct(F.col("topping_id").cast("int"), F.col("cost_cents").cast("bigint")))
     pizzas = with_recipe(names, recipes).withColumn("costs", known_costs.agg(F.map_from_entries(entries)).scalar())
-    once, twice = topping_portions()
-    known = F.array_intersect(F.concat(once, twice), F.map_keys("costs"))
-    doubled = F.array_intersect(twice, F.map_keys("costs"))
+    known = F.array_intersect(F.concat("once", "twice"), F.map_keys("costs"))
+    doubled = F.array_intersect("twice", F.map_keys("costs"))
     cents = F.transform(F.concat(known, doubled), lambda t: F.col("costs")[t])
-    costed = delivered_items(items, trips).join(pizzas, "pizza_id").select(
+    costed = with_portions(delivered_items(items, trips).join(pizzas, "pizza_id")).select(
         "id", "order_id", "pizza_name", price_of(F.col("pizza_id"), prices).cast("bigint").alias("price"), cents.alias("cents")
     )
     total = F.aggregate("cents", F.lit(0).cast("bigint"), lambda sum_, c: sum_ + F.coalesce(c, F.lit(0)))
