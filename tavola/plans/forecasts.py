@@ -1,4 +1,4 @@
-"""Forecasts: what customers will buy next, and how much stock the kitchen will need."""
+"""Forecasts: what customers will buy next, how much stock the kitchen will need, and when an order will arrive."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.plans.cleaning import clean_items, trip_outcomes
+from tavola.functions.times import elapsed_micros
+from tavola.plans.cleaning import clean_items, clean_trips, trip_outcomes
 from tavola.plans.ingredients import weekly_ingredient_demand
 from tavola.sources.feeds import Feeds
+from tavola.sources.tables import store_for
 
 # --- menu recommendations ------------------------------------------------------------------
 
@@ -101,6 +103,46 @@ def ingredient_demand_forecast(demand: DataFrame, cutoff: dt.date = FORECAST_FRO
     return chosen.select(ahead.alias("week_start"), "topping_name", F.col("best.forecast").alias("forecast"))
 
 
+# --- delivery promises ---------------------------------------------------------------------
+
+PROMISES_FROM = dt.date(2025, 10, 1)
+KEPT_SHARE = 0.9
+# Distances fall into so many bands with about as many earlier orders in each; orders of more pizzas count as of the most.
+DISTANCE_BANDS, MOST_PIZZAS = 50, 10
+# Earlier orders that a band and size need for a promise of their own, and the minutes promised before there is any order.
+SETTLED_ORDERS, FIRST_PROMISE = 200, 60.0
+
+
+def delivery_promises(items: DataFrame, trips: DataFrame, cutoff: dt.date = PROMISES_FROM, share: float = KEPT_SHARE) -> DataFrame:
+    """Minutes to the door to promise for each order from ``cutoff`` on: (order_id, promised_minutes).
+
+    An order gets the time within which ``share`` of the earlier orders over a
+    similar distance and of as many pizzas arrived; where those are few, of any
+    number of pizzas, and failing that, of all orders. Only orders placed before
+    ``cutoff`` are learned from.
+    """
+    orders = items.groupBy("order_id").agg(F.min("order_time").alias("order_time"), F.least(F.count("*"), F.lit(MOST_PIZZAS)).alias("pizzas"))
+    waited = F.when(F.col("cancellation").isNull(), elapsed_micros(F.col("order_time"), F.col("pickup_time")) / 60e6 + F.col("duration"))
+    placed = orders.where("order_time is not null").join(trips, "order_id", "left").select("order_id", "order_time", "pizzas", "distance", waited.alias("minutes"))
+    placed = store_for(items.sparkSession, "promises").write("orders", placed)  # read several times below
+    past = placed.where((F.col("order_time") < F.lit(cutoff)) & F.col("minutes").isNotNull())
+    cuts = past.agg(F.percentile_approx("distance", [n / DISTANCE_BANDS for n in range(1, DISTANCE_BANDS)])).scalar()
+
+    def in_bands(rows: DataFrame) -> DataFrame:
+        band = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<decimal(9,2)>")), lambda cut: cut < F.col("distance")))
+        return rows.withColumn("cuts", cuts).withColumn("band", F.when(F.col("distance").isNull(), -1).otherwise(band)).drop("cuts")
+
+    enough = F.percentile_approx(F.greatest("minutes", F.lit(0.0)), share).alias("enough")
+    learned = in_bands(past).rollup("band", "pizzas").agg(enough, F.count("*").alias("orders"), F.grouping_id().alias("level"))
+    settled = learned.where(F.col("orders") >= SETTLED_ORDERS)
+    # At most a row for each band and size, so each order can have them at hand.
+    by_size = F.broadcast(settled.where("level = 0").select("band", "pizzas", F.col("enough").alias("by_size")))
+    by_band = F.broadcast(settled.where("level = 1").select("band", F.col("enough").alias("by_band")))
+    overall = past.agg(enough).scalar()
+    asked = in_bands(placed.where(F.col("order_time") >= F.lit(cutoff))).join(by_size, ["band", "pizzas"], "left").join(by_band, "band", "left")
+    return asked.withColumn("overall", overall).select("order_id", F.coalesce("by_size", "by_band", "overall", F.lit(FIRST_PROMISE)).alias("promised_minutes"))
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -114,3 +156,8 @@ def run_ingredient_demand_forecast(spark: SparkSession, folder: str) -> DataFram
     items = clean_items(feeds.customer_orders).where(F.col("order_time") < F.lit(FORECAST_FROM))
     demand = weekly_ingredient_demand(items, feeds.pizza_names, feeds.pizza_recipes, feeds.pizza_toppings, trip_outcomes(feeds.runner_orders))
     return ingredient_demand_forecast(demand)
+
+
+def run_delivery_promises(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = Feeds(spark, folder)
+    return delivery_promises(clean_items(feeds.customer_orders), clean_trips(feeds.runner_orders))

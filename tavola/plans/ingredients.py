@@ -345,6 +345,41 @@ GROUP BY 1, 2 HAVING sum(net) > 0
 """
 
 
+# --- combinations that customers build -----------------------------------------------------
+
+
+def custom_pizza_recipes(items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Sets of toppings that customers ordered and no recipe has: (toppings, pizzas, customers).
+
+    ``toppings`` lists the ids as recipes do. Items are counted per customer and
+    change before their lists are parsed, and again per customer and set, so
+    that a favourite of very many customers is never gathered in one place.
+    """
+    known = toppings.agg(F.collect_set("topping_id")).scalar()
+
+    def spelt(ids: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_intersect(ids, known)), ", ")
+
+    ordered = items.join(names.select("pizza_id"), "pizza_id", "left_semi").groupBy("customer_id", *COMBO).agg(F.count("*").alias("pizzas"))
+    built = with_portions(with_recipe(ordered, recipes)).select("customer_id", "pizzas", spelt(F.concat("once", "twice")).alias("toppings"))
+    totals = built.groupBy("toppings", "customer_id").agg(F.sum("pizzas").alias("pizzas"))
+    totals = totals.groupBy("toppings").agg(F.sum("pizzas").alias("pizzas"), F.count("*").alias("customers"))
+    return totals.where("toppings != ''").join(recipes.select(spelt(_ids("toppings")).alias("toppings")), "toppings", "left_anti")
+
+
+CUSTOM_PIZZA_RECIPES_SQL = f"""WITH {ITEMS_CTE_SQL},
+d AS (SELECT row_number() OVER () AS rid, i.* FROM items i WHERE pizza_id IN (SELECT pizza_id FROM pizza_names)),
+w AS (SELECT DISTINCT * FROM ({per_item_weights_sql('d')})),
+nets AS (SELECT rid, topping_id FROM w WHERE topping_id IN (SELECT topping_id FROM pizza_toppings) GROUP BY 1, 2 HAVING sum(w) > 0),
+built AS (SELECT rid, string_agg(topping_id, ', ' ORDER BY topping_id) AS toppings FROM nets GROUP BY 1),
+listed AS (SELECT DISTINCT pizza_id, unnest({id_list_sql('toppings')}) AS topping_id FROM pizza_recipes),
+standard AS (SELECT string_agg(topping_id, ', ' ORDER BY topping_id) AS toppings FROM listed
+             WHERE topping_id IN (SELECT topping_id FROM pizza_toppings) GROUP BY pizza_id)
+SELECT toppings, count(*) AS pizzas, count(DISTINCT customer_id) AS customers
+FROM built JOIN d USING (rid) WHERE toppings NOT IN (SELECT toppings FROM standard) GROUP BY 1
+"""
+
+
 # --- jobs over a folder of feeds -----------------------------------------------------------
 
 
@@ -415,3 +450,8 @@ def run_weekly_ingredient_demand(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_ingredient_demand(
         _items(spark, folder), names, recipes, toppings, _trips(spark, folder)
     )
+
+
+def run_custom_pizza_recipes(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = Feeds(spark, folder)
+    return custom_pizza_recipes(clean_items(feeds.customer_orders), feeds.pizza_names, feeds.pizza_recipes, feeds.pizza_toppings)
