@@ -57,7 +57,7 @@ def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     digest = id_digest(F.col("items")).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated", "n_near", "near_items")
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
