@@ -267,31 +267,37 @@ UNION ALL SELECT 'delivery_summary', CAST(count(*) AS BIGINT) FROM ({DELIVERY_SU
 # --- late dispatch records -----------------------------------------------------------------
 
 
-def late_dispatch_records(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
+def late_dispatch_records(arrivals: DataFrame, pickups: DataFrame) -> DataFrame:
     """Per day of arrival: dispatch records, those sent again, and those out of pickup order.
 
-    A record is late when one that arrived earlier has a later pickup. What has
-    been picked up so far is followed per day, and within a day per load, so no
-    window sees more than the days of the feed or the loads of one day.
+    A record is late when one that arrived earlier has a later pickup. Records
+    sent again never have a later pickup than their order's first, so one row per
+    order, with its first arrival and its pickup, tells what was picked up by when.
+    That is followed per day, and within a day per load, so no window sees more
+    than the days of the feed or the loads of one day. ``pickups`` has (order_id,
+    pickup_time), where an order's rows are copies of each other.
     """
     day = F.to_date("arrived_at").alias("arrival_date")
-    records = arrivals.join(trips.select("order_id", "pickup_time"), "order_id", "left")
-    loads = records.groupBy(day, "arrived_at").agg(F.max("pickup_time").alias("latest"), F.count(F.lit(1)).alias("records"))
-    days = loads.groupBy("arrival_date").agg(F.max("latest").alias("latest"), F.sum("records").alias("records"))
+    records = arrivals.groupBy(day).agg(F.count(F.lit(1)).alias("records"))
+    known = pickups.where(F.col("order_id").isNotNull()).select("order_id", "pickup_time")
+    facts = arrivals.select("order_id", "arrived_at").unionByName(known, allowMissingColumns=True)
+    firsts = facts.groupBy("order_id").agg(F.min("arrived_at").alias("arrived_at"), F.max("pickup_time").alias("pickup_time"))
+    firsts = firsts.where(F.col("arrived_at").isNotNull())
+    loads = firsts.groupBy(day, "arrived_at").agg(F.max("pickup_time").alias("latest"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before_day", F.max("latest").over(before.orderBy("arrival_date")))
+    days = loads.groupBy("arrival_date").agg(F.max("latest").alias("latest"))
+    days = days.select("arrival_date", F.max("latest").over(before.orderBy("arrival_date")).alias("before_day"))
     in_day = before.partitionBy("arrival_date").orderBy("arrived_at")
-    loads = loads.join(days.select("arrival_date", "before_day"), "arrival_date").select(
+    loads = loads.join(days, "arrival_date").select(
         "arrived_at", F.greatest("before_day", F.max("latest").over(in_day)).alias("before")
     )
-    firsts = records.groupBy("order_id").agg(F.min("arrived_at").alias("arrived_at"), F.max("pickup_time").alias("pickup_time"))
     late = F.col("before") > F.col("pickup_time")
     per_day = firsts.join(loads, "arrived_at").groupBy(day).agg(
         F.count(F.lit(1)).alias("firsts"),
         F.count_if(late).cast("bigint").alias("late"),
         F.max(F.when(late, whole_minutes(F.col("pickup_time"), F.col("before")))).alias("max_minutes_late"),
     )
-    return days.join(per_day, "arrival_date", "left").select(
+    return records.join(per_day, "arrival_date", "left").select(
         "arrival_date",
         "records",
         (F.col("records") - F.coalesce("firsts", F.lit(0))).alias("resent"),
@@ -381,7 +387,8 @@ def run_refresh_delivery_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_late_dispatch_records(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
-    return late_dispatch_records(f.dispatch_arrivals, clean_trips(f.runner_orders))
+    pickups = f.runner_orders.select("order_id", parse_local_timestamp("pickup_time").alias("pickup_time"))
+    return late_dispatch_records(f.dispatch_arrivals, pickups)
 
 
 def run_kitchen_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -478,6 +478,11 @@ def test_plans_have_no_pairwise_joins_or_row_udfs(spark, sf0001, name):
         assert bad not in plan
 
 
+def test_late_records_read_only_pickups_from_the_dispatch_feed(spark, sf0001):
+    plan = _plan(all_jobs()["late_dispatch_records"](spark, sf0001))
+    assert "pickup_time" in plan and "cancellation" not in plan
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     f = Feeds(spark, sf0001)
     plan = _plan(loyalty.promo_points(f.diner_sales, f.diner_menu, f.diner_members))
