@@ -92,7 +92,10 @@ def without_inactive_customers(feeds: dict[str, DataFrame], cutoff: dt.date = IN
     is_old = F.coalesce(F.col("order_time") < F.lit(cutoff), F.lit(False))
     inactive = orders.groupBy("customer_id").agg(F.bool_and(is_old).alias("is_inactive")).where("is_inactive").select("customer_id")
     kept = orders.join(inactive, "customer_id", "left_anti").select(orders.columns)
-    gone = orders.join(inactive, "customer_id", "left_semi").select("order_id").distinct().join(kept, "order_id", "left_anti")
+    items = orders.select("order_id", "customer_id").join(inactive.withColumn("is_gone", F.lit(True)), "customer_id", "left")
+    all_gone = F.bool_and(F.col("is_gone").isNotNull()).alias("all_gone")
+    # Every other feed needs these orders, so they are worked out once.
+    gone = items.groupBy("order_id").agg(all_gone).where("all_gone").select("order_id").checkpoint(eager=True)
     others = {name: feed.join(gone, "order_id", "left_anti").select(feed.columns) for name, feed in feeds.items() if name != "customer_orders"}
     return {"customer_orders": kept, **others}
 

@@ -27,6 +27,12 @@ def test_forgetting_twice_removes_nothing_more(spark, data_root, folder, tmp_pat
         assert once[name].exceptAll(feeds[name]).isEmpty()
 
 
+def test_orders_to_forget_are_worked_out_once(spark, data_root):
+    source = Feeds(spark, os.path.join(data_root, "sf0.001"))
+    kept = upkeep.without_inactive_customers({"customer_orders": source.customer_orders, "runner_orders": source.runner_orders})
+    assert "customer_id" not in kept["runner_orders"]._jdf.queryExecution().executedPlan().toString()
+
+
 def solved(ratings: list[tuple], weight: float) -> dict:
     """Fair ratings by one dense least-squares problem over (courier, customer, rating)."""
     couriers, customers = sorted({r[0] for r in ratings}), sorted({r[1] for r in ratings})
