@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import (
@@ -92,8 +92,15 @@ CLEAN_ORDER_ITEMS_SQL = f"WITH {ITEMS_CTE_SQL}, {ITEMS_WITH_IDS_CTE_SQL} SELECT
 
 
 def clean_trips(runner_orders: DataFrame) -> DataFrame:
-    """Typed trips, one per distinct raw record (re-sent copies count once)."""
-    distinct_records = runner_orders.repartition("order_id").dropDuplicates()
+    """Typed trips, one per distinct raw record (re-sent copies count once).
+
+    Copies are found next to each other in records sorted by order. A sort can
+    spill and serves the joins by order that follow, where hashing would hold
+    every record in memory.
+    """
+    copies = Window.partitionBy("order_id", *(c for c in runner_orders.columns if c != "order_id")).orderBy("order_id")
+    numbered = runner_orders.repartition("order_id").withColumn("copy", F.row_number().over(copies))
+    distinct_records = numbered.where(F.col("copy") == 1)
     return distinct_records.select(
         "order_id",
         "runner_id",
@@ -104,12 +111,12 @@ def clean_trips(runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def trip_outcomes(runner_orders: DataFrame) -> DataFrame:
-    """(order_id, cancellation) of every dispatch record, re-sent copies included.
+def trip_outcomes(runner_orders: DataFrame, *others: str) -> DataFrame:
+    """(order_id, *others, cancellation) of every dispatch record, re-sent copies included.
 
     Enough to tell which orders were delivered, without collapsing the copies.
     """
-    return runner_orders.select("order_id", blank_to_null_trimmed("cancellation").alias("cancellation"))
+    return runner_orders.select("order_id", *others, blank_to_null_trimmed("cancellation").alias("cancellation"))
 
 
 def delivered(trips: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tavola.plans.cleaning import (
     clean_items,
     clean_trips,
     delivered,
+    trip_outcomes,
     validate_ratings,
 )
 from tavola.plans.orders import order_sizes
@@ -480,7 +481,7 @@ def run_cancellation_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sampled_order_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return sampled_order_audit(_trips(spark, folder))
+    return sampled_order_audit(trip_outcomes(Feeds(spark, folder).runner_orders, "runner_id"))
 
 
 def run_courier_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,22 +174,18 @@ def net_revenue_as_published(
     trip of another order (all trips minus its own), and a trip's pay once per
     order other than its own (all orders minus one when its order has items).
     """
-    orders = order_revenue(items, names, prices).withColumn("is_order", F.lit(1))
-    per_trip_order = trips.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_trips"), F.sum(_pay(F.col("distance"))).alias("pay")
-    )
-    both = orders.join(per_trip_order, "order_id", "full")
-    big = "decimal(38,4)"
-    totals = both.agg(
-        F.coalesce(F.sum("n_trips"), F.lit(0)).cast(big).alias("T"),
-        F.coalesce(F.sum("is_order"), F.lit(0)).cast(big).alias("O"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(big).alias("P"),
-        F.coalesce(F.sum(F.col("revenue") * F.col("n_trips")), F.lit(0)).cast(big).alias("Pn"),
-        F.coalesce(F.sum("pay"), F.lit(0)).cast(big).alias("C"),
-        F.coalesce(F.sum(F.when(F.col("is_order") == 1, F.col("pay"))), F.lit(0))
-        .cast(big)
-        .alias("Cm"),
+    orders = order_revenue(items, names, prices)
+    paired = trips.select("order_id", _pay(F.col("distance")).alias("pay")).join(orders.withColumn("is_order", F.lit(True)), "order_id", "left")
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,4)").alias(name)
+
+    of_trips = paired.agg(
+        total(F.lit(1), "T"), total(F.col("pay"), "C"), total(F.col("revenue"), "Pn"), total(F.when(F.col("is_order"), F.col("pay")), "Cm")
     )
+    of_orders = orders.agg(total(F.lit(1), "O"), total(F.col("revenue"), "P"))
+    both = of_trips.unionByName(of_orders, allowMissingColumns=True)  # two rows, with other columns filled
+    totals = both.agg(*(F.max(c).alias(c) for c in both.columns))
     money = (F.col("T") * F.col("P") - F.col("Pn")) - (F.col("O") * F.col("C") - F.col("Cm"))
     return totals.select(_money(money).alias("money_made"))
 

@@ -478,6 +478,11 @@ def test_plans_have_no_pairwise_joins_or_row_udfs(spark, sf0001, name):
         assert bad not in plan
 
 
+def test_dispatch_copies_are_found_by_sorting(spark, sf0001):
+    assert "HashAggregate" not in _plan(cleaning.clean_trips(Feeds(spark, sf0001).runner_orders))
+    assert "FullOuter" not in _plan(all_jobs()["net_revenue_as_published"](spark, sf0001))
+
+
 def test_late_records_read_only_pickups_from_the_dispatch_feed(spark, sf0001):
     plan = _plan(all_jobs()["late_dispatch_records"](spark, sf0001))
     assert "pickup_time" in plan and "cancellation" not in plan
