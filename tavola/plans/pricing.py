@@ -210,26 +210,24 @@ SELECT CAST(round(CAST(coalesce((SELECT v FROM order_side), 0) AS DECIMAL(38,4))
 def monthly_revenue_by_pizza(
     items: DataFrame, names: DataFrame, trips: DataFrame, prices=LIST_PRICES
 ) -> DataFrame:
-    """Per month and pizza: items ordered, items delivered and delivered revenue."""
+    """Per month and pizza: items ordered, items delivered and delivered revenue.
+
+    Items meet the deliveries with their month and pizza id alone and are counted
+    at once; names and prices join the few counts.
+    """
     delivered_ids = delivered(trips).select("order_id").distinct().withColumn("delivered", F.lit(True))
-    rows = (
-        items.where(F.col("order_time").isNotNull())
-        .join(names, "pizza_id")
+    counts = (
+        items.where(F.col("order_time").isNotNull() & F.col("pizza_id").isNotNull())
+        .select("order_id", "pizza_id", F.trunc(F.to_date("order_time"), "month").alias("month"))
         .join(delivered_ids, "order_id", "left")
-        .select(
-            F.trunc(F.to_date("order_time"), "month").alias("month"),
-            "pizza_name",
-            F.coalesce("delivered", F.lit(False)).alias("delivered"),
-            price_of(F.col("pizza_id"), prices).alias("price"),
-        )
+        .groupBy("month", "pizza_id")
+        .agg(F.count(F.lit(1)).alias("ordered"), F.count("delivered").alias("delivered"))
+        .withColumn("price", price_of(F.col("pizza_id"), prices))
     )
-    return rows.groupBy("month", "pizza_name").agg(
-        F.count(F.lit(1)).alias("pizzas_ordered"),
-        F.count_if("delivered").cast("bigint").alias("pizzas_delivered"),
-        F.when(
-            F.max("price").isNotNull(),
-            F.coalesce(F.sum(F.when(F.col("delivered"), F.col("price"))), F.lit(0)),
-        ).cast("bigint").alias("revenue"),
+    return counts.join(names, "pizza_id").groupBy("month", "pizza_name").agg(
+        F.sum("ordered").alias("pizzas_ordered"),
+        F.sum("delivered").alias("pizzas_delivered"),
+        F.sum(F.col("price") * F.col("delivered")).cast("bigint").alias("revenue"),
     )
 
 
@@ -461,7 +459,7 @@ def run_net_revenue_as_published(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_monthly_revenue_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_revenue_by_pizza(_items(spark, folder), _names(spark, folder), _trips(spark, folder))
+    return monthly_revenue_by_pizza(_items(spark, folder), _names(spark, folder), _outcomes(spark, folder))
 
 
 def run_daily_operations_report(spark: SparkSession, folder: str) -> DataFrame:

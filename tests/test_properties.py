@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -488,6 +489,11 @@ def test_late_records_read_only_pickups_from_the_dispatch_feed(spark, sf0001):
     assert "pickup_time" in plan and "cancellation" not in plan
 
 
+def test_monthly_revenue_counts_items_before_naming_them(spark, sf0001):
+    plan = _plan(all_jobs()["monthly_revenue_by_pizza"](spark, sf0001))
+    assert re.search(r"HashAggregate\(keys=\[month#\d+, pizza_id#", plan)
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     f = Feeds(spark, sf0001)
     plan = _plan(loyalty.promo_points(f.diner_sales, f.diner_menu, f.diner_members))
