@@ -113,3 +113,16 @@ def test_token_counts_refuse_an_unordered_vocabulary(spark, tmp_path):
     path.write_text(json.dumps(model), encoding="utf-8")
     with pytest.raises(ValueError, match="order of its merges"):
         token_counts(spark.createDataFrame([], "doc_id long, text string"), str(path))
+
+
+def test_zero_points_come_from_all_labelled_texts(spark):
+    """Made-up texts, more and longer ones than a model is trained on; the label follows one word."""
+    texts = [("vile " if n % 3 == 0 else "kind ") + "word " * (n % 7) for n in range(300)] + ["vile " + "word " * 3000] * 30
+    labels = [int(t.startswith("vile")) for t in texts]
+    model = toxicity.train(texts[:40], np.array(labels[:40], np.float32), ["en"] * 40)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    point = toxicity.zero_points(documents, marks, model)[0]
+    odds = np.array([r.odds for r in toxicity.measured_texts(documents, model).orderBy("doc_id").collect()])
+    truth = np.array(labels) > 0
+    assert ((odds > point) != truth).sum() <= min(((odds > cut) != truth).sum() for cut in odds)
