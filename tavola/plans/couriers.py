@@ -603,10 +603,12 @@ def courier_shift_coverage(items: DataFrame, trips: DataFrame) -> DataFrame:
     distinct orders placed in that weekday and hour (orders without a time are
     left out). orders_per_courier_hour is NULL where no courier was on the road.
     """
+    # Whole seconds add up to the same hours in any order of rows.
+    busy_seconds = F.round(F.col("busy_minutes") * 60).cast("bigint")
     load = courier_hourly_load(trips).groupBy(
         F.date_format("hour_start", "EEEE").alias("day_of_week"),
         F.hour("hour_start").alias("hour_of_day"),
-    ).agg((F.sum("busy_minutes") / 60.0).alias("courier_hours"))
+    ).agg((F.sum(busy_seconds) / 60.0 / 60.0).alias("courier_hours"))
     placed = (
         items.where(F.col("order_time").isNotNull())
         .select("order_id", "order_time")
