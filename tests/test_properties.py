@@ -22,7 +22,7 @@ from tavola.jobs import all_jobs
 from tavola.operators.dense_ids import with_dense_ids
 from tavola.operators.merging import merge_batch, newest_row
 from tavola.plans import cleaning, couriers, ingredients, loyalty, merges, models, orders, pricing
-from tavola.sources import SchemaMismatch, TableStore, schemas
+from tavola.sources import SchemaMismatch, ScratchStore, TableStore, schemas
 from tavola.sources.feeds import Feeds
 from tavola.streaming import jobs as stream_jobs
 from tests.compare import duckdb_rows
@@ -517,3 +517,15 @@ def test_ingredient_usage_reads_each_feed_once_and_keeps_copies(spark, sf0001, n
     plan = _plan(all_jobs()[name](spark, sf0001))
     assert plan.count("customer_orders.parquet") == plan.count("runner_orders.parquet") == 1
     assert "ReadSchema: struct<order_id:bigint,cancellation:string>" in plan
+
+
+def test_scratch_tables_take_space_only_while_needed(spark, tmp_path):
+    others = TableStore(spark, str(tmp_path))
+    others.write("rows", spark.range(3))
+    scratch = ScratchStore(spark, str(tmp_path))
+    first = scratch.write("rows", spark.range(5))
+    second = scratch.write("rows", first.groupBy("id").count())
+    assert second.count() == 5
+    assert len(list(tmp_path.glob("rows/v*"))) == 2
+    scratch.drop("rows", "never written")
+    assert others.read("rows").count() == 3
