item_ingredient_lists: shuffle items once when numbering them

Symptom: Numbering the items shuffled every row twice, 125 MB for 0.04 GB of input.
Evidence: The plan dealt rows to partitions by an expression of their range and then shuffled them again by the range itself, because the window did not recognise the first partitioning.
Fix: Ranges count from 0, so that rows are dealt by the same column that the window groups by. Ids are the same, and every job that numbers items gains.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 987 s, shuffle 1.24 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 88 -> 33 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 4830 -> 4849 s, shuffle 7.43 -> 3.72 GB, spill 0.21 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 196 -> 92 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 1006 -> 1074 s, shuffle 1.29 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 89 -> 35 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -27,7 +27,7 @@ SAMPLED_KEYS = 1_000_000
 def _range_column(
     df: DataFrame, leading_key: str, rows_per_range: int, min_rows_per_range: int
 ) -> tuple[DataFrame, int]:
-    """(``df`` with ``_range``, number of ranges): -1 for a NULL key, else the key's quantile range."""
+    """(``df`` with ``_range``, number of ranges): 0 for a NULL key, else the key's quantile range from 1."""
     n = df.count()
     # Enough ranges to keep every core busy once there are enough rows, and never
     # more rows per range than ``rows_per_range`` (one range is sorted by one task).
@@ -35,7 +35,7 @@ def _range_column(
     wanted = max(-(-n // rows_per_range), min(4 * cores, n // min_rows_per_range))
     ranges = max(1, min(MOST_RANGES, wanted))
     if ranges == 1:
-        return df.withColumn("_range", F.when(F.col(leading_key).isNull(), -1).otherwise(0)), 1
+        return df.withColumn("_range", F.when(F.col(leading_key).isNull(), 0).otherwise(1)), 1
     probabilities = [i / ranges for i in range(1, ranges)]
     # Cut points only balance the ranges; whatever their error, no row is lost or counted twice.
     sampled = df.select(leading_key).sample(min(1.0, SAMPLED_KEYS / n), seed=1)
@@ -47,7 +47,7 @@ def _range_column(
     ).transform(keyed)
     ranged = bucketed.withColumn(
         "_range",
-        F.when(F.col(leading_key).isNull(), -1).otherwise(F.col("_bucket").cast("int")),
+        F.when(F.col(leading_key).isNull(), 0).otherwise(F.col("_bucket").cast("int") + 1),
     ).drop("_key_d", "_bucket")
     return ranged, len(splits) - 1
 
@@ -78,10 +78,11 @@ def with_dense_ids(
     )
     within = Window.partitionBy("_range").orderBy(*order_cols)
     # One partition per range (plus NULL keys), dealt by its number: nothing has
-    # to be sampled first, and the window reuses this partitioning.
+    # to be sampled first. The window reuses this partitioning only if both name
+    # the same column; an expression of it would shuffle every row again.
     return (
         ranged.join(F.broadcast(offsets), "_range")
-        .repartitionById(ranges + 1, F.col("_range") + 1)
+        .repartitionById(ranges + 1, "_range")
         .withColumn(id_col, F.col("_offset") + F.row_number().over(within))
         .drop("_range", "_offset")
     )

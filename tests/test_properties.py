@@ -500,6 +500,13 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date" in plan
 
 
+@pytest.mark.parametrize("name", ["item_ingredient_lists"])
+def test_items_are_numbered_in_the_partitions_they_are_dealt_to(spark, sf0001, name):
+    plan = _plan(all_jobs()[name](spark, sf0001))
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"Exchange .*\n\W*Exchange ", plan)
+
+
 def test_list_texts_are_never_join_keys(spark, sf0001):
     f = Feeds(spark, sf0001)
     items = cleaning.clean_items(f.customer_orders).withColumn("id", F.monotonically_increasing_id())
