custom_pizza_recipes: shuffle only the sets that no recipe has

Symptom: Finding new topping combinations shuffled 71 MB for 0.04 GB of input.
Evidence: Items were first grouped by customer and change, which merged only 2.9 into 2.4 million rows and shuffled them with their list texts; then the sets were shuffled again. A filter on the empty set had every list parsed several times.
Fix: Each changed item becomes its set where it is read, unchanged items and sets that a recipe has are left out there, and the rest is counted per set and customer. The empty set is left out by the same join as the recipes. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 325 s, shuffle 0.71 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 2499 -> 1062 s, shuffle 4.32 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 55 -> 33 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 558 -> 342 s, shuffle 0.65 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -3,7 +3,7 @@
 The topping catalogue has a fixed, small number of rows. It travels with each
 pizza of the catalogue as a map, so an item's lists are decoded within the
 item's own row, with array functions: list texts are never join keys, and the
-commonest ones (most items have no changes) weigh on no single task. Counting
+commonest ones (most items have no changes) weigh on no single task. Usage
 reports first count items per combination of (pizza_id, exclusions, extras),
 with partial aggregation before the shuffle, and then weight each combination's
 toppings by its count.
@@ -351,20 +351,24 @@ GROUP BY 1, 2 HAVING sum(net) > 0
 def custom_pizza_recipes(items: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Sets of toppings that customers ordered and no recipe has: (toppings, pizzas, customers).
 
-    ``toppings`` lists the ids as recipes do. Items are counted per customer and
-    change before their lists are parsed, and again per customer and set, so
-    that a favourite of very many customers is never gathered in one place.
+    ``toppings`` lists the ids as recipes do. Each changed item becomes its set
+    where it is read (an unchanged one is its recipe), and sets that a recipe
+    has are left out there, so that only new ones are shuffled. They are counted
+    per customer first, so that a favourite of very many customers is never
+    gathered in one place.
     """
     known = toppings.agg(F.collect_set("topping_id")).scalar()
 
     def spelt(ids: Column) -> Column:
         return F.array_join(F.sort_array(F.array_intersect(ids, known)), ", ")
 
-    ordered = items.join(names.select("pizza_id"), "pizza_id", "left_semi").groupBy("customer_id", *COMBO).agg(F.count("*").alias("pizzas"))
-    built = with_portions(with_recipe(ordered, recipes)).select("customer_id", "pizzas", spelt(F.concat("once", "twice")).alias("toppings"))
-    totals = built.groupBy("toppings", "customer_id").agg(F.sum("pizzas").alias("pizzas"))
+    changed = items.where("exclusions IS NOT NULL OR extras IS NOT NULL").join(names.select("pizza_id"), "pizza_id", "left_semi")
+    built = with_portions(with_recipe(changed, recipes)).select("customer_id", spelt(F.concat("once", "twice")).alias("toppings"))
+    totals = built.groupBy("toppings", "customer_id").agg(F.count("*").alias("pizzas"))
     totals = totals.groupBy("toppings").agg(F.sum("pizzas").alias("pizzas"), F.count("*").alias("customers"))
-    return totals.where("toppings != ''").join(recipes.select(spelt(_ids("toppings")).alias("toppings")), "toppings", "left_anti")
+    # The empty set is no pizza either. A filter on it would have every set built twice.
+    empty = items.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("toppings"))
+    return totals.join(recipes.select(spelt(_ids("toppings")).alias("toppings")).union(empty), "toppings", "left_anti")
 
 
 CUSTOM_PIZZA_RECIPES_SQL = f"""WITH {ITEMS_CTE_SQL},

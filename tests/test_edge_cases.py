@@ -153,6 +153,31 @@ def test_lists_repeats_spacing_and_unknown_ids(spark):
     assert weekdays == {"Monday": 3, None: 1}
 
 
+def test_custom_recipes_leave_out_recipes_and_empty_sets(spark):
+    toppings = spark.createDataFrame([(i, f"T{i}") for i in range(1, 6)], schemas.PIZZA_TOPPINGS)
+    names = spark.createDataFrame([(1, "P1"), (2, "P2"), (3, "no recipe")], schemas.PIZZA_NAMES)
+    recipes = spark.createDataFrame([(1, "1, 2, 3"), (2, "2,1"), (2, "2,1")], schemas.PIZZA_RECIPES)
+    # Made-up items; the second recipe is there twice, and so are its items.
+    rows = [
+        (1, 9, 1, None, None, None),
+        (2, 9, 1, "3", "", None),  # the toppings of P2
+        (3, 9, 1, None, "4", None),
+        (4, None, 1, None, "4, 4", None),
+        (4, None, 1, None, "4, 4", None),
+        (5, 8, 1, "1,2,3", None, None),  # nothing left
+        (6, 8, 1, "null", "99", None),  # an unknown topping
+        (7, 8, 2, "1", "5, 4", None),
+        (8, 8, 3, None, "4", None),
+        (8, 8, 3, None, None, None),
+        (9, 8, 77, None, "4", None),  # an unknown pizza
+    ]
+    items = cleaning.clean_items(spark.createDataFrame(rows, schemas.CUSTOMER_ORDERS))
+    custom = ingredients.custom_pizza_recipes(items, names, recipes, toppings)
+    assert sorted(map(tuple, custom.collect())) == [("1, 2, 3, 4", 3, 2), ("2, 4, 5", 2, 1), ("4", 1, 1)]
+    without_recipes = ingredients.custom_pizza_recipes(items, names, recipes.limit(0), toppings)
+    assert sorted(map(tuple, without_recipes.collect())) == [("4", 4, 3), ("4, 5", 1, 1)]
+
+
 def test_orders_without_trips_and_trips_without_orders(spark):
     names = spark.createDataFrame([(1, "P1")], schemas.PIZZA_NAMES)
     # Made-up: order 1 has a trip, order 2 has none, trip 3 has no items.

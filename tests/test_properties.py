@@ -507,6 +507,13 @@ def test_items_are_numbered_in_the_partitions_they_are_dealt_to(spark, sf0001, n
     assert not re.search(r"Exchange .*\n\W*Exchange ", plan)
 
 
+def test_only_new_sets_of_toppings_are_shuffled(spark, sf0001):
+    plan = _plan(all_jobs()["custom_pizza_recipes"](spark, sf0001))
+    counted = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[partial_", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in counted if keys] == ["toppings", "toppings, customer_id"]
+    assert plan.index("customer_id#") < plan.index("LeftAnti") < plan.index("customer_orders.parquet")
+
+
 def test_list_texts_are_never_join_keys(spark, sf0001):
     f = Feeds(spark, sf0001)
     items = cleaning.clean_items(f.customer_orders).withColumn("id", F.monotonically_increasing_id())
