@@ -500,7 +500,7 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date" in plan
 
 
-@pytest.mark.parametrize("name", ["item_ingredient_lists"])
+@pytest.mark.parametrize("name", ["item_ingredient_lists", "order_item_labels"])
 def test_items_are_numbered_in_the_partitions_they_are_dealt_to(spark, sf0001, name):
     plan = _plan(all_jobs()[name](spark, sf0001))
     assert "REPARTITION_BY_NUM" in plan
