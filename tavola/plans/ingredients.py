item_ingredient_lists: never shuffle the items by pizza

Symptom: Over 29 million items, another shuffle of 474 MB followed the numbering, and a task took up to 805 MB of execution memory.
Evidence: Names and recipes were joined first. Spark overestimates the size of such a join, so it planned a sort-merge join and, unless it noticed in time, shuffled all items by pizza, where a popular pizza lands in one task.
Fix: The items are joined to names and to recipes one by one; the size of each table is known, and Spark broadcasts it while it is small. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 987 s, shuffle 1.24 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 88 -> 33 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 4830 -> 4849 s, shuffle 7.43 -> 3.72 GB, spill 0.21 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 196 -> 92 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 1006 -> 1074 s, shuffle 1.29 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 89 -> 35 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -225,7 +225,9 @@ def item_ingredient_lists(
 
     Items without any topping left are dropped.
     """
-    pizzas = _with_topping_names(with_recipe(names, recipes), toppings)
+    # Names and recipes are joined one by one: of a join of the two, Spark only guesses
+    # the size, and may shuffle all items by pizza instead of broadcasting it.
+    named = with_recipe(items.join(_with_topping_names(names, toppings), "pizza_id"), recipes)
 
     def labelled(ids: Column, prefix: str) -> Column:
         return F.transform(
@@ -236,7 +238,7 @@ def item_ingredient_lists(
     labels = join_sorted(F.concat(labelled(F.col("once"), ""), labelled(F.col("twice"), "2x")), "label")
     text = F.concat("pizza_name", F.lit(": "), labels)
     # Exploding a list of one drops NULL texts; a filter would have every text built twice.
-    return with_portions(items.join(pizzas, "pizza_id")).select(
+    return with_portions(named).select(
         "id", "order_id", F.explode(F.array_compact(F.array(text))).alias("ingredient_list")
     )
 

@@ -507,6 +507,17 @@ def test_items_are_numbered_in_the_partitions_they_are_dealt_to(spark, sf0001, n
     assert not re.search(r"Exchange .*\n\W*Exchange ", plan)
 
 
+def test_items_are_not_shuffled_by_pizza(spark, sf0001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "10k")  # less than the items, more than either table of the catalogue
+    try:
+        plan = _plan(all_jobs()["item_ingredient_lists"](spark, sf0001))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_only_new_sets_of_toppings_are_shuffled(spark, sf0001):
     plan = _plan(all_jobs()["custom_pizza_recipes"](spark, sf0001))
     counted = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[partial_", plan)
